@@ -29,7 +29,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="ledgerline-tests-")
     session = build_session(
         master="local[8]", shuffle_partitions=8,
-        extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
+        extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"), "spark.driver.memory": "12g",
                "spark.sql.streaming.forceDeleteTempCheckpointLocation": "true"})
     session.sparkContext.setLogLevel("ERROR")
     yield session

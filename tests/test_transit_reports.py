@@ -44,3 +44,23 @@ CASES = [
 def test_matches_reference_sql(spark, scale, query, sql):
     base = scale_dir(scale)
     assert_same_rows(query(spark, base), base, sql) >= 0
+
+
+def test_expanded_demand_has_one_row_per_rider_and_step(spark):
+    from pyspark.sql import functions as F
+    base = scale_dir("sf0.001")
+    demand = dm.expected_entries_demand(spark, base)
+    expected_rows = demand.filter(F.col("per_step") > 0).agg(F.sum("per_step")).first()[0] * 12
+    expanded = dm.expand_demand_to_entries(spark, base)
+    assert expanded.count() == expected_rows
+    per_step = expanded.groupBy("station_id", "step_start").agg(
+        F.count(F.lit(1)).alias("n"), F.max("seq").alias("top"), F.min("seq").alias("low"))
+    assert per_step.filter((F.col("n") != F.col("top")) | (F.col("low") != 1)).count() == 0
+    assert expanded.select("station_id", "step_start", "seq").distinct().count() == expected_rows
+
+
+def test_expand_counts_skips_zero_and_null(spark):
+    from ledgerline.operators.records import expand_counts
+    df = spark.createDataFrame([("x", 2), ("y", 0), ("z", None), ("w", 1)], "k string, n int")
+    got = sorted((r.k, r.seq) for r in expand_counts(df, "n").collect())
+    assert got == [("w", 1), ("x", 1), ("x", 2)]
