@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import slug
 from ledgerline.operators.counts import first_by_key, latest_by_key
-from ledgerline.operators.graph import hops_from
+from ledgerline.operators.graph import hops_on_routes
 from ledgerline.operators.records import label_by_flags, members_by_flags
 from ledgerline.operators.sequences import order_within, route_neighbours as link_neighbours
 from ledgerline.operators.validation import load_table
@@ -112,8 +112,7 @@ def network_edges(spark: SparkSession, base: str) -> DataFrame:
 
 def hops_from_hub(spark: SparkSession, base: str, source: int = HUB_STATION) -> DataFrame:
     """Fewest hops from the hub to every reachable station; line changes at shared stations are free."""
-    nodes = route_stations(spark, base).select("station_id").dropDuplicates()
-    return hops_from(spark, nodes, network_edges(spark, base), source)
+    return hops_on_routes(spark, route_stations(spark, base), source)
 
 
 # DuckDB statements of the stop-derived tables, used as reference results.
