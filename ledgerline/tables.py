@@ -15,3 +15,12 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
+
+
+def table_stream_path(base: str, name: str) -> str:
+    """Path that a file stream can read for table ``name`` under ``base``.
+
+    A file stream needs a folder or a pattern; the table is one Parquet file or a folder
+    named ``<name>.parquet``, and the brace pattern names exactly that entry.
+    """
+    return f"{base.rstrip('/')}/{name}.{{parquet}}"
