@@ -160,3 +160,9 @@ SELECT hour_start, hour(hour_start)::INT AS hour, (isodow(hour_start) - 1)::INT
             WHEN month(hour_start) IN (6, 7, 8) THEN 'summer' ELSE 'other' END AS season
 FROM (SELECT DISTINCT date_trunc('hour', epoch_ms(key_ms)) AS hour_start FROM turnstile_entries)
 """
+
+TURNSTILE_INGEST_SQL = "WITH " + ENTRIES_SQL + """
+SELECT kafka_partition, log_offset, key_ms, epoch_ms(key_ms) AS event_time, CAST(epoch_ms(key_ms) AS DATE) AS day,
+       station_id, station_name, line
+FROM ent
+"""

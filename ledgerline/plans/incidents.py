@@ -194,3 +194,17 @@ SELECT floor((epoch_us(log_time) - epoch_us(call_date_time)) / 3600000000.0)::BI
        count(*)::BIGINT AS messages
 FROM calls WHERE call_date_time IS NOT NULL GROUP BY 1
 """
+
+INCIDENT_REPORTS_SQL = "WITH " + CALLS_SQL + """
+SELECT 'hourly' AS report, date_trunc('hour', call_date_time) AS window_start,
+       date_trunc('hour', call_date_time) + INTERVAL 1 HOUR AS window_end,
+       original_crime_type_name AS label, count(*)::BIGINT AS count
+FROM triples
+WHERE call_date_time IS NOT NULL AND original_crime_type_name IS NOT NULL AND disposition IS NOT NULL
+GROUP BY ALL
+UNION ALL
+SELECT 'daily', d.window_start, d.window_start + INTERVAL 1 DAY, c.description, d.count
+FROM (SELECT date_trunc('day', call_date_time) AS window_start, disposition, count(*)::BIGINT AS count
+      FROM triples WHERE call_date_time IS NOT NULL GROUP BY ALL) d
+LEFT JOIN disposition_codes c ON d.disposition = c.disposition_code
+"""
