@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import status_label
 from ledgerline.operators.joins import attach_metric
+from ledgerline.operators.records import merge_streams
 from ledgerline.operators.sequences import order_within
 from ledgerline.plans.arrivals import OCCUPANCY_SQL, arrival_messages, occupancy_on_board
 from ledgerline.plans.entries import ENTRIES_SQL, entry_messages, station_totals
@@ -80,3 +81,35 @@ JOIN occupancy ob ON ob.line = b.line AND ob.station_id = b.station_id AND ob.di
 LEFT JOIN totals tt ON tt.station_id = b.station_id
 CROSS JOIN head
 """
+
+
+FEED_COLUMNS = ["kind", "topic", "kafka_partition", "log_offset", "key_ms", "station_id", "station_name", "line",
+                "train_id", "direction", "train_status", "prev_station_id", "prev_direction", "temperature", "status"]
+
+
+def board_feed_union(spark: SparkSession, base: str) -> DataFrame:
+    """Arrival, entry and weather messages merged into one feed ordered by message time.
+
+    Each message keeps its own columns; columns its kind lacks are null. The order is a
+    distributed range sort on the message time, not a single-task sort.
+    """
+    merged = merge_streams({"arrival": arrival_messages(spark, base),
+                            "entry": entry_messages(spark, base),
+                            "weather": weather_messages(spark, base)})
+    return merged.select(*FEED_COLUMNS).orderBy("key_ms", "kind", "kafka_partition", "log_offset", "topic")
+
+
+BOARD_FEED_UNION_SQL = """
+SELECT 'arrival' AS kind, topic, kafka_partition, log_offset, key_ms, station_id, NULL::VARCHAR AS station_name, line,
+       train_id, direction, train_status, prev_station_id, prev_direction, NULL::FLOAT AS temperature,
+       NULL::VARCHAR AS status
+FROM (SELECT DISTINCT ON (topic, kafka_partition, log_offset) * FROM arrivals)
+UNION ALL
+SELECT 'entry', NULL, kafka_partition, log_offset, key_ms, station_id, station_name, line, NULL, NULL, NULL, NULL,
+       NULL, NULL, NULL
+FROM (SELECT DISTINCT ON (kafka_partition, log_offset) * FROM turnstile_entries)
+UNION ALL
+SELECT 'weather', NULL, kafka_partition, log_offset, key_ms, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       temperature, status
+FROM (SELECT DISTINCT ON (kafka_partition, log_offset) * FROM weather_readings)
+"""

@@ -15,6 +15,7 @@ from ledgerline.functions.columns import calendar_parts, epoch_ms_to_time
 from ledgerline.operators.counts import count_by_key, count_current, distinct_messages, total_from_changelog
 from ledgerline.operators.joins import attach_metric
 from ledgerline.operators.sequences import running_count
+from ledgerline.operators.sketches import approx_quantiles, heavy_hitters
 from ledgerline.plans.stations import STOP_CHECKS_SQL, accepted_stops, board_stations
 from ledgerline.schemas import MESSAGE_KEYS, MESSAGE_ORDER
 from ledgerline.tables import read_table
@@ -166,3 +167,16 @@ SELECT kafka_partition, log_offset, key_ms, epoch_ms(key_ms) AS event_time, CAST
        station_id, station_name, line
 FROM ent
 """
+
+
+def heavy_hitter_stations(spark: SparkSession, base: str, report_share: float = 0.025,
+                          error_share: float = 0.0025) -> DataFrame:
+    """Stations taking at least ``report_share`` of all entries, from a bounded-memory summary."""
+    return heavy_hitters(entry_messages(spark, base), "station_id", report_share, error_share)
+
+
+def approx_hourly_entries_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Median and 90th percentile of each station's hourly entry counts, from a quantile summary."""
+    hourly = hourly_counts(entry_messages(spark, base))
+    summary = approx_quantiles(hourly, ["station_id"], "entries", [0.5, 0.9], ["p50", "p90"])
+    return summary.select("station_id", F.col("n").alias("hours"), "p50", "p90")
