@@ -304,3 +304,35 @@ occupancy AS (
 """
 
 PLATFORM_OCCUPANCY_SQL = "WITH " + OCCUPANCY_SQL + "SELECT * FROM occupancy"
+
+
+def platform_headways(spark: SparkSession, base: str) -> DataFrame:
+    """Gaps between successive train arrivals at each platform of each known line.
+
+    For every platform (line, station, direction a or b), arrivals are taken in message
+    order; each arrival after the first gives one headway, the time since the previous
+    arrival there. Returns the number of headways and their mean and longest length in seconds.
+    """
+    msgs = (arrival_messages(spark, base).filter(F.col("line").isin(FLAG_ORDER))
+            .withColumn("direction", F.when(F.col("direction") == "a", F.lit("a")).otherwise(F.lit("b"))))
+    bucket = F.floor(F.col("key_ms") / F.lit(TRAIN_BUCKET_MS))
+    previous = with_previous(msgs, ["line", "station_id", "direction"], MESSAGE_ORDER, ["key_ms", "train_id"],
+                             bucket, prefix="prev_at_platform_")
+    gaps = previous.filter(F.col("prev_at_platform_key_ms").isNotNull())
+    gap_s = (F.col("key_ms") - F.col("prev_at_platform_key_ms")) / 1000.0
+    return gaps.groupBy("line", "station_id", "direction").agg(
+        F.count(F.lit(1)).alias("headways"), F.avg(gap_s).alias("avg_headway_seconds"),
+        F.max(gap_s).alias("max_headway_seconds"))
+
+
+PLATFORM_HEADWAYS_SQL = "WITH " + ARRIVALS_SQL + """,
+p AS (
+  SELECT line, station_id, CASE WHEN direction = 'a' THEN 'a' ELSE 'b' END AS direction, key_ms, train_id,
+         lag(train_id) OVER w AS prev_train, lag(key_ms) OVER w AS prev_key
+  FROM (SELECT *, CASE WHEN direction = 'a' THEN 'a' ELSE 'b' END AS dir FROM msgs WHERE line IN ('red', 'blue', 'green'))
+  WINDOW w AS (PARTITION BY line, station_id, dir ORDER BY key_ms, kafka_partition, log_offset)
+)
+SELECT line, station_id, direction, count(*)::BIGINT AS headways, avg((key_ms - prev_key) / 1000.0) AS avg_headway_seconds,
+       max((key_ms - prev_key) / 1000.0) AS max_headway_seconds
+FROM p WHERE prev_key IS NOT NULL GROUP BY ALL
+"""

@@ -208,3 +208,25 @@ FROM (SELECT date_trunc('day', call_date_time) AS window_start, disposition, cou
       FROM triples WHERE call_date_time IS NOT NULL GROUP BY ALL) d
 LEFT JOIN disposition_codes c ON d.disposition = c.disposition_code
 """
+
+
+def incident_hour_of_day_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct incidents per exact type and UTC hour of day over the whole feed, with each
+    hour's share of the type's incidents, for planning staff by time of day."""
+    complete = distinct_triples(calls(spark, base)).dropna(subset=TRIPLE)
+    per_hour = complete.groupBy("original_crime_type_name", F.hour("call_date_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("incidents"))
+    totals = per_hour.groupBy("original_crime_type_name").agg(F.sum("incidents").alias("_total"))
+    return (per_hour.join(totals, "original_crime_type_name")
+                    .withColumn("share", F.col("incidents") / F.col("_total")).drop("_total"))
+
+
+HOUR_OF_DAY_PROFILE_SQL = "WITH " + CALLS_SQL + """,
+h AS (
+  SELECT original_crime_type_name, hour(call_date_time)::INT AS hour, count(*)::BIGINT AS incidents
+  FROM triples
+  WHERE call_date_time IS NOT NULL AND original_crime_type_name IS NOT NULL AND disposition IS NOT NULL
+  GROUP BY ALL
+)
+SELECT *, incidents / sum(incidents) OVER (PARTITION BY original_crime_type_name) AS share FROM h
+"""

@@ -21,3 +21,9 @@ CASES = [
 def test_matches_reference_sql(spark, scale, query, sql):
     base = scale_dir(scale)
     assert_same_rows(query(spark, base), base, sql) > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_hour_of_day_profile(spark, scale):
+    base = scale_dir(scale)
+    assert assert_same_rows(inc.incident_hour_of_day_profile(spark, base), base, inc.HOUR_OF_DAY_PROFILE_SQL) > 0

@@ -64,3 +64,9 @@ def test_expand_counts_skips_zero_and_null(spark):
     df = spark.createDataFrame([("x", 2), ("y", 0), ("z", None), ("w", 1)], "k string, n int")
     got = sorted((r.k, r.seq) for r in expand_counts(df, "n").collect())
     assert got == [("w", 1), ("x", 1), ("x", 2)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_platform_headways_match_reference_sql(spark, scale):
+    base = scale_dir(scale)
+    assert assert_same_rows(ar.platform_headways(spark, base), base, ar.PLATFORM_HEADWAYS_SQL) > 0
