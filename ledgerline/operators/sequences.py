@@ -15,50 +15,74 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import run_folder
+
 
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in names]
 
 
+def _written_once(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table under the checkpoint folder and read it back, so that two uses
+    of it do not compute it twice and its lineage is cut (a streaming frame is returned as is)."""
+    if df.isStreaming:
+        return df
+    path = run_folder(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
                   out: str = "running_count") -> DataFrame:
     """Number of rows of the same ``keys`` up to and including each row, in ``order``.
 
     ``bucket`` must not decrease along ``order`` (for example ``key_ms div 60000`` when the
-    order starts with ``key_ms``). Counts restart nowhere: per key they run 1..n.
+    order starts with ``key_ms``). Counts restart nowhere: per key they run 1..n. Rows are
+    numbered inside their bucket in one window pass, which also gives the bucket sizes; the
+    numbered rows are written once to the checkpoint folder and both uses read them back.
     """
     keys = list(keys)
-    b = df.withColumn("_bucket", bucket)
-    sizes = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*_cols(order))
+    whole = Window.partitionBy(*keys, "_bucket")
+    local = _written_once(df.withColumn("_bucket", bucket)
+                            .withColumn("_rn", F.row_number().over(inside))
+                            .withColumn("_n", F.count(F.lit(1)).over(whole)))
+    sizes = local.filter(F.col("_rn") == 1).select(*keys, "_bucket", "_n")
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(*_cols(order))
-    local = b.withColumn("_rn", F.row_number().over(inside))
     return (local.join(offsets, [*keys, "_bucket"])
                  .withColumn(out, (F.col("_before") + F.col("_rn")).cast("bigint"))
-                 .drop("_bucket", "_rn", "_before"))
+                 .drop("_bucket", "_rn", "_n", "_before"))
 
 
 def with_previous(df: DataFrame, entity: Sequence[str], order: Sequence[str], cols: Sequence[str],
                   bucket: Column, prefix: str = "prev_") -> DataFrame:
     """Add, for each row, ``cols`` of the same entity's preceding row in ``order`` (null for
     its first row). ``bucket`` must not decrease along ``order``.
+
+    Inside a bucket the previous row comes from ``lag``; the first row of a bucket takes the
+    last row of the entity's preceding non-empty bucket, carried over by a window on the
+    small table of per-bucket last rows. Both come from one window pass over the input,
+    written once to the checkpoint folder.
     """
     entity, cols = list(entity), list(cols)
-    b = df.withColumn("_bucket", bucket)
     inside = Window.partitionBy(*entity, "_bucket").orderBy(*_cols(order))
-    local = b.withColumn("_rn", F.row_number().over(inside))
+    whole = Window.partitionBy(*entity, "_bucket")
+    local = (df.withColumn("_bucket", bucket)
+               .withColumn("_rn", F.row_number().over(inside))
+               .withColumn("_n", F.count(F.lit(1)).over(whole)))
     for c in cols:
         local = local.withColumn(f"_lag_{c}", F.lag(c).over(inside))
-    last_of_bucket = b.groupBy(*entity, "_bucket").agg(
-        F.max_by(F.struct(*_cols(cols)), F.struct(*_cols(order))).alias("_last"))
+    local = _written_once(local)
+    last_of_bucket = local.filter(F.col("_rn") == F.col("_n")).select(
+        *entity, "_bucket", F.struct(*_cols(cols)).alias("_last"))
     across = Window.partitionBy(*entity).orderBy("_bucket")
     carry = last_of_bucket.select(*entity, "_bucket", F.lag("_last").over(across).alias("_carry"))
     joined = local.join(carry, [*entity, "_bucket"])
     for c in cols:
         joined = joined.withColumn(
             f"{prefix}{c}", F.when(F.col("_rn") == 1, F.col(f"_carry.{c}")).otherwise(F.col(f"_lag_{c}")))
-    return joined.drop("_bucket", "_rn", "_carry", *[f"_lag_{c}" for c in cols])
+    return joined.drop("_bucket", "_rn", "_n", "_carry", *[f"_lag_{c}" for c in cols])
 
 
 def route_neighbours(df: DataFrame, route: str, position: str, node: str,

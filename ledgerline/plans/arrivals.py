@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import epoch_ms_to_time, map_values, time_to_epoch_ms
-from ledgerline.operators.counts import distinct_messages
 from ledgerline.operators.joins import split_by_known_key
 from ledgerline.operators.records import route
 from ledgerline.operators.sequences import with_previous
@@ -31,8 +30,13 @@ SEGMENT_GAP_MS = 30 * 60 * 1000
 
 
 def arrival_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct arrival messages."""
-    return distinct_messages(read_table(spark, base, "arrivals"), MESSAGE_KEYS["arrivals"])
+    """Distinct arrival messages.
+
+    Rows sharing (topic, kafka_partition, log_offset) are exact copies, so removing equal
+    rows is the same as keeping one row per message key; it plans as a hash aggregate,
+    where keeping the first row per key over text columns would need a sort.
+    """
+    return read_table(spark, base, "arrivals").distinct()
 
 
 def board_platforms(board: DataFrame) -> DataFrame:
