@@ -1,7 +1,11 @@
 """Joins: lookups, known/unknown splits and attaching a metric to a dimension.
 
-A side is broadcast only after its row count has been checked against a bound;
-beyond the bound the join is left to Spark's shuffle join (and AQE).
+Reference tables (code lookups, stations, the hourly profile) are broadcast only after
+their row count has been checked against a bound; counting them reads a small file.
+Sides computed from large inputs (per-station totals, learned tables) are not counted,
+which would compute them twice: they are joined without a hint, and adaptive execution
+broadcasts them at run time when their measured size is under
+``spark.sql.adaptive.autoBroadcastJoinThreshold``, else keeps the shuffle join.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ def has_at_most(df: DataFrame, rows: int) -> bool:
 
 
 def bounded_broadcast(df: DataFrame, rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast if its size is within ``rows``; otherwise unchanged."""
+    """A reference table marked for broadcast if it has at most ``rows`` rows; otherwise unchanged."""
     if df.isStreaming:
         return df
     return F.broadcast(df) if has_at_most(df, rows) else df
@@ -51,8 +55,11 @@ def split_by_known_key(df: DataFrame, known: DataFrame, on: Sequence[str],
 
 
 def attach_metric(dim: DataFrame, metric: DataFrame, on: Sequence[str], value: str,
-                  default: int = 0, rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Every ``dim`` row with ``metric.value`` matched on ``on`` alone, or ``default``."""
-    side = bounded_broadcast(metric.select(*on, value), rows)
-    joined = dim.join(side, list(on), "left")
+                  default: int = 0) -> DataFrame:
+    """Every ``dim`` row with ``metric.value`` matched on ``on`` alone, or ``default``.
+
+    The metric is usually an aggregate of a large input, so it is not counted up front;
+    adaptive execution picks the join strategy from its measured size.
+    """
+    joined = dim.join(metric.select(*on, value), list(on), "left")
     return joined.withColumn(value, F.coalesce(F.col(value), F.lit(default)).cast("bigint"))

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.session import run_folder
+
 
 def _reduce(counts: pd.Series, k: int) -> pd.Series:
     """Keep at most ``k`` counters: subtract the (k+1)-th largest count from all, drop non-positive."""
@@ -25,43 +27,60 @@ def _reduce(counts: pd.Series, k: int) -> pd.Series:
     return kept[kept > 0]
 
 
-def frequent_items(df: DataFrame, col: str, k: int) -> DataFrame:
-    """Misra-Gries summary of ``col``: (``col``, est_count) for at most ``k`` items.
+def _summary(df: DataFrame, col: str, k: int) -> DataFrame:
+    """Per-partition Misra-Gries summaries merged by item, landed once as a small table.
 
-    Memory per task is O(k) counters plus one Arrow batch; the merge handles at most
-    ``k`` rows per input partition.
+    The row with a null item carries the number of rows read, so one pass gives both.
     """
     field = df.schema[col]
     out_schema = T.StructType([T.StructField(col, field.dataType), T.StructField("est_count", T.LongType())])
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
+        rows = 0
         for batch in batches:
+            rows += len(batch)
             counts = batch[col].value_counts(dropna=True)
             counters = counters.add(counts, fill_value=0).astype("int64")
             counters = _reduce(counters, k)
-        yield pd.DataFrame({col: counters.index.values, "est_count": counters.values.astype("int64")})
+        items = pd.DataFrame({col: pd.Series(counters.index.values, dtype="object"),
+                              "est_count": counters.values.astype("int64")})
+        total = pd.DataFrame({col: pd.Series([None], dtype="object"), "est_count": [rows]})
+        yield pd.concat([items, total], ignore_index=True)
 
-    partial = df.select(col).filter(F.col(col).isNotNull()).mapInPandas(summarise, out_schema)
+    partial = df.select(col).mapInPandas(summarise, out_schema)
     merged = partial.groupBy(col).agg(F.sum("est_count").alias("est_count"))
-    top = merged.orderBy(F.col("est_count").desc()).limit(k + 1)
+    path = run_folder(df.sparkSession, "item_summary")
+    merged.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def frequent_items(df: DataFrame, col: str, k: int) -> tuple[DataFrame, int]:
+    """Misra-Gries summary of ``col``: (``col``, est_count) for at most ``k`` items, and the
+    number of rows read. Memory per task is O(k) counters plus one Arrow batch; the merge
+    handles at most ``k`` rows per input partition.
+    """
+    merged = _summary(df, col, k)
+    total_row = merged.filter(F.col(col).isNull()).select("est_count").first()
+    total = int(total_row[0]) if total_row else 0
+    items = merged.filter(F.col(col).isNotNull())
+    top = items.orderBy(F.col("est_count").desc()).limit(k + 1)
     sizes = top.agg(F.count(F.lit(1)).alias("n"), F.min("est_count").alias("smallest")).first()
     cut = sizes["smallest"] if sizes["n"] > k else 0
-    return (merged.select(col, (F.col("est_count") - F.lit(cut)).alias("est_count"))
-                  .filter(F.col("est_count") > 0))
+    summary = (items.select(col, (F.col("est_count") - F.lit(cut)).alias("est_count"))
+                    .filter(F.col("est_count") > 0))
+    return summary, total
 
 
 def heavy_hitters(df: DataFrame, col: str, report_share: float, error_share: float) -> DataFrame:
     """Items whose share of rows is at least ``report_share``, never below
     ``report_share - 2 * error_share``, with counts within ``error_share`` of all rows.
 
-    Returns (``col``, est_entries DOUBLE).
+    Returns (``col``, est_entries DOUBLE). The input is read once.
     """
     k = int(1.0 / error_share)
-    total = df.count()
-    summary = frequent_items(df, col, k)
-    slack = total / (k + 1)
-    threshold = report_share * total - slack
+    summary, total = frequent_items(df, col, k)
+    threshold = report_share * total - total / (k + 1)
     return (summary.filter(F.col("est_count") >= F.lit(threshold))
                    .select(col, F.col("est_count").cast("double").alias("est_entries")))
 

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.counts import first_by_key
-from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.plans.incidents import calls
 
 # Calls before this instant train the model; later calls are predicted.
@@ -42,7 +41,7 @@ def fit(train: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> tuple[DataFrame
                       .select(F.col("disposition").alias("predicted")))
     pairs = (train.filter(F.col("original_crime_type_name").isNotNull())
                   .groupBy("original_crime_type_name", "disposition").agg(F.count(F.lit(1)).alias("n")))
-    scored = pairs.join(bounded_broadcast(shares), "disposition").withColumn(
+    scored = pairs.join(shares, "disposition").withColumn(
         "score", F.col("n") + F.lit(prior_weight) * F.col("share"))
     best = Window.partitionBy("original_crime_type_name").orderBy(F.col("score").desc(), F.col("disposition"))
     table = (scored.withColumn("_rank", F.row_number().over(best)).filter(F.col("_rank") == 1)
@@ -53,7 +52,7 @@ def fit(train: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> tuple[DataFrame
 def predict(examples: DataFrame, table: DataFrame, fallback: DataFrame) -> DataFrame:
     default = fallback.first()
     default_value = default["predicted"] if default else None
-    joined = examples.join(bounded_broadcast(table), "original_crime_type_name", "left")
+    joined = examples.join(table, "original_crime_type_name", "left")
     return joined.select("crime_id", F.coalesce("predicted", F.lit(default_value)).alias("predicted"))
 
 

@@ -230,3 +230,10 @@ h AS (
 )
 SELECT *, incidents / sum(incidents) OVER (PARTITION BY original_crime_type_name) AS share FROM h
 """
+
+INCIDENT_TYPE_VARIANTS_SQL = "WITH " + CALLS_SQL + r"""
+SELECT original_crime_type_name AS variant,
+       lower(regexp_replace(original_crime_type_name, '^\s+|\s+$', '', 'g')) AS normalised,
+       count(*)::BIGINT AS calls
+FROM triples WHERE original_crime_type_name IS NOT NULL GROUP BY original_crime_type_name
+"""

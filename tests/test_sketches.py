@@ -31,7 +31,9 @@ def test_frequent_items_error_bound_with_many_partitions(spark):
     rows = [(0,)] * 3000 + [(i % 97 + 1,) for i in range(6000)]
     df = spark.createDataFrame(rows, "k long").repartition(16)
     k = 20
-    got = {r.k: r.est_count for r in frequent_items(df, "k", k).collect()}
+    summary, total = frequent_items(df, "k", k)
+    assert total == len(rows)
+    got = {r.k: r.est_count for r in summary.collect()}
     exact = {r.k: r.c for r in df.groupBy("k").agg(F.count(F.lit(1)).alias("c")).collect()}
     bound = len(rows) / (k + 1)
     assert len(got) <= k
