@@ -192,7 +192,7 @@ def valid_arrivals(spark: SparkSession, base: str) -> DataFrame:
     return checked.filter(F.col("failed_rule").isNull()).drop("failed_rule")
 
 
-# DuckDB statements of the arrival reports, used as reference results.
+# Expected rows of the arrival reports, stated in DuckDB SQL for the tests.
 ARRIVALS_SQL = """
 msgs AS (SELECT DISTINCT ON (topic, kafka_partition, log_offset) * FROM arrivals)
 """

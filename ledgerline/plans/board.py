@@ -58,7 +58,7 @@ def status_board(spark: SparkSession, base: str) -> DataFrame:
     return assemble_board(stations, held, totals, header)
 
 
-# DuckDB statement of the board, used as reference result.
+# Expected rows of the board, stated in DuckDB SQL for the tests.
 STATUS_BOARD_SQL = "WITH " + OCCUPANCY_SQL + "," + ENTRIES_SQL + "," + WEATHER_SQL + """,
 head AS (
   SELECT trunc(coalesce((SELECT temperature FROM w WHERE temperature IS NOT NULL

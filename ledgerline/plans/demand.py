@@ -104,7 +104,7 @@ def demand_vs_actual_entries(spark: SparkSession, base: str) -> DataFrame:
                          F.coalesce("actual", F.lit(0)).cast("bigint").alias("actual"))
 
 
-# DuckDB statements of the demand tables, used as reference results.
+# Expected rows of the demand tables, stated in DuckDB SQL for the tests.
 DAILY_RIDERSHIP_ROUNDED_SQL = """
 SELECT station_id, month_beginning, round_even(avg_weekday_rides, 0)::BIGINT AS weekday_riders,
        round_even(avg_saturday_rides, 0)::BIGINT AS saturday_riders,

@@ -105,7 +105,7 @@ def entry_calendar_parts(spark: SparkSession, base: str) -> DataFrame:
         "hour_start", "hour", "weekday", "day_type", "day_start", "top_of_hour", "season")
 
 
-# DuckDB statements of the entry reports, used as reference results.
+# Expected rows of the entry reports, stated in DuckDB SQL for the tests.
 ENTRIES_SQL = """
 ent AS (SELECT DISTINCT ON (kafka_partition, log_offset) * FROM turnstile_entries)
 """

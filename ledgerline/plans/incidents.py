@@ -128,7 +128,7 @@ def approx_distinct_calls_per_hour(spark: SparkSession, base: str, rsd: float =
                   .agg(F.approx_count_distinct("crime_id", rsd).cast("double").alias("distinct_calls")))
 
 
-# DuckDB statement of the typed calls of the call topic, used by the reference SQL below.
+# DuckDB statement of the typed calls of the call topic, used by the statements below.
 CALLS_SQL = r"""
 calls AS (
   SELECT msg_id, topic, kafka_partition, log_offset, log_time, value,

@@ -155,7 +155,7 @@ def stops_incremental_capture(spark: SparkSession, base: str, after: int | None
     return rows.withColumn("next_mark", F.lit(mark).cast("bigint"))
 
 
-# DuckDB statements of the landed tables, used as reference results.
+# Expected rows of the landed tables, stated in DuckDB SQL for the tests.
 RIDERSHIP_VALIDATED_SQL = """
 WITH d AS (SELECT DISTINCT * FROM ridership_monthly),
 k AS (SELECT station_id, month_beginning FROM d GROUP BY ALL HAVING count(*) = 1)

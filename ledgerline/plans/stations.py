@@ -115,7 +115,7 @@ def hops_from_hub(spark: SparkSession, base: str, source: int = HUB_STATION) ->
     return hops_on_routes(spark, route_stations(spark, base), source)
 
 
-# DuckDB statements of the stop-derived tables, used as reference results.
+# Expected rows of the stop-derived tables, stated in DuckDB SQL for the tests.
 STOP_CHECKS_SQL = """
 d AS (SELECT DISTINCT * FROM stops),
 v AS (SELECT stop_id, count(*) AS n FROM d GROUP BY stop_id),

@@ -65,7 +65,7 @@ def valid_weather(spark: SparkSession, base: str) -> DataFrame:
                                            "temperature", "status")
 
 
-# DuckDB statements of the weather reports, used as reference results.
+# Expected rows of the weather reports, stated in DuckDB SQL for the tests.
 WEATHER_SQL = """
 w AS (SELECT DISTINCT ON (kafka_partition, log_offset) * FROM weather_readings)
 """

@@ -87,21 +87,39 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             raise RuntimeError(str(query.exception()))
 
 
-def run_queries(spark: SparkSession, starters: Sequence[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:
-    """Start several queries together and wait until any of them stops, then for the rest.
+def run_queries(spark: SparkSession, starters: Sequence[Callable[[], StreamingQuery]],
+                drain: bool = False) -> list[StreamingQuery]:
+    """Start several queries together and wait until any of them stops.
 
-    With a processing-time trigger this returns only when a query stops or fails; with the
-    catch-up trigger every query drains its input and stops.
+    With ``drain`` (the catch-up trigger) the others are then awaited, since each stops once
+    its input is read. Otherwise the first stop ends the job: the others are stopped and a
+    failure is re-raised. Each query keeps its own checkpoint, so a restart resumes all.
     """
     queries = [start() for start in starters]
     try:
         spark.streams.awaitAnyTermination()
-        await_all(queries)
+        if drain:
+            await_all(queries)
     finally:
+        if not drain:
+            for query in queries:
+                if query.isActive:
+                    query.stop()
         spark.streams.resetTerminated()
+    for query in queries:
+        if query.exception():
+            raise RuntimeError(str(query.exception()))
     return queries
 
 
+def write_console(df: DataFrame, checkpoint: str, trigger: dict | None = None, mode: str = "complete",
+                  rows: int = 1000) -> StreamingQuery:
+    """Print the result table on every trigger with cells untruncated (for watching a job)."""
+    writer = (df.writeStream.outputMode(mode).format("console").option("truncate", "false")
+                .option("numRows", rows).option("checkpointLocation", checkpoint))
+    return _start(writer, trigger, None)
+
+
 def require_inputs(spark: SparkSession, paths: Sequence[str]) -> None:
     """Fail before starting when an input log (a path or a pattern) matches nothing."""
     jvm = spark.sparkContext._jvm

@@ -175,7 +175,7 @@ def run_board_changelogs(spark: SparkSession, base: str, out: str, trigger: dict
         lambda: start_occupancy(arrivals, f"{out}/occupancy", f"{out}/checkpoints/occupancy", trigger),
         lambda: start_entry_totals(entries, f"{out}/entries", f"{out}/checkpoints/entries", trigger),
         lambda: start_weather(readings, f"{out}/weather", f"{out}/checkpoints/weather", trigger),
-    ])
+    ], drain=trigger == CATCH_UP)
 
 
 def board_from_changelogs(spark: SparkSession, out: str) -> DataFrame:

@@ -18,7 +18,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, scale, query, sql):
+def test_matches_expected_sql(spark, scale, query, sql):
     base = scale_dir(scale)
     assert_same_rows(query(spark, base), base, sql) > 0
 

@@ -172,3 +172,24 @@ def test_board_inputs_must_exist(spark, scratch_dir):
     import pytest
     with pytest.raises(FileNotFoundError):
         tr.run_board_changelogs(spark, os.path.join(scratch_dir, "nowhere"), f"{scratch_dir}/out", CATCH_UP)
+
+
+def test_incident_job_restart_resumes_both_reports(spark, scratch_dir):
+    base = scale_dir("sf0.01")
+    feed = _feed(spark, base)
+    codes = spark.read.parquet(f"{base}/disposition_codes.parquet")
+    cut = feed.approxQuantile("log_offset", [0.5], 0.0)[0]
+    log, out = f"{scratch_dir}/log", f"{scratch_dir}/job"
+    _write_part(feed.filter(F.col("log_offset") <= cut), log, "part=1")
+    si.run_incident_job(spark, f"{log}/*", codes, out, CATCH_UP)
+    _write_part(feed.filter(F.col("log_offset") > cut), log, "part=2")
+    si.run_incident_job(spark, f"{log}/*", codes, out, CATCH_UP)
+    got = si.incident_reports(spark, out)
+    hourly = inc.incident_hourly_type_counts(spark, base).select(
+        F.lit("hourly").alias("report"), "window_start", "window_end",
+        F.col("original_crime_type_name").alias("label"), "count")
+    daily = inc.incident_daily_disposition_report(spark, base).select(
+        F.lit("daily").alias("report"), "window_start", "window_end", F.col("description").alias("label"), "count")
+    assert rows_of_spark(got) == rows_of_spark(hourly.unionByName(daily))
+    landed = spark.read.parquet(f"{out}/calls")
+    assert landed.count() == inc.calls(spark, base).count()
