@@ -101,6 +101,7 @@ def order_within(df: DataFrame, group: str, group_order: Sequence[str], by: Sequ
 
     ``group_position`` restarts at 1 per group. The overall ``position`` adds the sizes of the
     groups listed before, computed from a per-group count, so no window spans all rows.
+    The per-group table has one row per group; adaptive execution broadcasts it by size.
     """
     rank = F.array_position(F.array(*[F.lit(g) for g in group_order]), F.col(group))
     within = Window.partitionBy(group).orderBy(*by)
@@ -108,7 +109,7 @@ def order_within(df: DataFrame, group: str, group_order: Sequence[str], by: Sequ
     sizes = numbered.groupBy(group, "_rank").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_rank").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    return (numbered.join(F.broadcast(offsets), group)
+    return (numbered.join(offsets, group)
                     .withColumn(position, (F.col("_offset") + F.col(group_position)).cast("int"))
                     .withColumn(group_position, F.col(group_position).cast("int"))
                     .drop("_rank", "_offset"))
