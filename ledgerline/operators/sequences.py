@@ -15,23 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.session import run_folder
+from ledgerline.sinks.tables import materialize
 
 
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in names]
 
 
-def _written_once(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a table under the checkpoint folder and read it back, so that two uses
-    of it do not compute it twice and its lineage is cut (a streaming frame is returned as is)."""
-    if df.isStreaming:
-        return df
-    path = run_folder(df.sparkSession, "intermediate")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
                   out: str = "running_count") -> DataFrame:
     """Number of rows of the same ``keys`` up to and including each row, in ``order``.
@@ -44,7 +34,7 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
     keys = list(keys)
     inside = Window.partitionBy(*keys, "_bucket").orderBy(*_cols(order))
     whole = Window.partitionBy(*keys, "_bucket")
-    local = _written_once(df.withColumn("_bucket", bucket)
+    local = materialize(df.withColumn("_bucket", bucket)
                             .withColumn("_rn", F.row_number().over(inside))
                             .withColumn("_n", F.count(F.lit(1)).over(whole)))
     sizes = local.filter(F.col("_rn") == 1).select(*keys, "_bucket", "_n")
@@ -73,7 +63,7 @@ def with_previous(df: DataFrame, entity: Sequence[str], order: Sequence[str], co
                .withColumn("_n", F.count(F.lit(1)).over(whole)))
     for c in cols:
         local = local.withColumn(f"_lag_{c}", F.lag(c).over(inside))
-    local = _written_once(local)
+    local = materialize(local)
     last_of_bucket = local.filter(F.col("_rn") == F.col("_n")).select(
         *entity, "_bucket", F.struct(*_cols(cols)).alias("_last"))
     across = Window.partitionBy(*entity).orderBy("_bucket")

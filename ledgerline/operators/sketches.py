@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.session import run_folder
+from ledgerline.sinks.tables import materialize
 
 
 def _reduce(counts: pd.Series, k: int) -> pd.Series:
@@ -50,9 +50,7 @@ def _summary(df: DataFrame, col: str, k: int) -> DataFrame:
 
     partial = df.select(col).mapInPandas(summarise, out_schema)
     merged = partial.groupBy(col).agg(F.sum("est_count").alias("est_count"))
-    path = run_folder(df.sparkSession, "item_summary")
-    merged.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return materialize(merged, "item_summary")
 
 
 def frequent_items(df: DataFrame, col: str, k: int) -> tuple[DataFrame, int]:

@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import epoch_ms_to_time
-from ledgerline.plans.entries import entry_messages
+from ledgerline.operators.counts import distinct_messages
+from ledgerline.schemas import MESSAGE_KEYS
+from ledgerline.sinks.tables import materialize
+from ledgerline.tables import read_table
 
 # Training weeks start here; the forecast week follows them.
 TRAINING_START = dt.datetime(2026, 3, 2)
@@ -22,19 +25,32 @@ TRAINING_WEEKS = 3
 HOURS_PER_WEEK = 168
 
 
+def _epoch_ms(moment: dt.datetime) -> int:
+    return int(moment.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+
 def hourly_actuals(entries: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Entries per station and UTC hour in [start, end)."""
-    timed = entries.select("station_id", F.date_trunc("hour", epoch_ms_to_time("key_ms")).alias("hour_start"))
-    window = timed.filter((F.col("hour_start") >= F.lit(start)) & (F.col("hour_start") < F.lit(end)))
-    return window.groupBy("station_id", "hour_start").agg(F.count(F.lit(1)).alias("actual"))
+    """Distinct entry messages per station and UTC hour in [start, end) (hour-aligned bounds).
+
+    ``entries`` is the raw log. The period is filtered on the message key before copies are
+    dropped (copies share their key), so the bounds reach the Parquet scan.
+    """
+    window = entries.filter((F.col("key_ms") >= F.lit(_epoch_ms(start))) & (F.col("key_ms") < F.lit(_epoch_ms(end))))
+    msgs = distinct_messages(window, MESSAGE_KEYS["turnstile_entries"])
+    timed = msgs.select("station_id", F.date_trunc("hour", epoch_ms_to_time("key_ms")).alias("hour_start"))
+    return timed.groupBy("station_id", "hour_start").agg(F.count(F.lit(1)).alias("actual"))
 
 
 def weekly_median_forecast(entries: DataFrame, start: dt.datetime = TRAINING_START,
                            weeks: int = TRAINING_WEEKS) -> DataFrame:
-    """Forecast for every station with training entries and every hour of the week after training."""
+    """Forecast for every station with training entries and every hour of the week after training.
+
+    ``entries`` is the raw entry log. The hourly training table (stations x training hours)
+    is landed once, since it feeds both the station list and the per-hour values.
+    """
     week = dt.timedelta(days=7)
     forecast_start = start + weeks * week
-    train = hourly_actuals(entries, start, forecast_start)
+    train = materialize(hourly_actuals(entries, start, forecast_start), "forecast_training")
     week_index = F.floor((F.unix_seconds("hour_start") - F.lit(int(start.replace(tzinfo=dt.timezone.utc).timestamp())))
                          / F.lit(7 * 24 * 3600))
     shifted = train.withColumn("target", F.col("hour_start") + F.make_interval(
@@ -55,4 +71,4 @@ def weekly_median_forecast(entries: DataFrame, start: dt.datetime = TRAINING_STA
 
 def entries_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Hourly entry forecast per station for the week after three weeks of history."""
-    return weekly_median_forecast(entry_messages(spark, base))
+    return weekly_median_forecast(read_table(spark, base, "turnstile_entries"))

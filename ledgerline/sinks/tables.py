@@ -65,3 +65,18 @@ def read_latest_version(spark: SparkSession, target: str, version_column: str |
         raise FileNotFoundError(f"no complete version under {target}")
     df = spark.read.parquet(f"{target}/version={version}")
     return df.withColumn(version_column, F.lit(version).cast("bigint")) if version_column else df
+
+
+def materialize(df: DataFrame, job: str = "intermediate") -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder under the checkpoint root and read it back.
+
+    Used where a computed table feeds two branches of a plan: it is computed once, and its
+    lineage is cut, so a lost executor does not force the inputs to be read again.
+    A streaming frame is returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    from ledgerline.session import run_folder
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
