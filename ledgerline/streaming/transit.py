@@ -110,6 +110,30 @@ def capture_stops(spark: SparkSession, accepted: DataFrame, polls: str, after: i
     return int(top)
 
 
+def read_mark(spark: SparkSession, path: str) -> int | None:
+    """The last committed capture mark stored at ``path``, or None before the first capture."""
+    from ledgerline.sinks.tables import path_exists
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        return None
+    row = spark.read.json(path).first()
+    return None if row is None or row["mark"] is None else int(row["mark"])
+
+
+def write_mark(spark: SparkSession, path: str, mark: int | None) -> None:
+    spark.createDataFrame([(mark,)], "mark long").coalesce(1).write.mode("overwrite").json(path)
+
+
+def capture_stop_increment(spark: SparkSession, accepted: DataFrame, out: str) -> int | None:
+    """One capture poll: rows above the stored mark land under ``out/polls``, then the new
+    mark is stored under ``out/stop_mark``. A crash between the two repeats the same poll
+    folder (overwritten) on the next run, so rows are neither skipped nor duplicated."""
+    after = read_mark(spark, f"{out}/stop_mark")
+    mark = capture_stops(spark, accepted, f"{out}/polls", after)
+    if mark != after:
+        write_mark(spark, f"{out}/stop_mark", mark)
+    return mark
+
+
 def poll_stream(spark: SparkSession, polls: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(STOPS_SCHEMA)
     if max_files_per_trigger:
@@ -154,7 +178,7 @@ def platform_occupancy_stream(spark: SparkSession, base: str) -> DataFrame:
 def line_stations_changelog(spark: SparkSession, base: str) -> DataFrame:
     """The station table kept as an upserted changelog over captured stop polls, compacted."""
     out = run_folder(spark, "line_stations")
-    capture_stops(spark, accepted_stops(spark, base), f"{out}/polls", None)
+    capture_stop_increment(spark, accepted_stops(spark, base), out)
     start_station_records(poll_stream(spark, f"{out}/polls", 1), f"{out}/changes", f"{out}/checkpoint",
                           ["station_id"], CATCH_UP).awaitTermination()
     return read_changelog(spark, f"{out}/changes", ["station_id"]).select("station_id", "station_name", "order", "line")
@@ -164,7 +188,7 @@ def run_board_changelogs(spark: SparkSession, base: str, out: str, trigger: dict
     """Keep the four changelogs behind the board running until one stops (or all catch up)."""
     logs = {name: table_stream_path(base, name) for name in ["arrivals", "turnstile_entries", "weather_readings"]}
     require_inputs(spark, [table_stream_path(base, "stops"), *logs.values()])
-    capture_stops(spark, accepted_stops(spark, base), f"{out}/polls", None)
+    capture_stop_increment(spark, accepted_stops(spark, base), out)
     arrivals = message_stream(spark, logs["arrivals"], ARRIVALS_SCHEMA, MESSAGE_KEYS["arrivals"])
     entries = message_stream(spark, logs["turnstile_entries"], ENTRIES_SCHEMA, MESSAGE_KEYS["turnstile_entries"])
     readings = message_stream(spark, logs["weather_readings"], WEATHER_SCHEMA, MESSAGE_KEYS["weather_readings"])

@@ -193,3 +193,25 @@ def test_incident_job_restart_resumes_both_reports(spark, scratch_dir):
     assert rows_of_spark(got) == rows_of_spark(hourly.unionByName(daily))
     landed = spark.read.parquet(f"{out}/calls")
     assert landed.count() == inc.calls(spark, base).count()
+
+
+def test_board_changelogs_resume_after_restart(spark, scratch_dir):
+    from ledgerline.plans.board import status_board
+    source = scale_dir("sf0.01")
+    base = f"{scratch_dir}/tables"
+    for name in ["stops", "disposition_codes"]:
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{base}/{name}.parquet")
+    logs = ["arrivals", "turnstile_entries", "weather_readings"]
+    frames = {name: spark.read.parquet(f"{source}/{name}.parquet") for name in logs}
+    cuts = {name: frames[name].approxQuantile("key_ms", [0.5], 0.0)[0] for name in logs}
+    for name in logs:
+        frames[name].filter(F.col("key_ms") <= cuts[name]).write.parquet(f"{base}/{name}.parquet")
+    out = f"{scratch_dir}/board"
+    tr.run_board_changelogs(spark, base, out, CATCH_UP)
+    first_mark = tr.read_mark(spark, f"{out}/stop_mark")
+    for name in logs:
+        frames[name].filter(F.col("key_ms") > cuts[name]).write.mode("append").parquet(f"{base}/{name}.parquet")
+    tr.run_board_changelogs(spark, base, out, CATCH_UP)
+    assert tr.read_mark(spark, f"{out}/stop_mark") == first_mark
+    got = tr.board_from_changelogs(spark, out)
+    assert rows_of_spark(got) == rows_of_spark(status_board(spark, source))
