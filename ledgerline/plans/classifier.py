@@ -6,6 +6,9 @@ pseudo-count spread by the disposition's overall share, and predicts the best sc
 (ties: smallest code). Types never seen in training, and null types, get the overall
 most common disposition. Other call fields were tried as refinements (address type,
 agency, city) and lowered held-out accuracy, so the table is keyed by type alone.
+
+The call feed is parsed once: the labelled examples are landed under the checkpoint folder
+and both the training table and the test set read them.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.counts import first_by_key
 from ledgerline.plans.incidents import calls
+from ledgerline.sinks.tables import materialize
 
 # Calls before this instant train the model; later calls are predicted.
 TEST_START = dt.datetime(2026, 3, 23)
@@ -58,7 +62,7 @@ def predict(examples: DataFrame, table: DataFrame, fallback: DataFrame) -> DataF
 
 def disposition_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Predicted disposition of every call from the test period, learned from earlier calls."""
-    examples = labelled_examples(calls(spark, base))
+    examples = materialize(labelled_examples(calls(spark, base)), "classifier_examples")
     train = examples.filter(F.col("call_date_time") < F.lit(TEST_START))
     test = examples.filter(F.col("call_date_time") >= F.lit(TEST_START))
     table, fallback = fit(train)
