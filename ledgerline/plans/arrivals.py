@@ -19,7 +19,7 @@ from ledgerline.operators.state import occupancy
 from ledgerline.plans.stations import STOP_CHECKS_SQL, accepted_stops, board_stations
 from ledgerline.schemas import (
     ARRIVAL_TOPIC_PATTERN, DEFAULT_COLOUR, DEFAULT_TRAIN_STATUS, DIRECTIONS, FLAG_ORDER,
-    LINE_COLOURS, MESSAGE_KEYS, MESSAGE_ORDER, TOPIC_RULES, TRAIN_STATUSES,
+    LINE_COLOURS, MESSAGE_ORDER, TOPIC_RULES, TRAIN_STATUSES,
 )
 from ledgerline.tables import read_table
 

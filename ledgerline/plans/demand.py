@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import day_type, epoch_ms_to_time, round_half_even, weekday
+from ledgerline.functions.columns import day_type, round_half_even, weekday
 from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.operators.records import expand_counts
 from ledgerline.plans.entries import ENTRIES_SQL, entry_messages, hourly_counts
