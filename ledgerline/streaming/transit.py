@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.columns import epoch_ms_to_time
-from ledgerline.operators.counts import count_by_key, latest_by_key
+from ledgerline.operators.counts import count_by_key, latest_by_key, windowed_counts
 from ledgerline.operators.records import label_by_flags
 from ledgerline.operators.state import fold_platform_writes, latest_reading, platform_writes
 from ledgerline.plans.arrivals import board_platforms
@@ -70,6 +70,18 @@ def start_entry_totals(entries: DataFrame, target: str, checkpoint: str, trigger
                            "entry_totals")
 
 
+def start_hourly_entries(entries: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+                         ) -> StreamingQuery:
+    """Publish each (station, UTC hour) entry count whenever it changes.
+
+    The hour windows hang off the same watermark as the de-duplication, so a window's
+    state is released once the lateness allowance has passed its end.
+    """
+    counts = windowed_counts(entries, "event_time", "1 hour", ["station_id"], "entries")
+    rows = counts.select("station_id", F.col("window_start").alias("hour_start"), "entries")
+    return write_changelog(rows, target, checkpoint, trigger, "hourly_entries")
+
+
 def start_occupancy(arrivals: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
                     ) -> StreamingQuery:
     """Publish every platform whose last write changed on a trigger (any station, known or not)."""
@@ -160,6 +172,15 @@ def entries_per_station_stream(spark: SparkSession, base: str) -> DataFrame:
     return read_changelog(spark, f"{out}/changes", ["station_id"])
 
 
+def hourly_entries_per_station_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly entries per station kept by a windowed stream over the entry log, compacted."""
+    out = run_folder(spark, "hourly_entries")
+    entries = message_stream(spark, table_stream_path(base, "turnstile_entries"), ENTRIES_SCHEMA,
+                             MESSAGE_KEYS["turnstile_entries"])
+    start_hourly_entries(entries, f"{out}/changes", f"{out}/checkpoint", CATCH_UP).awaitTermination()
+    return read_changelog(spark, f"{out}/changes", ["station_id", "hour_start"])
+
+
 def occupancy_from_changelog(spark: SparkSession, changes: str, board: DataFrame) -> DataFrame:
     held = read_changelog(spark, changes, ["line", "station_id", "direction"])
     return (board_platforms(board).join(held, ["line", "station_id", "direction"], "left")

@@ -215,3 +215,10 @@ def test_board_changelogs_resume_after_restart(spark, scratch_dir):
     assert tr.read_mark(spark, f"{out}/stop_mark") == first_mark
     got = tr.board_from_changelogs(spark, out)
     assert rows_of_spark(got) == rows_of_spark(status_board(spark, source))
+
+
+def test_hourly_entries_stream_equals_batch(spark):
+    from ledgerline.plans.entries import hourly_entries_per_station
+    base = scale_dir("sf0.01")
+    got = tr.hourly_entries_per_station_stream(spark, base)
+    assert rows_of_spark(got) == rows_of_spark(hourly_entries_per_station(spark, base))
