@@ -3,12 +3,13 @@ validated landing of the weather topic."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import epoch_ms_to_time, status_label, title_label
 from ledgerline.operators.counts import distinct_messages
 from ledgerline.operators.state import latest_reading, weather_header
+from ledgerline.plans.entries import entry_messages, hourly_counts
 from ledgerline.schemas import (
     DEFAULT_TEMPERATURE, DEFAULT_WEATHER, MESSAGE_KEYS, MESSAGE_ORDER, WEATHER_STATUSES,
 )
@@ -101,3 +102,57 @@ VALID_WEATHER_SQL = "WITH " + WEATHER_SQL + """
 SELECT kafka_partition, log_offset, key_ms, epoch_ms(key_ms) AS event_time, temperature, status
 FROM w WHERE status IS NULL OR status IN ('sunny', 'partly_cloudy', 'cloudy', 'windy', 'precipitation')
 """
+
+
+def weather_by_hour(readings: DataFrame, hours: DataFrame) -> DataFrame:
+    """The weather status in force during each hour of ``hours`` (column hour_start): the last
+    reading with a status before the hour ends, carried forward through hours without one.
+
+    ``hours`` spans the period of interest, so its size is set by the time span, not the data.
+    """
+    known = readings.filter(F.col("status").isNotNull())
+    last_in_hour = known.groupBy(F.date_trunc("hour", epoch_ms_to_time("key_ms")).alias("hour_start")).agg(
+        F.max_by("status", F.struct(*[F.col(c) for c in MESSAGE_ORDER])).alias("_status"))
+    timeline = hours.join(last_in_hour, "hour_start", "full")
+    carried = F.last("_status", ignorenulls=True).over(
+        Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0))
+    return (timeline.withColumn("status", carried).join(hours, "hour_start", "left_semi")
+                    .select("hour_start", "status"))
+
+
+def weather_entries_effect(spark: SparkSession, base: str) -> DataFrame:
+    """Mean entries per station and hour under each weather status, to see how weather moves
+    ridership. Hours before the first reading have a null status."""
+    per_station_hour = hourly_counts(entry_messages(spark, base))
+    span = per_station_hour.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
+    hours = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
+    status = weather_by_hour(weather_messages(spark, base), hours)
+    joined = per_station_hour.join(status, "hour_start", "left")
+    return joined.groupBy("status").agg(
+        F.count(F.lit(1)).alias("station_hours"), F.sum("entries").alias("entries"),
+        F.avg("entries").alias("avg_entries_per_station_hour"))
+
+
+WEATHER_ENTRIES_EFFECT_SQL = "WITH " + WEATHER_SQL + """,
+ent AS (SELECT DISTINCT ON (kafka_partition, log_offset) * FROM turnstile_entries),
+sh AS (SELECT station_id, date_trunc('hour', epoch_ms(key_ms)) AS hour_start, count(*) AS entries FROM ent GROUP BY ALL),
+hours AS (SELECT unnest(generate_series((SELECT min(hour_start) FROM sh), (SELECT max(hour_start) FROM sh),
+                                        INTERVAL 1 HOUR)) AS hour_start),
+last_in_hour AS (
+  SELECT date_trunc('hour', epoch_ms(key_ms)) AS hour_start,
+         arg_max(status, (key_ms, kafka_partition, log_offset)) AS s
+  FROM w WHERE status IS NOT NULL GROUP BY 1
+),
+timeline AS (
+  SELECT coalesce(h.hour_start, l.hour_start) AS hour_start, l.s
+  FROM hours h FULL JOIN last_in_hour l ON h.hour_start = l.hour_start
+),
+carried AS (
+  SELECT hour_start, last_value(s IGNORE NULLS) OVER (ORDER BY hour_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS status
+  FROM timeline
+)
+SELECT c.status, count(*)::BIGINT AS station_hours, sum(sh.entries)::BIGINT AS entries,
+       avg(sh.entries) AS avg_entries_per_station_hour
+FROM sh LEFT JOIN carried c ON c.hour_start = sh.hour_start
+GROUP BY c.status
+"""

@@ -70,3 +70,9 @@ def test_expand_counts_skips_zero_and_null(spark):
 def test_platform_headways_match_expected_sql(spark, scale):
     base = scale_dir(scale)
     assert assert_same_rows(ar.platform_headways(spark, base), base, ar.PLATFORM_HEADWAYS_SQL) > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_weather_entries_effect_matches_expected_sql(spark, scale):
+    base = scale_dir(scale)
+    assert assert_same_rows(we.weather_entries_effect(spark, base), base, we.WEATHER_ENTRIES_EFFECT_SQL) > 0
