@@ -1,15 +1,19 @@
 """Registry-framed Avro messages: a zero magic byte, a 4-byte big-endian schema id, then
-the Avro binary body. Encoding and decoding use Spark's Avro functions, which need the
-Spark Avro package on the classpath; the framing is plain binary column arithmetic.
+the Avro binary body. Decoding, and encoding when available, use Spark's Avro functions,
+which need the Spark Avro package on the classpath; without it, flat records are encoded
+with built-in column expressions (``avro_encode``). The framing is plain binary arithmetic.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.sources.avro_encode import encode_record
+
 
 def _avro_functions():
     try:
@@ -25,14 +29,34 @@ def frame(body: Column, schema_id: int) -> Column:
     return F.concat(header, body)
 
 
-def avro_messages(df: DataFrame, key_cols: list[str], key_schema: str, value_schema: str,
-                  schema_ids: Mapping[str, int]) -> DataFrame:
-    """Rows as framed Avro messages: ``key`` from ``key_cols`` and ``value`` from the other columns."""
-    to_avro, _ = _avro_functions()
-    value_cols = [c for c in df.columns if c not in key_cols]
-    key = frame(to_avro(F.struct(*key_cols), key_schema), schema_ids["key"])
-    value = frame(to_avro(F.struct(*value_cols), value_schema), schema_ids["value"])
-    return df.select(key.alias("key"), value.alias("value"))
+def avro_available(spark) -> bool:
+    """Whether Spark's Avro functions can run in this session."""
+    try:
+        spark.sparkContext._jvm.java.lang.Class.forName("org.apache.spark.sql.avro.AvroDataToCatalyst")
+        return True
+    except Exception:
+        return False
+
+
+def avro_messages(df: DataFrame, key_schema: str, value_schema: str, schema_ids: Mapping[str, int],
+                  keep: list[str] | None = None) -> DataFrame:
+    """Rows as framed Avro messages: ``key`` and ``value`` encoded from the columns named by
+    the two record schemas, plus the ``keep`` columns.
+
+    Uses Spark's Avro functions when they are available, else the expression encoder.
+    """
+    keep = keep or []
+    key_fields = [f["name"] for f in json.loads(key_schema)["fields"]]
+    value_fields = [f["name"] for f in json.loads(value_schema)["fields"]]
+    if avro_available(df.sparkSession):
+        to_avro, _ = _avro_functions()
+        key_body = to_avro(F.struct(*key_fields), key_schema)
+        value_body = to_avro(F.struct(*value_fields), value_schema)
+    else:
+        key_body = encode_record(key_schema)
+        value_body = encode_record(value_schema)
+    return df.select(*keep, frame(key_body, schema_ids["key"]).alias("key"),
+                     frame(value_body, schema_ids["value"]).alias("value"))
 
 
 def read_avro_log(log: DataFrame, schemas_by_id: Mapping[int, str]) -> DataFrame:

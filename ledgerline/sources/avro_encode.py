@@ -1,0 +1,112 @@
+"""Avro binary encoding of flat records with Spark column expressions.
+
+Used when Spark's Avro functions are not on the classpath. Supports the types the transit
+messages use: long (and int), float, double, boolean, string, and unions of null with one
+of those. Every step is a built-in expression, so encoding stays inside the JVM:
+
+* long: zig-zag, then little-endian base-128 groups with a continuation bit;
+* string: byte length as a long, then the UTF-8 bytes;
+* float / double: IEEE-754 bits, little-endian;
+* union with null: the branch index as a long, then the value.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def _bytes_to_binary(byte_values: Column) -> Column:
+    """An array of ints 0..255 as a binary value."""
+    return F.unhex(F.array_join(F.transform(byte_values, lambda b: F.lpad(F.hex(b), 2, "0")), ""))
+
+
+def zigzag(value: Column) -> Column:
+    v = value.cast("long")
+    return F.shiftleft(v, 1).bitwiseXOR(F.shiftright(v, 63))
+
+
+def varint(unsigned: Column) -> Column:
+    """Base-128 varint of a 64-bit value read as unsigned (at most ten bytes)."""
+    z = unsigned.cast("long")
+    group = F.transform(F.sequence(F.lit(0), F.lit(9)),
+                        lambda i: F.call_function("shiftrightunsigned", z, i * 7).bitwiseAND(127))
+    used = F.lit(1) + F.size(F.filter(F.sequence(F.lit(1), F.lit(9)),
+                                      lambda i: F.call_function("shiftrightunsigned", z, i * 7) != 0))
+    body = F.transform(F.slice(group, 1, used),
+                       lambda g, idx: F.when(idx < used - 1, g.bitwiseOR(128)).otherwise(g))
+    return _bytes_to_binary(body)
+
+
+def encode_long(value: Column) -> Column:
+    return varint(zigzag(value))
+
+
+def encode_string(value: Column) -> Column:
+    data = F.encode(value, "UTF-8")
+    return F.concat(encode_long(F.octet_length(value)), data)
+
+
+def _little_endian(bits: Column, width: int) -> Column:
+    return _bytes_to_binary(F.array(*[F.shiftrightunsigned(bits, 8 * k).bitwiseAND(255) for k in range(width)]))
+
+
+def float_bits(value: Column) -> Column:
+    """IEEE-754 single-precision bits of a float: normal numbers, zero, infinities and NaN
+    (subnormal magnitudes below 2^-126 are not supported)."""
+    x = value.cast("double")
+    a = F.abs(x)
+    e0 = F.floor(F.log2(a)).cast("int")
+    e = (F.when(a / F.pow(F.lit(2.0), e0) >= 2, e0 + 1)
+          .when(a / F.pow(F.lit(2.0), e0) < 1, e0 - 1).otherwise(e0))
+    frac = F.round((a / F.pow(F.lit(2.0), e) - 1) * F.lit(float(1 << 23))).cast("long")
+    sign = F.when(x < 0, F.lit(1 << 31)).otherwise(F.lit(0)).cast("long")
+    magnitude = F.shiftleft((e + 127).cast("long"), 23).bitwiseOR(frac)
+    return (F.when(F.isnan(x), F.lit(0x7FC00000).cast("long"))
+             .when(a == float("inf"), sign.bitwiseOR(F.lit(0x7F800000).cast("long")))
+             .when(a == 0, sign).otherwise(sign.bitwiseOR(magnitude)))
+
+
+def double_bits(value: Column) -> Column:
+    """IEEE-754 double-precision bits: normal numbers, zero, infinities and NaN."""
+    x = value.cast("double")
+    a = F.abs(x)
+    e0 = F.floor(F.log2(a)).cast("int")
+    e = (F.when(a / F.pow(F.lit(2.0), e0) >= 2, e0 + 1)
+          .when(a / F.pow(F.lit(2.0), e0) < 1, e0 - 1).otherwise(e0))
+    frac = ((a / F.pow(F.lit(2.0), e) - 1) * F.lit(float(1 << 52))).cast("decimal(20,0)").cast("long")
+    sign = F.when(x < 0, F.lit(-(1 << 63))).otherwise(F.lit(0)).cast("long")
+    magnitude = F.shiftleft((e + 1023).cast("long"), 52).bitwiseOR(frac)
+    return (F.when(F.isnan(x), F.lit(0x7FF8000000000000).cast("long"))
+             .when(a == float("inf"), sign.bitwiseOR(F.lit(0x7FF0000000000000).cast("long")))
+             .when(a == 0, sign).otherwise(sign.bitwiseOR(magnitude)))
+
+
+def encode_value(value: Column, avro_type) -> Column:
+    """Encode one column by its Avro type (a type name, or a two-branch union with "null")."""
+    if isinstance(avro_type, list):
+        other = [t for t in avro_type if t != "null"]
+        if len(avro_type) != 2 or len(other) != 1:
+            raise ValueError(f"only unions of null and one type are supported: {avro_type}")
+        index = avro_type.index(other[0])
+        present = F.concat(encode_long(F.lit(index)), encode_value(value, other[0]))
+        return F.when(value.isNull(), encode_long(F.lit(avro_type.index("null")))).otherwise(present)
+    if avro_type in ("long", "int"):
+        return encode_long(value)
+    if avro_type == "string":
+        return encode_string(value)
+    if avro_type == "boolean":
+        return F.when(value, F.unhex(F.lit("01"))).otherwise(F.unhex(F.lit("00")))
+    if avro_type == "float":
+        return _little_endian(float_bits(value), 4)
+    if avro_type == "double":
+        return _little_endian(double_bits(value), 8)
+    raise ValueError(f"unsupported Avro type {avro_type!r}")
+
+
+def encode_record(schema: str) -> Column:
+    """The Avro binary body of a flat record schema, from the columns named by its fields."""
+    fields = json.loads(schema)["fields"]
+    return F.concat(*[encode_value(F.col(f["name"]), f["type"]) for f in fields])

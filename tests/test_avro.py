@@ -1,9 +1,9 @@
-"""Registry-framed Avro messages; needs the Spark Avro package, skipped without it."""
+"""Decoding registry-framed Avro with Spark's Avro functions; skipped without the package."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.sources.avro import avro_messages, read_avro_log
+from ledgerline.sources.avro import avro_available, avro_messages, read_avro_log
 
 KEY_SCHEMA = '{"type": "record", "name": "arrival_key", "fields": [{"name": "timestamp", "type": "long"}]}'
 VALUE_SCHEMA = ('{"type": "record", "name": "arrival", "fields": ['
@@ -11,21 +11,12 @@ VALUE_SCHEMA = ('{"type": "record", "name": "arrival", "fields": ['
                 '{"name": "prev_station_id", "type": ["null", "long"]}]}')
 
 
-def _avro_available(spark):
-    try:
-        jvm = spark.sparkContext._jvm
-        jvm.java.lang.Class.forName("org.apache.spark.sql.avro.AvroDataToCatalyst")
-        return True
-    except Exception:
-        return False
-
-
 def test_framed_avro_round_trip(spark):
-    if not _avro_available(spark):
+    if not avro_available(spark):
         pytest.skip("the Spark Avro package is not on the classpath")
     rows = spark.createDataFrame([(1772417332081, 40010, "BL004", None), (1772417332082, 40020, "RL012", 40010)],
                                  "timestamp long, station_id long, train_id string, prev_station_id long")
-    msgs = avro_messages(rows, ["timestamp"], KEY_SCHEMA, VALUE_SCHEMA, {"key": 1, "value": 2})
+    msgs = avro_messages(rows, KEY_SCHEMA, VALUE_SCHEMA, {"key": 1, "value": 2})
     assert msgs.select(F.substring("value", 1, 1)).first()[0] == bytearray(b"\x00")
     decoded = read_avro_log(msgs, {2: VALUE_SCHEMA}).select("schema_id", "record_2.*")
     got = sorted((r.schema_id, r.station_id, r.train_id, r.prev_station_id) for r in decoded.collect())
