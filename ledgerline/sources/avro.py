@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.sources.avro_encode import encode_record
+from ledgerline.sources.avro_encode import with_encoded_record
 
 
 def _avro_functions():
@@ -50,13 +50,12 @@ def avro_messages(df: DataFrame, key_schema: str, value_schema: str, schema_ids:
     value_fields = [f["name"] for f in json.loads(value_schema)["fields"]]
     if avro_available(df.sparkSession):
         to_avro, _ = _avro_functions()
-        key_body = to_avro(F.struct(*key_fields), key_schema)
-        value_body = to_avro(F.struct(*value_fields), value_schema)
+        bodies = df.select(*keep, to_avro(F.struct(*key_fields), key_schema).alias("_key"),
+                           to_avro(F.struct(*value_fields), value_schema).alias("_value"))
     else:
-        key_body = encode_record(key_schema)
-        value_body = encode_record(value_schema)
-    return df.select(*keep, frame(key_body, schema_ids["key"]).alias("key"),
-                     frame(value_body, schema_ids["value"]).alias("value"))
+        bodies = with_encoded_record(with_encoded_record(df, key_schema, "_key"), value_schema, "_value")
+    return bodies.select(*keep, frame(F.col("_key"), schema_ids["key"]).alias("key"),
+                         frame(F.col("_value"), schema_ids["value"]).alias("value"))
 
 
 def read_avro_log(log: DataFrame, schemas_by_id: Mapping[int, str]) -> DataFrame:

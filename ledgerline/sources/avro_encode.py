@@ -29,15 +29,21 @@ def zigzag(value: Column) -> Column:
 
 
 def varint(unsigned: Column) -> Column:
-    """Base-128 varint of a 64-bit value read as unsigned (at most ten bytes)."""
+    """Base-128 varint of a 64-bit value read as unsigned (at most ten bytes).
+
+    Byte i exists when bits remain from position 7i (byte 0 always), and carries the
+    continuation bit when bits remain from position 7(i+1). Written as ten scalar pieces,
+    so it compiles with the rest of the projection.
+    """
     z = unsigned.cast("long")
-    group = F.transform(F.sequence(F.lit(0), F.lit(9)),
-                        lambda i: F.call_function("shiftrightunsigned", z, i * 7).bitwiseAND(127))
-    used = F.lit(1) + F.size(F.filter(F.sequence(F.lit(1), F.lit(9)),
-                                      lambda i: F.call_function("shiftrightunsigned", z, i * 7) != 0))
-    body = F.transform(F.slice(group, 1, used),
-                       lambda g, idx: F.when(idx < used - 1, g.bitwiseOR(128)).otherwise(g))
-    return _bytes_to_binary(body)
+    pieces = []
+    for i in range(10):
+        rest = F.shiftrightunsigned(z, 7 * i)
+        more = F.shiftrightunsigned(z, 7 * (i + 1)) != 0 if i < 9 else F.lit(False)
+        byte = rest.bitwiseAND(127).bitwiseOR(F.when(more, F.lit(128)).otherwise(F.lit(0)))
+        hex_byte = F.lpad(F.hex(byte), 2, "0")
+        pieces.append(hex_byte if i == 0 else F.when(rest != 0, hex_byte))
+    return F.unhex(F.concat_ws("", *pieces))
 
 
 def encode_long(value: Column) -> Column:
@@ -110,3 +116,56 @@ def encode_record(schema: str) -> Column:
     """The Avro binary body of a flat record schema, from the columns named by its fields."""
     fields = json.loads(schema)["fields"]
     return F.concat(*[encode_value(F.col(f["name"]), f["type"]) for f in fields])
+
+
+def _field_parts(name: str, avro_type) -> tuple[str, list[tuple[str, Column]]]:
+    """The prepared columns a field needs (stage one) and how to assemble it (stage two)."""
+    nullable = isinstance(avro_type, list)
+    base = [t for t in avro_type if t != "null"][0] if nullable else avro_type
+    col = F.col(name)
+    prepared: list[tuple[str, Column]] = []
+    if base in ("long", "int"):
+        prepared.append((f"_z_{name}", zigzag(col)))
+    elif base == "string":
+        prepared.append((f"_z_{name}", zigzag(F.octet_length(col))))
+        prepared.append((f"_b_{name}", F.encode(col, "UTF-8")))
+    elif base == "float":
+        prepared.append((f"_b_{name}", _little_endian(float_bits(col), 4)))
+    elif base == "double":
+        prepared.append((f"_b_{name}", _little_endian(double_bits(col), 8)))
+    elif base == "boolean":
+        prepared.append((f"_b_{name}", F.when(col, F.unhex(F.lit("01"))).otherwise(F.unhex(F.lit("00")))))
+    else:
+        raise ValueError(f"unsupported Avro type {avro_type!r}")
+    return base, prepared
+
+
+def with_encoded_record(df, schema: str, out: str):
+    """``df`` with column ``out`` holding the Avro binary body of a flat record schema.
+
+    Encoding runs in three projections over plain columns (zig-zag values and bytes, then
+    varints, then concatenation), which keeps each generated method small.
+    """
+    fields = json.loads(schema)["fields"]
+    stage_one, assemble, temps = [], [], []
+    for field in fields:
+        name, avro_type = field["name"], field["type"]
+        base, prepared = _field_parts(name, avro_type)
+        stage_one += [c.alias(alias) for alias, c in prepared]
+        temps += [alias for alias, _ in prepared]
+        if base in ("long", "int"):
+            body = F.col(f"_v_{name}")
+        elif base == "string":
+            body = F.concat(F.col(f"_v_{name}"), F.col(f"_b_{name}"))
+        else:
+            body = F.col(f"_b_{name}")
+        if isinstance(avro_type, list):
+            null_index, value_index = avro_type.index("null"), 1 - avro_type.index("null")
+            body = F.when(F.col(name).isNull(), encode_long(F.lit(null_index))).otherwise(
+                F.concat(encode_long(F.lit(value_index)), body))
+        assemble.append(body)
+    prepared_df = df.select("*", *stage_one)
+    varints = [varint(F.col(t)).alias("_v_" + t[3:]) for t in temps if t.startswith("_z_")]
+    temps += ["_v_" + t[3:] for t in temps if t.startswith("_z_")]
+    with_varints = prepared_df.select("*", *varints)
+    return with_varints.withColumn(out, F.concat(*assemble)).drop(*temps)
