@@ -112,12 +112,6 @@ def encode_value(value: Column, avro_type) -> Column:
     raise ValueError(f"unsupported Avro type {avro_type!r}")
 
 
-def encode_record(schema: str) -> Column:
-    """The Avro binary body of a flat record schema, from the columns named by its fields."""
-    fields = json.loads(schema)["fields"]
-    return F.concat(*[encode_value(F.col(f["name"]), f["type"]) for f in fields])
-
-
 def _field_parts(name: str, avro_type) -> tuple[str, list[tuple[str, Column]]]:
     """The prepared columns a field needs (stage one) and how to assemble it (stage two)."""
     nullable = isinstance(avro_type, list)
