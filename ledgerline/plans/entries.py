@@ -62,8 +62,11 @@ def entries_latest_per_key_count(spark: SparkSession, base: str) -> DataFrame:
 
 
 def running_totals(entries: DataFrame) -> DataFrame:
+    """Running count per station in message order; only the key, order and station columns
+    are carried, so the intermediate table stays narrow."""
+    narrow = entries.select(*MESSAGE_ORDER, "station_id")
     bucket = F.floor(F.col("key_ms") / F.lit(ENTRY_BUCKET_MS))
-    return running_count(entries, ["station_id"], MESSAGE_ORDER, bucket, "running_count")
+    return running_count(narrow, ["station_id"], MESSAGE_ORDER, bucket, "running_count")
 
 
 def entries_running_totals(spark: SparkSession, base: str) -> DataFrame:
