@@ -13,9 +13,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.sinks.tables import read_latest_version
+from ledgerline.sinks.tables import path_exists, read_latest_version
 
 # The trigger of a long-running job, and the one that drains what is available and stops.
 PROCESSING_TRIGGER = {"processingTime": "15 seconds"}
@@ -61,8 +62,15 @@ def write_changelog(df: DataFrame, target: str, checkpoint: str, trigger: dict |
     return _start(writer, trigger, name)
 
 
-def read_changelog(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame:
-    """Compact a changelog written by :func:`write_changelog`: the last published row per key."""
+def read_changelog(spark: SparkSession, target: str, keys: Sequence[str],
+                   schema: T.StructType | None = None) -> DataFrame:
+    """Compact a changelog written by :func:`write_changelog`: the last published row per key.
+
+    When nothing has been published yet and ``schema`` (of the published rows) is given,
+    the result is empty with that schema.
+    """
+    if schema is not None and not path_exists(spark, target):
+        return spark.createDataFrame([], schema)
     log = spark.read.parquet(target)
     cols = [c for c in log.columns if c not in keys and c != "batch_id"]
     last = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch_id"))

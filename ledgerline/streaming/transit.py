@@ -45,6 +45,18 @@ DEDUP_DELAY = "1 day"
 # Rows per stop poll, as the capture connector fetches them.
 ROWS_PER_POLL = 500
 
+# Schemas of the published changelog rows, used when a changelog is still empty.
+STATION_RECORD_SCHEMA = T.StructType([
+    T.StructField("line", T.StringType()), T.StructField("station_id", T.LongType()),
+    T.StructField("station_name", T.StringType()), T.StructField("order", T.IntegerType())])
+PLATFORM_SCHEMA = T.StructType([
+    T.StructField("line", T.StringType()), T.StructField("station_id", T.LongType()),
+    T.StructField("direction", T.StringType()), T.StructField("train_id", T.StringType()),
+    T.StructField("train_status", T.StringType())])
+TOTALS_SCHEMA = T.StructType([T.StructField("station_id", T.LongType()), T.StructField("entries", T.LongType())])
+WEATHER_STATE_SCHEMA = T.StructType([T.StructField("temperature", T.FloatType()),
+                                     T.StructField("status", T.StringType())])
+
 
 def message_stream(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
                    delay: str = DEDUP_DELAY, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -182,7 +194,7 @@ def hourly_entries_per_station_stream(spark: SparkSession, base: str) -> DataFra
 
 
 def occupancy_from_changelog(spark: SparkSession, changes: str, board: DataFrame) -> DataFrame:
-    held = read_changelog(spark, changes, ["line", "station_id", "direction"])
+    held = read_changelog(spark, changes, ["line", "station_id", "direction"], PLATFORM_SCHEMA)
     return (board_platforms(board).join(held, ["line", "station_id", "direction"], "left")
             .select("line", "station_id", "direction", "train_id", "train_status"))
 
@@ -223,13 +235,23 @@ def run_board_changelogs(spark: SparkSession, base: str, out: str, trigger: dict
     ], drain=trigger == CATCH_UP)
 
 
+def current_header(spark: SparkSession, changes: str) -> DataFrame:
+    """The board header from the weather changelog, with the defaults before any reading."""
+    state = read_changelog(spark, changes, [], WEATHER_STATE_SCHEMA)
+    last = state.agg(F.first("temperature", ignorenulls=True).alias("temperature"),
+                     F.first("status", ignorenulls=True).alias("status"))
+    filled = last.select(
+        F.coalesce("temperature", F.lit(DEFAULT_TEMPERATURE).cast("float")).alias("temperature"),
+        F.coalesce("status", F.lit(DEFAULT_WEATHER)).alias("status"))
+    return weather_header(filled)
+
+
 def board_from_changelogs(spark: SparkSession, out: str) -> DataFrame:
     """Rebuild the board from the current rows of the four changelogs."""
-    stations = read_changelog(spark, f"{out}/stations", ["line", "station_id"])
+    stations = read_changelog(spark, f"{out}/stations", ["line", "station_id"], STATION_RECORD_SCHEMA)
     held = occupancy_from_changelog(spark, f"{out}/occupancy", stations.select("line", "station_id"))
-    totals = read_changelog(spark, f"{out}/entries", ["station_id"])
-    header = weather_header(read_changelog(spark, f"{out}/weather", []))
-    return assemble_board(stations, held, totals, header)
+    totals = read_changelog(spark, f"{out}/entries", ["station_id"], TOTALS_SCHEMA)
+    return assemble_board(stations, held, totals, current_header(spark, f"{out}/weather"))
 
 
 def status_board_incremental(spark: SparkSession, base: str) -> DataFrame:

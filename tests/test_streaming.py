@@ -222,3 +222,16 @@ def test_hourly_entries_stream_equals_batch(spark):
     base = scale_dir("sf0.01")
     got = tr.hourly_entries_per_station_stream(spark, base)
     assert rows_of_spark(got) == rows_of_spark(hourly_entries_per_station(spark, base))
+
+
+def test_board_shows_default_weather_when_no_reading_arrived(spark, scratch_dir):
+    source = scale_dir("sf0.001")
+    base = f"{scratch_dir}/tables"
+    for name in ["stops", "arrivals", "turnstile_entries"]:
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{base}/{name}.parquet")
+    empty = spark.read.parquet(f"{source}/weather_readings.parquet").limit(0)
+    empty.write.parquet(f"{base}/weather_readings.parquet")
+    out = f"{scratch_dir}/board"
+    tr.run_board_changelogs(spark, base, out, CATCH_UP)
+    rows = tr.board_from_changelogs(spark, out).select("temperature", "weather").distinct().collect()
+    assert [(r.temperature, r.weather) for r in rows] == [(70, "Sunny")]
