@@ -235,3 +235,26 @@ def test_board_shows_default_weather_when_no_reading_arrived(spark, scratch_dir)
     tr.run_board_changelogs(spark, base, out, CATCH_UP)
     rows = tr.board_from_changelogs(spark, out).select("temperature", "weather").distinct().collect()
     assert [(r.temperature, r.weather) for r in rows] == [(70, "Sunny")]
+
+
+def test_turnstile_ingest_lands_each_message_once_across_restarts(spark, scratch_dir):
+    base = scale_dir("sf0.001")
+    entries = spark.read.parquet(f"{base}/turnstile_entries.parquet")
+    cut = entries.approxQuantile("key_ms", [0.5], 0.0)[0]
+    log = f"{scratch_dir}/log"
+    entries.filter(F.col("key_ms") <= cut).write.parquet(log)
+
+    def run():
+        stream = tr.message_stream(spark, log, entries.schema, ["kafka_partition", "log_offset"])
+        tr.start_turnstile_ingest(stream, f"{scratch_dir}/landed", f"{scratch_dir}/ckpt", CATCH_UP).awaitTermination()
+
+    run()
+    # The later part repeats the messages near the cut, as a redelivery would.
+    entries.filter(F.col("key_ms") >= cut - 3_600_000).write.mode("append").parquet(log)
+    run()
+    landed = spark.read.parquet(f"{scratch_dir}/landed")
+    assert landed.count() == landed.select("kafka_partition", "log_offset").distinct().count()
+    want = entries.dropDuplicates(["kafka_partition", "log_offset"]).select("kafka_partition", "log_offset")
+    assert rows_of_spark(landed.select("kafka_partition", "log_offset")) == rows_of_spark(want)
+    days = {r.day for r in landed.select("day").distinct().collect()}
+    assert days == {r.d for r in entries.select(F.to_date(F.timestamp_millis("key_ms")).alias("d")).distinct().collect()}
