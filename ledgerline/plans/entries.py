@@ -183,3 +183,25 @@ def approx_hourly_entries_quantiles(spark: SparkSession, base: str) -> DataFrame
     hourly = hourly_counts(entry_messages(spark, base))
     summary = approx_quantiles(hourly, ["station_id"], "entries", [0.5, 0.9], ["p50", "p90"])
     return summary.select("station_id", F.col("n").alias("hours"), "p50", "p90")
+
+
+def line_load_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Entries per board line and UTC hour of day, counting each entry for every line its
+    station serves (a transfer station loads both lines), to plan train frequency.
+
+    Entries are first reduced to (station, hour of day) counts, so the join with the board's
+    stations works on a table bounded by stations x 24, not on the entries.
+    """
+    per_station_hour = (entry_messages(spark, base)
+                        .groupBy("station_id", F.hour(epoch_ms_to_time("key_ms")).alias("hour"))
+                        .agg(F.count(F.lit(1)).alias("entries")))
+    lines = board_station_keys(spark, base)
+    return (per_station_hour.join(lines, "station_id")
+                            .groupBy("line", "hour").agg(F.sum("entries").cast("bigint").alias("entries")))
+
+
+LINE_LOAD_BY_HOUR_SQL = "WITH " + STOP_CHECKS_SQL + "," + ENTRIES_SQL + """
+SELECT b.line, hour(epoch_ms(e.key_ms))::INT AS hour, count(*)::BIGINT AS entries
+FROM ent e JOIN board b ON b.station_id = e.station_id
+GROUP BY ALL
+"""

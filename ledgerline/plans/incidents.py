@@ -237,3 +237,24 @@ SELECT original_crime_type_name AS variant,
        count(*)::BIGINT AS calls
 FROM triples WHERE original_crime_type_name IS NOT NULL GROUP BY original_crime_type_name
 """
+
+
+def call_delay_by_disposition(spark: SparkSession, base: str, late_hours: int = 24) -> DataFrame:
+    """How late call messages reach the log, per disposition as stored (null its own group):
+    message count, mean and longest delay in hours, and the share later than ``late_hours``."""
+    parsed = parse_calls(read_table(spark, base, "call_feed"), keep=("msg_id", "log_time"))
+    delay_h = (F.unix_micros("log_time") - F.unix_micros("call_date_time")) / F.lit(3_600_000_000)
+    timed = parsed.filter(F.col("call_date_time").isNotNull()).withColumn("_delay", delay_h)
+    return timed.groupBy("disposition").agg(
+        F.count(F.lit(1)).alias("messages"), F.avg("_delay").alias("avg_delay_hours"),
+        F.max("_delay").alias("max_delay_hours"),
+        F.avg((F.col("_delay") > late_hours).cast("double")).alias("share_late"))
+
+
+CALL_DELAY_BY_DISPOSITION_SQL = "WITH " + CALLS_SQL + """,
+d AS (SELECT disposition, (epoch_us(log_time) - epoch_us(call_date_time)) / 3600000000.0 AS h
+      FROM calls WHERE call_date_time IS NOT NULL)
+SELECT disposition, count(*)::BIGINT AS messages, avg(h) AS avg_delay_hours, max(h) AS max_delay_hours,
+       avg(CASE WHEN h > 24 THEN 1.0 ELSE 0.0 END) AS share_late
+FROM d GROUP BY disposition
+"""

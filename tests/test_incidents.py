@@ -27,3 +27,9 @@ def test_matches_expected_sql(spark, scale, query, sql):
 def test_hour_of_day_profile(spark, scale):
     base = scale_dir(scale)
     assert assert_same_rows(inc.incident_hour_of_day_profile(spark, base), base, inc.HOUR_OF_DAY_PROFILE_SQL) > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_call_delay_by_disposition(spark, scale):
+    base = scale_dir(scale)
+    assert assert_same_rows(inc.call_delay_by_disposition(spark, base), base, inc.CALL_DELAY_BY_DISPOSITION_SQL) > 0

@@ -76,3 +76,9 @@ def test_platform_headways_match_expected_sql(spark, scale):
 def test_weather_entries_effect_matches_expected_sql(spark, scale):
     base = scale_dir(scale)
     assert assert_same_rows(we.weather_entries_effect(spark, base), base, we.WEATHER_ENTRIES_EFFECT_SQL) > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_line_load_by_hour_matches_expected_sql(spark, scale):
+    base = scale_dir(scale)
+    assert assert_same_rows(en.line_load_by_hour(spark, base), base, en.LINE_LOAD_BY_HOUR_SQL) > 0
