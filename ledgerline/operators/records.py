@@ -30,8 +30,10 @@ def parse_json_column(df: DataFrame, schema: T.StructType, value: str = "value",
     text = F.col(value).cast("string")
     is_object = (F.col(into).isNotNull() & F.col(f"{into}.{CORRUPT_COLUMN}").isNull()
                  & F.ltrim(text).startswith("{") & F.rtrim(text).endswith("}"))
-    return (df.withColumn(into, parsed)
-              .withColumn(f"{into}_ok", F.coalesce(is_object, F.lit(False))))
+    # The parse goes through a one-element generator so that it runs once per row: a plain
+    # projection would be copied into every filter pushed below it.
+    once = df.select("*", F.explode(F.array(parsed)).alias(into))
+    return once.withColumn(f"{into}_ok", F.coalesce(is_object, F.lit(False)))
 
 
 def reject_reason(value: str | Column = "value") -> Column:
@@ -64,15 +66,19 @@ def typed_call_time(col: str | Column) -> Column:
 
 
 def parse_calls(feed: DataFrame, topic: str | None = CALL_TOPIC,
-                keep: Sequence[str] = ("msg_id", "topic", "kafka_partition", "log_offset")) -> DataFrame:
+                keep: Sequence[str] = ("msg_id", "topic", "kafka_partition", "log_offset"),
+                fields: Sequence[str] = CALL_FIELDS) -> DataFrame:
     """Typed call rows from a call log: one row per message whose value is a JSON object.
 
-    ``topic=None`` reads every topic. Repeated messages stay separate rows.
+    ``topic=None`` reads every topic. Repeated messages stay separate rows. Only ``fields``
+    are extracted; whether a value is a well-formed object is decided on the whole text.
     """
     df = feed if topic is None else feed.filter(F.col("topic") == topic)
-    good, _ = split_bad_records(df, CALL_WIRE_SCHEMA, "value", keep)
-    return good.withColumn("call_date_time", typed_call_time("call_date_time")).select(
-        *keep, *CALL_FIELDS)
+    wire = T.StructType([f for f in CALL_WIRE_SCHEMA.fields if f.name in fields])
+    good, _ = split_bad_records(df, wire, "value", keep)
+    if "call_date_time" in fields:
+        good = good.withColumn("call_date_time", typed_call_time("call_date_time"))
+    return good.select(*keep, *[f for f in CALL_FIELDS if f in fields])
 
 
 def call_rejects(feed: DataFrame, topic: str | None = None) -> DataFrame:

@@ -8,6 +8,8 @@ disposition) triples, so retried messages and same-time twins count once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,9 @@ from ledgerline.tables import read_table
 TRIPLE = ["call_date_time", "original_crime_type_name", "disposition"]
 
 
-def calls(spark: SparkSession, base: str) -> DataFrame:
-    """Typed calls of the call topic (one row per parseable message)."""
-    return parse_calls(read_table(spark, base, "call_feed"))
+def calls(spark: SparkSession, base: str, fields: Sequence[str] = CALL_FIELDS) -> DataFrame:
+    """Typed calls of the call topic (one row per parseable message), with ``fields`` extracted."""
+    return parse_calls(read_table(spark, base, "call_feed"), fields=fields)
 
 
 def distinct_triples(calls_df: DataFrame) -> DataFrame:
@@ -53,29 +55,29 @@ def describe_daily_counts(daily: DataFrame, codes: DataFrame) -> DataFrame:
 
 def incident_hourly_type_counts(spark: SparkSession, base: str) -> DataFrame:
     """How many distinct incidents of each type occurred each hour."""
-    return hourly_type_counts(calls(spark, base))
+    return hourly_type_counts(calls(spark, base, TRIPLE))
 
 
 def incident_daily_disposition_report(spark: SparkSession, base: str) -> DataFrame:
     """How many distinct incidents occurred each day by outcome, with the outcome spelled out."""
     codes = read_table(spark, base, "disposition_codes")
-    return describe_daily_counts(daily_disposition_counts(calls(spark, base)), codes)
+    return describe_daily_counts(daily_disposition_counts(calls(spark, base, TRIPLE)), codes)
 
 
 def distinct_calls(spark: SparkSession, base: str) -> DataFrame:
     """One row per distinct (call time, type, disposition)."""
-    return distinct_triples(calls(spark, base))
+    return distinct_triples(calls(spark, base, TRIPLE))
 
 
 def calls_complete_rows(spark: SparkSession, base: str) -> DataFrame:
     """Distinct calls that have a time, a type and a disposition (empty text counts as present)."""
-    return distinct_triples(calls(spark, base)).dropna(subset=TRIPLE)
+    return distinct_triples(calls(spark, base, TRIPLE)).dropna(subset=TRIPLE)
 
 
 def call_descriptions(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct call with its disposition spelled out; unknown codes give a null description."""
     codes = read_table(spark, base, "disposition_codes")
-    described = enrich(distinct_triples(calls(spark, base)), codes, [("disposition", "disposition_code")])
+    described = enrich(distinct_triples(calls(spark, base, TRIPLE)), codes, [("disposition", "disposition_code")])
     return described.select(*TRIPLE, "description")
 
 
@@ -92,7 +94,7 @@ def quarantined_call_feed(spark: SparkSession, base: str) -> DataFrame:
 def duplicate_call_report(spark: SparkSession, base: str) -> DataFrame:
     """Call ids that reached the log more than once, and how many distinct texts their copies have."""
     feed = read_table(spark, base, "call_feed")
-    parsed = parse_calls(feed, keep=("msg_id", "value"))
+    parsed = parse_calls(feed, keep=("msg_id", "value"), fields=["crime_id"])
     return (parsed.filter(F.col("crime_id").isNotNull())
                   .groupBy("crime_id")
                   .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("value").alias("distinct_values"))
@@ -101,7 +103,7 @@ def duplicate_call_report(spark: SparkSession, base: str) -> DataFrame:
 
 def call_lateness_profile(spark: SparkSession, base: str) -> DataFrame:
     """Messages per whole hour of delay between call time and log time (negative when early)."""
-    parsed = parse_calls(read_table(spark, base, "call_feed"), keep=("msg_id", "log_time"))
+    parsed = parse_calls(read_table(spark, base, "call_feed"), keep=("msg_id", "log_time"), fields=["call_date_time"])
     delay_us = F.unix_micros("log_time") - F.unix_micros("call_date_time")
     return (parsed.filter(F.col("call_date_time").isNotNull())
                   .groupBy(F.floor(delay_us / F.lit(3_600_000_000)).cast("bigint").alias("lateness_hours"))
@@ -115,7 +117,7 @@ def normalise_type(col: str) -> F.Column:
 
 def incident_type_variants(spark: SparkSession, base: str) -> DataFrame:
     """Type spellings that differ only by case or outer white space, with their normal form."""
-    triples = distinct_triples(calls(spark, base)).filter(F.col("original_crime_type_name").isNotNull())
+    triples = distinct_triples(calls(spark, base, TRIPLE)).filter(F.col("original_crime_type_name").isNotNull())
     return (triples.groupBy(F.col("original_crime_type_name").alias("variant"))
                    .agg(F.count(F.lit(1)).alias("calls"))
                    .select("variant", normalise_type("variant").alias("normalised"), "calls"))
@@ -123,7 +125,7 @@ def incident_type_variants(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_distinct_calls_per_hour(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Distinct call ids per UTC hour, estimated with a HyperLogLog++ sketch per hour."""
-    parsed = calls(spark, base).filter(F.col("call_date_time").isNotNull())
+    parsed = calls(spark, base, ["crime_id", "call_date_time"]).filter(F.col("call_date_time").isNotNull())
     return (parsed.groupBy(F.date_trunc("hour", "call_date_time").alias("hour_start"))
                   .agg(F.approx_count_distinct("crime_id", rsd).cast("double").alias("distinct_calls")))
 
@@ -213,7 +215,7 @@ LEFT JOIN disposition_codes c ON d.disposition = c.disposition_code
 def incident_hour_of_day_profile(spark: SparkSession, base: str) -> DataFrame:
     """Distinct incidents per exact type and UTC hour of day over the whole feed, with each
     hour's share of the type's incidents, for planning staff by time of day."""
-    complete = distinct_triples(calls(spark, base)).dropna(subset=TRIPLE)
+    complete = distinct_triples(calls(spark, base, TRIPLE)).dropna(subset=TRIPLE)
     per_hour = complete.groupBy("original_crime_type_name", F.hour("call_date_time").alias("hour")).agg(
         F.count(F.lit(1)).alias("incidents"))
     totals = per_hour.groupBy("original_crime_type_name").agg(F.sum("incidents").alias("_total"))
@@ -242,7 +244,8 @@ FROM triples WHERE original_crime_type_name IS NOT NULL GROUP BY original_crime_
 def call_delay_by_disposition(spark: SparkSession, base: str, late_hours: int = 24) -> DataFrame:
     """How late call messages reach the log, per disposition as stored (null its own group):
     message count, mean and longest delay in hours, and the share later than ``late_hours``."""
-    parsed = parse_calls(read_table(spark, base, "call_feed"), keep=("msg_id", "log_time"))
+    parsed = parse_calls(read_table(spark, base, "call_feed"), keep=("msg_id", "log_time"),
+                         fields=["call_date_time", "disposition"])
     delay_h = (F.unix_micros("log_time") - F.unix_micros("call_date_time")) / F.lit(3_600_000_000)
     timed = parsed.filter(F.col("call_date_time").isNotNull()).withColumn("_delay", delay_h)
     return timed.groupBy("disposition").agg(
