@@ -62,7 +62,8 @@ def predict(examples: DataFrame, table: DataFrame, fallback: DataFrame) -> DataF
 
 def disposition_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Predicted disposition of every call from the test period, learned from earlier calls."""
-    examples = materialize(labelled_examples(calls(spark, base)), "classifier_examples")
+    fields = ["crime_id", "call_date_time", "original_crime_type_name", "disposition"]
+    examples = materialize(labelled_examples(calls(spark, base, fields)), "classifier_examples")
     train = examples.filter(F.col("call_date_time") < F.lit(TEST_START))
     test = examples.filter(F.col("call_date_time") >= F.lit(TEST_START))
     table, fallback = fit(train)
