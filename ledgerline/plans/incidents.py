@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.counts import distinct_events, windowed_counts
@@ -261,3 +261,32 @@ SELECT disposition, count(*)::BIGINT AS messages, avg(h) AS avg_delay_hours, max
        avg(CASE WHEN h > 24 THEN 1.0 ELSE 0.0 END) AS share_late
 FROM d GROUP BY disposition
 """
+
+
+def call_type_trend(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
+    """Distinct incidents per UTC day and normalised type (case and outer spaces ignored),
+    with the mean over the last ``days`` days (those present) to spot rising types.
+
+    The moving window runs per type over its daily rows, one row per day, so a window
+    partition is bounded by the number of days, whatever the volume of calls.
+    """
+    triples = distinct_triples(calls(spark, base, TRIPLE)).dropna(subset=TRIPLE)
+    daily = (triples.groupBy(normalise_type("original_crime_type_name").alias("call_type"),
+                             F.to_date("call_date_time").alias("day"))
+                    .agg(F.count(F.lit(1)).alias("incidents")))
+    span = Window.partitionBy("call_type").orderBy(F.unix_date("day")).rangeBetween(-(days - 1), 0)
+    return daily.withColumn("moving_avg", F.avg("incidents").over(span))
+
+
+CALL_TYPE_TREND_SQL = "WITH " + CALLS_SQL + r""",
+daily AS (
+  SELECT lower(regexp_replace(original_crime_type_name, '^\s+|\s+$', '', 'g')) AS call_type,
+         CAST(call_date_time AS DATE) AS day, count(*)::BIGINT AS incidents
+  FROM triples
+  WHERE call_date_time IS NOT NULL AND original_crime_type_name IS NOT NULL AND disposition IS NOT NULL
+  GROUP BY ALL
+)
+SELECT *, avg(incidents) OVER (PARTITION BY call_type ORDER BY day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+       AS moving_avg
+FROM daily
+"""

@@ -33,3 +33,9 @@ def test_hour_of_day_profile(spark, scale):
 def test_call_delay_by_disposition(spark, scale):
     base = scale_dir(scale)
     assert assert_same_rows(inc.call_delay_by_disposition(spark, base), base, inc.CALL_DELAY_BY_DISPOSITION_SQL) > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_call_type_trend(spark, scale):
+    base = scale_dir(scale)
+    assert assert_same_rows(inc.call_type_trend(spark, base), base, inc.CALL_TYPE_TREND_SQL) > 0
