@@ -103,3 +103,23 @@ def order_within(df: DataFrame, group: str, group_order: Sequence[str], by: Sequ
                     .withColumn(position, (F.col("_offset") + F.col(group_position)).cast("int"))
                     .withColumn(group_position, F.col(group_position).cast("int"))
                     .drop("_rank", "_offset"))
+
+
+def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, bucket: Column,
+                out: str) -> DataFrame:
+    """Greatest ``value`` of the same ``keys`` up to and including each row, in ``order``
+    (nulls ignored). ``bucket`` must not decrease along ``order``.
+
+    Inside a bucket a window gives the running maximum; the maximum of all earlier buckets
+    comes from a window over the small table of per-bucket maxima.
+    """
+    keys = list(keys)
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*_cols(order)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = materialize(df.withColumn("_bucket", bucket).withColumn("_local", F.max(value).over(inside)))
+    per_bucket = local.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bucket_max"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*keys, "_bucket", F.max("_bucket_max").over(earlier).alias("_carry"))
+    return (local.join(carry, [*keys, "_bucket"])
+                 .withColumn(out, F.greatest("_local", "_carry"))
+                 .drop("_bucket", "_local", "_carry"))

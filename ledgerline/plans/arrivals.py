@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import epoch_ms_to_time, map_values, time_to_epoch_ms
 from ledgerline.operators.joins import split_by_known_key
 from ledgerline.operators.records import route
-from ledgerline.operators.sequences import with_previous
+from ledgerline.operators.sequences import running_max, with_previous
 from ledgerline.operators.state import occupancy
 from ledgerline.plans.stations import STOP_CHECKS_SQL, accepted_stops, board_stations
 from ledgerline.schemas import (
@@ -340,3 +340,40 @@ SELECT line, station_id, direction, count(*)::BIGINT AS headways, avg((key_ms -
        max((key_ms - prev_key) / 1000.0) AS max_headway_seconds
 FROM p WHERE prev_key IS NOT NULL GROUP BY ALL
 """
+
+
+# A gap longer than this between two arrivals of a train starts a new service run.
+RUN_GAP_MS = 30 * 60 * 1000
+
+
+def train_runs(spark: SparkSession, base: str, gap_ms: int = RUN_GAP_MS) -> DataFrame:
+    """Service runs of each train: maximal stretches of its arrivals (in message order) with
+    no gap over ``gap_ms``. Per run: start and end time, minutes, arrivals and stations served.
+    """
+    timed = previous_positions(arrival_messages(spark, base))
+    starts = timed.withColumn("_start", F.when(
+        F.col("derived_prev_key_ms").isNull() | (F.col("key_ms") - F.col("derived_prev_key_ms") > gap_ms),
+        F.col("key_ms")))
+    bucket = F.floor(F.col("key_ms") / F.lit(TRAIN_BUCKET_MS))
+    tagged = running_max(starts, ["train_id"], MESSAGE_ORDER, "_start", bucket, "run_start_ms")
+    runs = tagged.groupBy("train_id", "run_start_ms").agg(
+        F.max("key_ms").alias("run_end_ms"), F.count(F.lit(1)).alias("arrivals"),
+        F.count_distinct("station_id").alias("stations"))
+    return runs.select("train_id", epoch_ms_to_time("run_start_ms").alias("run_start"),
+                       epoch_ms_to_time("run_end_ms").alias("run_end"),
+                       ((F.col("run_end_ms") - F.col("run_start_ms")) / 60000.0).alias("minutes"),
+                       "arrivals", "stations")
+
+
+TRAIN_RUNS_SQL = "WITH " + PREVIOUS_SQL + """,
+flagged AS (
+  SELECT *, sum(CASE WHEN derived_prev_key_ms IS NULL OR key_ms - derived_prev_key_ms > 1800000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY train_id ORDER BY key_ms, kafka_partition, log_offset
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_no
+  FROM derived
+)
+SELECT train_id, epoch_ms(min(key_ms)) AS run_start, epoch_ms(max(key_ms)) AS run_end,
+       (max(key_ms) - min(key_ms)) / 60000.0 AS minutes, count(*)::BIGINT AS arrivals,
+       count(DISTINCT station_id)::BIGINT AS stations
+FROM flagged GROUP BY train_id, run_no
+"""

@@ -82,3 +82,19 @@ def test_weather_entries_effect_matches_expected_sql(spark, scale):
 def test_line_load_by_hour_matches_expected_sql(spark, scale):
     base = scale_dir(scale)
     assert assert_same_rows(en.line_load_by_hour(spark, base), base, en.LINE_LOAD_BY_HOUR_SQL) > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_train_runs_match_expected_sql(spark, scale):
+    base = scale_dir(scale)
+    assert assert_same_rows(ar.train_runs(spark, base), base, ar.TRAIN_RUNS_SQL) > 0
+
+
+def test_running_max_across_buckets(spark):
+    from pyspark.sql import functions as F
+    from ledgerline.operators.sequences import running_max
+    rows = [("t", 1, 5), ("t", 2, None), ("t", 70, None), ("t", 75, 3), ("t", 130, None), ("u", 1, None)]
+    df = spark.createDataFrame(rows, "k string, ts long, v long")
+    got = running_max(df, ["k"], ["ts"], "v", F.floor(F.col("ts") / 60), "best")
+    assert sorted((r.k, r.ts, r.best) for r in got.collect()) == [
+        ("t", 1, 5), ("t", 2, 5), ("t", 70, 5), ("t", 75, 5), ("t", 130, 5), ("u", 1, None)]
