@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,13 @@ PROCESSING_TRIGGER = {"processingTime": "15 seconds"}
 CATCH_UP = {"availableNow": True}
 
 
-def _start(writer, trigger: dict | None, name: str | None) -> StreamingQuery:
+def _start(writer, trigger: dict | None, name: str | None, spark: SparkSession | None = None
+           ) -> StreamingQuery:
     writer = writer.trigger(**(trigger or PROCESSING_TRIGGER))
     if name:
+        active = {q.name for q in spark.streams.active} if spark is not None else set()
+        if name in active:
+            name = f"{name}-{uuid.uuid4().hex[:8]}"
         writer = writer.queryName(name)
     return writer.start()
 
@@ -43,7 +48,7 @@ def write_snapshot(df: DataFrame, target: str, checkpoint: str, trigger: dict |
             .write.mode("overwrite").parquet(f"{target}/version={batch_id}")
 
     writer = df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _start(writer, trigger, name)
+    return _start(writer, trigger, name, df.sparkSession)
 
 
 def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
@@ -59,7 +64,7 @@ def write_changelog(df: DataFrame, target: str, checkpoint: str, trigger: dict |
         batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _start(writer, trigger, name)
+    return _start(writer, trigger, name, df.sparkSession)
 
 
 def read_changelog(spark: SparkSession, target: str, keys: Sequence[str],
@@ -84,7 +89,7 @@ def write_files(df: DataFrame, target: str, checkpoint: str, trigger: dict | Non
         .option("path", target)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return _start(writer, trigger, name)
+    return _start(writer, trigger, name, df.sparkSession)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
