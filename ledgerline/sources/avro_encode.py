@@ -28,22 +28,38 @@ def zigzag(value: Column) -> Column:
     return F.shiftleft(v, 1).bitwiseXOR(F.shiftright(v, 63))
 
 
-def varint(unsigned: Column) -> Column:
-    """Base-128 varint of a 64-bit value read as unsigned (at most ten bytes).
+def _varint_bytes(z: Column) -> Column:
+    """Varint of any 64-bit unsigned value, byte by byte (up to ten bytes)."""
+    group = F.transform(F.sequence(F.lit(0), F.lit(9)),
+                        lambda i: F.call_function("shiftrightunsigned", z, i * 7).bitwiseAND(127))
+    used = F.lit(1) + F.size(F.filter(F.sequence(F.lit(1), F.lit(9)),
+                                      lambda i: F.call_function("shiftrightunsigned", z, i * 7) != 0))
+    body = F.transform(F.slice(group, 1, used),
+                       lambda g, idx: F.when(idx < used - 1, g.bitwiseOR(128)).otherwise(g))
+    return _bytes_to_binary(body)
+
+
+def _varint_packed(z: Column) -> Column:
+    """Varint of a value below 2^56 (at most eight bytes): the bytes are packed big-endian
+    into one long, written out once, and cut to their number."""
+    packed = F.lit(0).cast("long")
+    used = F.lit(1)
+    for i in range(8):
+        rest = F.shiftrightunsigned(z, 7 * i)
+        more = F.shiftrightunsigned(z, 7 * (i + 1)) != 0
+        byte = rest.bitwiseAND(127).bitwiseOR(F.when(more, F.lit(128)).otherwise(F.lit(0))).cast("long")
+        present = F.lit(True) if i == 0 else rest != 0
+        packed = packed.bitwiseOR(F.when(present, F.shiftleft(byte, 8 * (7 - i))).otherwise(F.lit(0).cast("long")))
+        if i > 0:
+            used = used + F.when(rest != 0, F.lit(1)).otherwise(F.lit(0))
+    eight = F.unhex(F.lpad(F.hex(packed), 16, "0"))
+    return F.substring(eight, 1, used)
 
-    Byte i exists when bits remain from position 7i (byte 0 always), and carries the
-    continuation bit when bits remain from position 7(i+1). Written as ten scalar pieces,
-    so it compiles with the rest of the projection.
-    """
+
+def varint(unsigned: Column) -> Column:
+    """Base-128 varint of a 64-bit value read as unsigned."""
     z = unsigned.cast("long")
-    pieces = []
-    for i in range(10):
-        rest = F.shiftrightunsigned(z, 7 * i)
-        more = F.shiftrightunsigned(z, 7 * (i + 1)) != 0 if i < 9 else F.lit(False)
-        byte = rest.bitwiseAND(127).bitwiseOR(F.when(more, F.lit(128)).otherwise(F.lit(0)))
-        hex_byte = F.lpad(F.hex(byte), 2, "0")
-        pieces.append(hex_byte if i == 0 else F.when(rest != 0, hex_byte))
-    return F.unhex(F.concat_ws("", *pieces))
+    return F.when(F.shiftrightunsigned(z, 56) == 0, _varint_packed(z)).otherwise(_varint_bytes(z))
 
 
 def encode_long(value: Column) -> Column:
@@ -62,12 +78,24 @@ def _little_endian(bits: Column, width: int) -> Column:
 def float_bits(value: Column) -> Column:
     """IEEE-754 single-precision bits of a float: normal numbers, zero, infinities and NaN
     (subnormal magnitudes below 2^-126 are not supported)."""
+    return _float_bits_from(value, _exponent(value))
+
+
+def _exponent(value: Column) -> Column:
+    """Binary exponent of |value| (for normal numbers), corrected for rounding in log2."""
     x = value.cast("double")
     a = F.abs(x)
-    e0 = F.floor(F.log2(a)).cast("int")
-    e = (F.when(a / F.pow(F.lit(2.0), e0) >= 2, e0 + 1)
-          .when(a / F.pow(F.lit(2.0), e0) < 1, e0 - 1).otherwise(e0))
-    frac = F.round((a / F.pow(F.lit(2.0), e) - 1) * F.lit(float(1 << 23))).cast("long")
+    finite = (a > 0) & (a < float("inf")) & ~F.isnan(x)
+    return F.when(finite, F.floor(F.log2(a))).otherwise(F.lit(0)).cast("int")
+
+
+def _float_bits_from(value: Column, e0: Column) -> Column:
+    """Single-precision bits given the column ``e0`` from :func:`_exponent`."""
+    x = value.cast("double")
+    a = F.abs(x)
+    scaled = a * F.pow(F.lit(2.0), -e0)
+    e = F.when(scaled >= 2, e0 + 1).when(scaled < 1, e0 - 1).otherwise(e0)
+    frac = ((a * F.pow(F.lit(2.0), -e) - 1) * F.lit(float(1 << 23))).cast("long")
     sign = F.when(x < 0, F.lit(1 << 31)).otherwise(F.lit(0)).cast("long")
     magnitude = F.shiftleft((e + 127).cast("long"), 23).bitwiseOR(frac)
     return (F.when(F.isnan(x), F.lit(0x7FC00000).cast("long"))
@@ -82,7 +110,7 @@ def double_bits(value: Column) -> Column:
     e0 = F.floor(F.log2(a)).cast("int")
     e = (F.when(a / F.pow(F.lit(2.0), e0) >= 2, e0 + 1)
           .when(a / F.pow(F.lit(2.0), e0) < 1, e0 - 1).otherwise(e0))
-    frac = ((a / F.pow(F.lit(2.0), e) - 1) * F.lit(float(1 << 52))).cast("decimal(20,0)").cast("long")
+    frac = ((a / F.pow(F.lit(2.0), e) - 1) * F.lit(float(1 << 52))).cast("long")
     sign = F.when(x < 0, F.lit(-(1 << 63))).otherwise(F.lit(0)).cast("long")
     magnitude = F.shiftleft((e + 1023).cast("long"), 52).bitwiseOR(frac)
     return (F.when(F.isnan(x), F.lit(0x7FF8000000000000).cast("long"))
@@ -124,7 +152,7 @@ def _field_parts(name: str, avro_type) -> tuple[str, list[tuple[str, Column]]]:
         prepared.append((f"_z_{name}", zigzag(F.octet_length(col))))
         prepared.append((f"_b_{name}", F.encode(col, "UTF-8")))
     elif base == "float":
-        prepared.append((f"_b_{name}", _little_endian(float_bits(col), 4)))
+        prepared.append((f"_e_{name}", _exponent(col)))
     elif base == "double":
         prepared.append((f"_b_{name}", _little_endian(double_bits(col), 8)))
     elif base == "boolean":
@@ -159,7 +187,12 @@ def with_encoded_record(df, schema: str, out: str):
                 F.concat(encode_long(F.lit(value_index)), body))
         assemble.append(body)
     prepared_df = df.select("*", *stage_one)
+    floats = [t[3:] for t in temps if t.startswith("_e_")]
+    bits = [_float_bits_from(F.col(n), F.col(f"_e_{n}")).alias(f"_fb_{n}") for n in floats]
+    with_bits = prepared_df.select("*", *bits)
     varints = [varint(F.col(t)).alias("_v_" + t[3:]) for t in temps if t.startswith("_z_")]
+    float_bytes = [_little_endian(F.col(f"_fb_{n}"), 4).alias(f"_b_{n}") for n in floats]
     temps += ["_v_" + t[3:] for t in temps if t.startswith("_z_")]
-    with_varints = prepared_df.select("*", *varints)
+    temps += [f"_fb_{n}" for n in floats] + [f"_b_{n}" for n in floats]
+    with_varints = with_bits.select("*", *varints, *float_bytes)
     return with_varints.withColumn(out, F.concat(*assemble)).drop(*temps)
