@@ -20,6 +20,7 @@ from ledgerline.plans.entries import ENTRIES_SQL, entry_messages, station_totals
 from ledgerline.plans.stations import accepted_stops, board_stations
 from ledgerline.plans.weather import WEATHER_SQL, header_of, weather_messages
 from ledgerline.schemas import BOARD_LINE_ORDER
+from ledgerline.tables import read_table
 
 BOARD_COLUMNS = ["line", "station_id", "station_name", "order", "train_a", "status_a", "train_b", "status_b",
                  "entries", "temperature", "weather", "board_position"]
@@ -90,13 +91,17 @@ FEED_COLUMNS = ["kind", "topic", "kafka_partition", "log_offset", "key_ms", "sta
 def board_feed_union(spark: SparkSession, base: str) -> DataFrame:
     """Arrival, entry and weather messages merged into one feed ordered by message time.
 
-    Each message keeps its own columns; columns its kind lacks are null. The order is a
-    distributed range sort on the message time, not a single-task sort.
+    Each message keeps its own columns; columns its kind lacks are null. The three logs are
+    merged first and range-partitioned once on the feed order. Copies of a message are
+    equal in every column, so they share a range partition and are removed there, and the
+    order then needs only a sort within each partition: one shuffle in all.
     """
-    merged = merge_streams({"arrival": arrival_messages(spark, base),
-                            "entry": entry_messages(spark, base),
-                            "weather": weather_messages(spark, base)})
-    return merged.select(*FEED_COLUMNS).orderBy("key_ms", "kind", "kafka_partition", "log_offset", "topic")
+    logs = {"arrival": read_table(spark, base, "arrivals"),
+            "entry": read_table(spark, base, "turnstile_entries"),
+            "weather": read_table(spark, base, "weather_readings")}
+    merged = merge_streams(logs).select(*FEED_COLUMNS)
+    order = ["key_ms", "kind", "kafka_partition", "log_offset", "topic"]
+    return merged.repartitionByRange(*order).distinct().sortWithinPartitions(*order)
 
 
 BOARD_FEED_UNION_SQL = """
