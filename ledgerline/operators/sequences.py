@@ -22,8 +22,16 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in names]
 
 
+def _bucketed(df: DataFrame, keys: Sequence[str], bucket: Column, distinct_rows: bool) -> DataFrame:
+    """``df`` with ``_bucket``, hash-partitioned on (keys, _bucket). With ``distinct_rows``,
+    exact copies are dropped inside those partitions (copies share their key and bucket),
+    which saves the separate shuffle a de-duplication by message key would need."""
+    b = df.withColumn("_bucket", bucket).repartition(*keys, "_bucket")
+    return b.distinct() if distinct_rows else b
+
+
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
-                  out: str = "running_count") -> DataFrame:
+                  out: str = "running_count", distinct_rows: bool = False) -> DataFrame:
     """Number of rows of the same ``keys`` up to and including each row, in ``order``.
 
     ``bucket`` must not decrease along ``order`` (for example ``key_ms div 60000`` when the
@@ -34,9 +42,9 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
     keys = list(keys)
     inside = Window.partitionBy(*keys, "_bucket").orderBy(*_cols(order))
     whole = Window.partitionBy(*keys, "_bucket")
-    local = materialize(df.withColumn("_bucket", bucket)
-                            .withColumn("_rn", F.row_number().over(inside))
-                            .withColumn("_n", F.count(F.lit(1)).over(whole)))
+    local = materialize(_bucketed(df, keys, bucket, distinct_rows)
+                        .withColumn("_rn", F.row_number().over(inside))
+                        .withColumn("_n", F.count(F.lit(1)).over(whole)))
     sizes = local.filter(F.col("_rn") == 1).select(*keys, "_bucket", "_n")
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
@@ -46,7 +54,7 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
 
 
 def with_previous(df: DataFrame, entity: Sequence[str], order: Sequence[str], cols: Sequence[str],
-                  bucket: Column, prefix: str = "prev_") -> DataFrame:
+                  bucket: Column, prefix: str = "prev_", distinct_rows: bool = False) -> DataFrame:
     """Add, for each row, ``cols`` of the same entity's preceding row in ``order`` (null for
     its first row). ``bucket`` must not decrease along ``order``.
 
@@ -58,7 +66,7 @@ def with_previous(df: DataFrame, entity: Sequence[str], order: Sequence[str], co
     entity, cols = list(entity), list(cols)
     inside = Window.partitionBy(*entity, "_bucket").orderBy(*_cols(order))
     whole = Window.partitionBy(*entity, "_bucket")
-    local = (df.withColumn("_bucket", bucket)
+    local = (_bucketed(df, entity, bucket, distinct_rows)
                .withColumn("_rn", F.row_number().over(inside))
                .withColumn("_n", F.count(F.lit(1)).over(whole)))
     for c in cols:

@@ -143,23 +143,25 @@ def arrivals_unknown_station_report(spark: SparkSession, base: str) -> DataFrame
     return unknown.groupBy("line", "station_id").agg(F.count(F.lit(1)).alias("messages"))
 
 
-def previous_positions(msgs: DataFrame) -> DataFrame:
-    """Each arrival with the same train's preceding station and direction in message order."""
+def previous_positions(log: DataFrame) -> DataFrame:
+    """Each distinct arrival with the same train's preceding station and direction in message
+    order. Takes the raw arrival log: copies are equal rows and are dropped inside the
+    (train, hour) partitions the lookup already needs, saving a shuffle."""
     bucket = F.floor(F.col("key_ms") / F.lit(TRAIN_BUCKET_MS))
-    return with_previous(msgs, ["train_id"], MESSAGE_ORDER, ["station_id", "direction", "key_ms", "line"],
-                         bucket, prefix="derived_prev_")
+    return with_previous(log, ["train_id"], MESSAGE_ORDER, ["station_id", "direction", "key_ms", "line"],
+                         bucket, prefix="derived_prev_", distinct_rows=True)
 
 
 def train_previous_positions(spark: SparkSession, base: str) -> DataFrame:
     """Previous station and direction of each arrival, derived from the log itself."""
-    derived = previous_positions(arrival_messages(spark, base))
+    derived = previous_positions(read_table(spark, base, "arrivals"))
     return derived.select("topic", "kafka_partition", "log_offset", "train_id", "key_ms",
                           "derived_prev_station_id", "derived_prev_direction")
 
 
 def arrival_prev_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Arrivals whose reported previous station or direction differs from the derived one."""
-    derived = previous_positions(arrival_messages(spark, base))
+    derived = previous_positions(read_table(spark, base, "arrivals"))
     same = (F.col("prev_station_id").eqNullSafe(F.col("derived_prev_station_id"))
             & F.col("prev_direction").eqNullSafe(F.col("derived_prev_direction")))
     return derived.filter(~same).select("topic", "kafka_partition", "log_offset", "train_id", "prev_station_id",
@@ -168,7 +170,7 @@ def arrival_prev_mismatch(spark: SparkSession, base: str) -> DataFrame:
 
 def train_segment_times(spark: SparkSession, base: str, max_gap_ms: int = SEGMENT_GAP_MS) -> DataFrame:
     """Trips and mean travel seconds between consecutive stations of one train on one line."""
-    derived = previous_positions(arrival_messages(spark, base))
+    derived = previous_positions(read_table(spark, base, "arrivals"))
     gap = F.col("key_ms") - F.col("derived_prev_key_ms")
     segments = derived.filter(F.col("line").isNotNull() & (F.col("line") == F.col("derived_prev_line"))
                               & (F.col("station_id") != F.col("derived_prev_station_id")) & (gap <= max_gap_ms))
@@ -350,7 +352,7 @@ def train_runs(spark: SparkSession, base: str, gap_ms: int = RUN_GAP_MS) -> Data
     """Service runs of each train: maximal stretches of its arrivals (in message order) with
     no gap over ``gap_ms``. Per run: start and end time, minutes, arrivals and stations served.
     """
-    timed = previous_positions(arrival_messages(spark, base))
+    timed = previous_positions(read_table(spark, base, "arrivals"))
     starts = timed.withColumn("_start", F.when(
         F.col("derived_prev_key_ms").isNull() | (F.col("key_ms") - F.col("derived_prev_key_ms") > gap_ms),
         F.col("key_ms")))

@@ -61,23 +61,27 @@ def entries_latest_per_key_count(spark: SparkSession, base: str) -> DataFrame:
     return count_current(entries, ["key_ms"], ["kafka_partition", "log_offset"], ["station_id"], "entries")
 
 
-def running_totals(entries: DataFrame) -> DataFrame:
-    """Running count per station in message order; only the key, order and station columns
-    are carried, so the intermediate table stays narrow."""
-    narrow = entries.select(*MESSAGE_ORDER, "station_id")
+def running_totals(raw_entries: DataFrame) -> DataFrame:
+    """Running count per distinct message of each station, in message order.
+
+    Takes the raw entry log: copies of a message are equal rows, so they are dropped inside
+    the (station, minute) partitions the count already needs, saving a shuffle. Only the
+    key, order and station columns are carried, so the intermediate table stays narrow.
+    """
+    narrow = raw_entries.select(*MESSAGE_ORDER, "station_id")
     bucket = F.floor(F.col("key_ms") / F.lit(ENTRY_BUCKET_MS))
-    return running_count(narrow, ["station_id"], MESSAGE_ORDER, bucket, "running_count")
+    return running_count(narrow, ["station_id"], MESSAGE_ORDER, bucket, "running_count", distinct_rows=True)
 
 
 def entries_running_totals(spark: SparkSession, base: str) -> DataFrame:
     """Each entry message with its station's running total in message order."""
-    totals = running_totals(entry_messages(spark, base))
+    totals = running_totals(read_table(spark, base, "turnstile_entries"))
     return totals.select("kafka_partition", "log_offset", "key_ms", "station_id", "running_count")
 
 
 def station_totals_from_changelog(spark: SparkSession, base: str) -> DataFrame:
     """Fold the running-total changelog per station: last total, and the sum of all updates."""
-    changes = running_totals(entry_messages(spark, base))
+    changes = running_totals(read_table(spark, base, "turnstile_entries"))
     latest = total_from_changelog(changes, ["station_id"], "running_count", MESSAGE_ORDER, "latest", "latest_total")
     summed = total_from_changelog(changes, ["station_id"], "running_count", MESSAGE_ORDER, "sum", "summed_total")
     return latest.join(summed, "station_id")
