@@ -91,3 +91,21 @@ def test_csv_round_trip_keeps_repeats_nulls_and_doubles(spark, scratch_dir):
     path = f"{scratch_dir}/ridership_csv"
     df.coalesce(1).write.option("header", True).option("escape", '"').csv(path)
     assert rows_of_spark(read_csv(spark, path, schema)) == rows_of_spark(df)
+
+
+def test_publish_json_to_a_folder_and_load_table_to_a_target(spark, scratch_dir):
+    from ledgerline.operators.validation import load_table
+    from ledgerline.sinks.messages import publish_json
+    rows = spark.createDataFrame([(1, "a", None), (2, "b", 3.5)], "id long, name string, x double")
+    written = publish_json(rows, f"{scratch_dir}/msgs", topic="made.up.topic")
+    values = sorted(r.value for r in written.collect())
+    assert values == ['{"id":1,"name":"a","x":null}', '{"id":2,"name":"b","x":3.5}']
+    assert {r.topic for r in written.collect()} == {"made.up.topic"}
+    stops = spark.read.parquet(f"{scale_dir('odd')}/stops.parquet")
+    accepted, rejected = load_table(stops, ["stop_id"], ["stop_id", "station_name"], {"direction_id": 1},
+                                    target=f"{scratch_dir}/load")
+    first = (accepted.count(), rejected.count())
+    assert sum(first) == stops.distinct().count()
+    again, again_rejected = load_table(stops, ["stop_id"], ["stop_id", "station_name"], {"direction_id": 1},
+                                       target=f"{scratch_dir}/load")
+    assert (again.count(), again_rejected.count()) == first
