@@ -39,8 +39,8 @@ def labelled_examples(calls_df: DataFrame) -> DataFrame:
 def fit(train: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> tuple[DataFrame, DataFrame]:
     """Learn the per-type table (type, predicted) and the fallback (one row, predicted)."""
     overall = train.groupBy("disposition").agg(F.count(F.lit(1)).alias("n_all"))
-    total = F.sum("n_all").over(Window.partitionBy())
-    shares = overall.select("disposition", (F.col("n_all") / total).alias("share"), "n_all")
+    total = overall.agg(F.sum("n_all")).first()[0] or 1
+    shares = overall.select("disposition", (F.col("n_all") / F.lit(total)).alias("share"), "n_all")
     fallback = (shares.orderBy(F.col("n_all").desc(), F.col("disposition")).limit(1)
                       .select(F.col("disposition").alias("predicted")))
     pairs = (train.filter(F.col("original_crime_type_name").isNotNull())
