@@ -27,3 +27,39 @@ def test_latest_and_first_by_key_equal_a_sequential_fold(spark, rows, seed):
     first = {r.k: r.v for r in first_by_key(df, ["k"], ["seq", "part"], ["v"]).collect()}
     assert latest == _fold(rows, keep_last=True)
     assert first == _fold(rows, keep_last=False)
+
+
+MOVES = st.lists(
+    st.fixed_dictionaries({
+        "key_ms": st.integers(0, 20), "kafka_partition": st.integers(0, 1),
+        "station_id": st.integers(1, 4), "train_id": st.sampled_from(["T1", "T2", "T3"]),
+        "direction": st.sampled_from(["a", "b", "z"]), "line": st.sampled_from(["red", "blue"]),
+        "train_status": st.sampled_from(["in_service", None]),
+        "prev_station_id": st.one_of(st.none(), st.integers(1, 4)),
+        "prev_direction": st.sampled_from([None, "a", "b"])}),
+    min_size=1, max_size=30)
+
+
+def _occupancy_model(moves):
+    platforms = {}
+    for m in sorted(moves, key=lambda m: (m["key_ms"], m["kafka_partition"], m["log_offset"])):
+        if m["prev_station_id"] is not None and m["prev_direction"] is not None:
+            platforms[(m["line"], m["prev_station_id"], "a" if m["prev_direction"] == "a" else "b")] = (None, None)
+        platforms[(m["line"], m["station_id"], "a" if m["direction"] == "a" else "b")] = (
+            m["train_id"], m["train_status"])
+    return platforms
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(moves=MOVES, seed=st.randoms())
+def test_occupancy_equals_a_sequential_model(spark, moves, seed):
+    from ledgerline.operators.state import occupancy
+    from ledgerline.schemas import ARRIVALS_SCHEMA
+    for offset, m in enumerate(moves):
+        m["log_offset"], m["topic"] = offset, "t"
+    shuffled = moves[:]
+    seed.shuffle(shuffled)
+    df = spark.createDataFrame([tuple(m[f.name] for f in ARRIVALS_SCHEMA.fields) for m in shuffled],
+                               ARRIVALS_SCHEMA).repartition(3)
+    got = {(r.line, r.station_id, r.direction): (r.train_id, r.train_status) for r in occupancy(df).collect()}
+    assert got == _occupancy_model(moves)
