@@ -16,10 +16,10 @@ from ledgerline.plans.arrivals import arrival_messages, arrival_validity
 from ledgerline.plans.incidents import parsed_call_feed
 from ledgerline.plans.stations import STOP_CHECKS_SQL, accepted_stops, validate_stops
 from ledgerline.plans.weather import weather_messages, weather_with_validity
-from ledgerline.schemas import CALL_FIELDS, CALL_WIRE_SCHEMA, STOP_COLUMNS
+from ledgerline.schemas import CALL_FIELDS, CALL_WIRE_SCHEMA, STOP_COLUMNS, STOPS_SCHEMA
 from ledgerline.session import run_folder
 from ledgerline.sinks.messages import json_messages
-from ledgerline.sinks.tables import write_table
+from ledgerline.sinks.tables import path_exists, write_table
 from ledgerline.tables import read_table
 
 POSITION = ["msg_id", "topic", "kafka_partition", "log_offset"]
@@ -142,16 +142,60 @@ def calls_republish_json(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def capture_after(accepted: DataFrame, after: int | None) -> tuple[DataFrame, int | None]:
-    """Accepted stops with stop_id above ``after`` and the next mark (``after`` when none)."""
+# Rows per stop poll, as the capture connector fetches them.
+ROWS_PER_POLL = 500
+
+
+def capture_stops(spark: SparkSession, accepted: DataFrame, polls: str, after: int | None,
+                  rows_per_poll: int = ROWS_PER_POLL) -> int | None:
+    """Write accepted stops with stop_id above ``after`` as poll files of at most ``rows_per_poll``
+    rows in stop_id order, under a folder named by ``after``; return the next mark.
+
+    The caller stores the returned mark only after this returns, so a crash before that repeats
+    the same poll folder (overwritten, not duplicated) and skips nothing.
+    """
     rows = accepted if after is None else accepted.filter(F.col("stop_id") > F.lit(after))
     top = rows.agg(F.max("stop_id")).first()[0]
-    return rows, (after if top is None else int(top))
+    if top is None:
+        return after
+    ordered = rows.repartitionByRange("stop_id").sortWithinPartitions("stop_id")
+    write_table(ordered, f"{polls}/after={after if after is not None else 'start'}", max_records_per_file=rows_per_poll)
+    return int(top)
+
+
+def read_mark(spark: SparkSession, path: str) -> int | None:
+    """The last committed capture mark stored at ``path``, or None before the first capture."""
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        return None
+    row = spark.read.json(path).first()
+    return None if row is None or row["mark"] is None else int(row["mark"])
+
+
+def write_mark(spark: SparkSession, path: str, mark: int | None) -> None:
+    spark.createDataFrame([(mark,)], "mark long").coalesce(1).write.mode("overwrite").json(path)
+
+
+def capture_stop_increment(spark: SparkSession, accepted: DataFrame, out: str) -> int | None:
+    """One capture poll: rows above the stored mark land under ``out/polls``, then the new
+    mark is stored under ``out/stop_mark``. A crash between the two repeats the same poll
+    folder (overwritten) on the next run, so rows are neither skipped nor duplicated."""
+    after = read_mark(spark, f"{out}/stop_mark")
+    mark = capture_stops(spark, accepted, f"{out}/polls", after)
+    if mark != after:
+        write_mark(spark, f"{out}/stop_mark", mark)
+    return mark
 
 
 def stops_incremental_capture(spark: SparkSession, base: str, after: int | None = None) -> DataFrame:
-    """Stops added since the mark ``after``, each with the next mark."""
-    rows, mark = capture_after(accepted_stops(spark, base), after)
+    """One capture poll of stops added since the mark ``after`` (all stops when None): the
+    rows are landed, then the next mark is stored; returns the landed rows with that mark."""
+    out = run_folder(spark, "stop_capture")
+    if after is not None:
+        write_mark(spark, f"{out}/stop_mark", after)
+    mark = capture_stop_increment(spark, accepted_stops(spark, base), out)
+    if not path_exists(spark, f"{out}/polls"):
+        return spark.createDataFrame([], STOPS_SCHEMA).withColumn("next_mark", F.lit(mark).cast("bigint"))
+    rows = spark.read.parquet(f"{out}/polls").select(*STOP_COLUMNS)
     return rows.withColumn("next_mark", F.lit(mark).cast("bigint"))
 
 

@@ -25,6 +25,7 @@ from ledgerline.operators.counts import count_by_key, latest_by_key, windowed_co
 from ledgerline.operators.records import label_by_flags
 from ledgerline.operators.state import fold_platform_writes, latest_reading, platform_writes
 from ledgerline.plans.arrivals import board_platforms
+from ledgerline.plans.landing import capture_stop_increment, read_mark
 from ledgerline.plans.board import assemble_board
 from ledgerline.plans.stations import accepted_stops, board_stations
 from ledgerline.schemas import (
@@ -33,7 +34,6 @@ from ledgerline.schemas import (
 )
 from ledgerline.session import prepare, run_folder
 from ledgerline.operators.state import weather_header
-from ledgerline.sinks.tables import write_table
 from ledgerline.sources.logs import read_log
 from ledgerline.streaming.runner import (
     CATCH_UP, read_changelog, require_inputs, run_queries, write_changelog, write_files,
@@ -42,9 +42,6 @@ from ledgerline.tables import table_stream_path
 
 # How far behind the latest event time a redelivered copy may still arrive and be dropped.
 DEDUP_DELAY = "1 day"
-# Rows per stop poll, as the capture connector fetches them.
-ROWS_PER_POLL = 500
-
 # Schemas of the published changelog rows, used when a changelog is still empty.
 STATION_RECORD_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()), T.StructField("station_id", T.LongType()),
@@ -117,47 +114,6 @@ def start_station_records(polls: DataFrame, target: str, checkpoint: str, keys:
                            "station_records")
 
 
-def capture_stops(spark: SparkSession, accepted: DataFrame, polls: str, after: int | None,
-                  rows_per_poll: int = ROWS_PER_POLL) -> int | None:
-    """Write accepted stops with stop_id above ``after`` as poll files of at most ``rows_per_poll``
-    rows in stop_id order, under a folder named by ``after``; return the next mark.
-
-    The caller stores the returned mark only after this returns, so a crash before that repeats
-    the same poll folder (overwritten, not duplicated) and skips nothing.
-    """
-    rows = accepted if after is None else accepted.filter(F.col("stop_id") > F.lit(after))
-    top = rows.agg(F.max("stop_id")).first()[0]
-    if top is None:
-        return after
-    ordered = rows.repartitionByRange("stop_id").sortWithinPartitions("stop_id")
-    write_table(ordered, f"{polls}/after={after if after is not None else 'start'}", max_records_per_file=rows_per_poll)
-    return int(top)
-
-
-def read_mark(spark: SparkSession, path: str) -> int | None:
-    """The last committed capture mark stored at ``path``, or None before the first capture."""
-    from ledgerline.sinks.tables import path_exists
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        return None
-    row = spark.read.json(path).first()
-    return None if row is None or row["mark"] is None else int(row["mark"])
-
-
-def write_mark(spark: SparkSession, path: str, mark: int | None) -> None:
-    spark.createDataFrame([(mark,)], "mark long").coalesce(1).write.mode("overwrite").json(path)
-
-
-def capture_stop_increment(spark: SparkSession, accepted: DataFrame, out: str) -> int | None:
-    """One capture poll: rows above the stored mark land under ``out/polls``, then the new
-    mark is stored under ``out/stop_mark``. A crash between the two repeats the same poll
-    folder (overwritten) on the next run, so rows are neither skipped nor duplicated."""
-    after = read_mark(spark, f"{out}/stop_mark")
-    mark = capture_stops(spark, accepted, f"{out}/polls", after)
-    if mark != after:
-        write_mark(spark, f"{out}/stop_mark", mark)
-    return mark
-
-
 def poll_stream(spark: SparkSession, polls: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(STOPS_SCHEMA)
     if max_files_per_trigger:

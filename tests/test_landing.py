@@ -109,3 +109,23 @@ def test_publish_json_to_a_folder_and_load_table_to_a_target(spark, scratch_dir)
     again, again_rejected = load_table(stops, ["stop_id"], ["stop_id", "station_name"], {"direction_id": 1},
                                        target=f"{scratch_dir}/load")
     assert (again.count(), again_rejected.count()) == first
+
+
+def test_capture_commits_rows_before_the_mark_and_repeats_nothing(spark, scratch_dir):
+    from ledgerline.plans.landing import capture_stop_increment, read_mark, write_mark
+    from ledgerline.plans.stations import accepted_stops
+    accepted = accepted_stops(spark, scale_dir("sf0.01"))
+    ids = sorted(r.stop_id for r in accepted.select("stop_id").collect())
+    middle = ids[len(ids) // 2]
+    out = f"{scratch_dir}/capture"
+    # A crash after landing the first poll and before storing its mark: the next run repeats
+    # the same poll folder (overwritten), so nothing is duplicated.
+    write_mark(spark, f"{out}/stop_mark", middle)
+    first = capture_stop_increment(spark, accepted, out)
+    write_mark(spark, f"{out}/stop_mark", middle)
+    again = capture_stop_increment(spark, accepted, out)
+    assert first == again == ids[-1] == read_mark(spark, f"{out}/stop_mark")
+    landed = spark.read.parquet(f"{out}/polls").select("stop_id")
+    assert sorted(r.stop_id for r in landed.collect()) == [i for i in ids if i > middle]
+    assert capture_stop_increment(spark, accepted, out) == ids[-1]
+    assert spark.read.parquet(f"{out}/polls").count() == len([i for i in ids if i > middle])
