@@ -8,9 +8,6 @@ minus N / (k + 1), N being the number of rows (the mergeable-summaries bound).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,37 +15,42 @@ from pyspark.sql import types as T
 from ledgerline.sinks.tables import materialize
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from all, drop non-positive."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
+def _summariser(col: str, k: int):
+    """The per-partition Misra-Gries fold, self-contained so that it is shipped to the Python
+    workers by value and needs nothing but pandas there."""
 
+    def summarise(batches):
+        import pandas as pd
 
-def _summary(df: DataFrame, col: str, k: int) -> DataFrame:
-    """Per-partition Misra-Gries summaries merged by item, landed once as a small table.
+        def reduce(counts):
+            if len(counts) <= k:
+                return counts
+            cut = counts.nlargest(k + 1).iloc[-1]
+            kept = counts - cut
+            return kept[kept > 0]
 
-    The row with a null item carries the number of rows read, so one pass gives both.
-    """
-    field = df.schema[col]
-    out_schema = T.StructType([T.StructField(col, field.dataType), T.StructField("est_count", T.LongType())])
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
         rows = 0
         for batch in batches:
             rows += len(batch)
             counts = batch[col].value_counts(dropna=True)
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            counters = _reduce(counters, k)
+            counters = reduce(counters.add(counts, fill_value=0).astype("int64"))
         items = pd.DataFrame({col: pd.Series(counters.index.values, dtype="object"),
                               "est_count": counters.values.astype("int64")})
         total = pd.DataFrame({col: pd.Series([None], dtype="object"), "est_count": [rows]})
         yield pd.concat([items, total], ignore_index=True)
 
-    partial = df.select(col).mapInPandas(summarise, out_schema)
+    return summarise
+
+
+def _summary(df: DataFrame, col: str, k: int) -> DataFrame:
+    """Per-partition Misra-Gries summaries merged by item, landed once as a small table.
+
+    The row with a null item carries the number of rows read, so one pass gives both.
+    """
+    field = df.schema[col]
+    out_schema = T.StructType([T.StructField(col, field.dataType), T.StructField("est_count", T.LongType())])
+    partial = df.select(col).mapInPandas(_summariser(col, k), out_schema)
     merged = partial.groupBy(col).agg(F.sum("est_count").alias("est_count"))
     return materialize(merged, "item_summary")
 
