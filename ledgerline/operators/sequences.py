@@ -1,11 +1,12 @@
 """Order-dependent operators: neighbours on a route, the previous row of an entity,
-running counts and display order.
+running counts and maxima, and display order.
 
 Operators over fact data never put one key's whole history into one window
 partition. They split each key's rows into buckets of a monotone function of the
 order (for example the minute of the event time), work inside each bucket, and
 carry one small per-bucket summary across buckets. A hot key is therefore spread
-over as many tasks as it has buckets.
+over as many tasks as it has buckets. The bucketed rows are written once under the
+checkpoint folder, because both the per-bucket work and the carried summary read them.
 """
 
 from __future__ import annotations
