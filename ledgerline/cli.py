@@ -5,7 +5,8 @@
     python -m ledgerline board-job --tables /data/landing --out /shared/board --catch-up
 
 ``--tables`` is the folder holding the landed tables as ``<table>.parquet``. Without
-``--out`` a report is printed. Streaming jobs run with the 15-second trigger until
+``--out`` a report is printed; with it, the report is written as the next version of the
+table at ``--out`` (earlier versions are kept). Streaming jobs run with the 15-second trigger until
 stopped, or with ``--catch-up`` read what is there and stop; rerunning with the same
 ``--out`` resumes from the checkpoints.
 """
@@ -21,6 +22,7 @@ from ledgerline.session import build_session
 from ledgerline.streaming import incidents as incident_streams
 from ledgerline.streaming import transit as transit_streams
 from ledgerline.streaming.runner import CATCH_UP, PROCESSING_TRIGGER
+from ledgerline.sinks.tables import write_table
 from ledgerline.tables import read_table, table_stream_path
 
 MODULES = [incidents, stations, arrivals, entries, weather, demand, board, landing, forecast, classifier]
@@ -59,7 +61,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "report":
         df = report_functions()[args.name](spark, args.tables)
         if args.out:
-            df.write.mode("overwrite").parquet(args.out)
+            print(write_table(df, args.out))
         else:
             df.show(1000, truncate=False)
         return

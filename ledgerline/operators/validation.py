@@ -39,15 +39,17 @@ def load_table(df: DataFrame, key: Sequence[str], not_null: Sequence[str],
                max_len: Mapping[str, int], target: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Accepted distinct rows, and distinct rejected rows with a ``reason`` column.
 
-    With ``target``, both are written (``<target>/accepted`` and ``<target>/rejected``,
-    replacing any earlier load) and the landed tables are returned.
+    With ``target``, both are written as new versions of ``<target>/accepted`` and
+    ``<target>/rejected`` (an earlier load is superseded, not deleted) and the landed tables
+    are returned.
     """
     checked = constraint_reason(df, key, not_null, max_len)
     accepted = checked.filter(F.col("reason").isNull()).drop("reason")
     rejected = checked.filter(F.col("reason").isNotNull())
     if target is None:
         return accepted, rejected
-    accepted.write.mode("overwrite").parquet(f"{target}/accepted")
-    rejected.write.mode("overwrite").parquet(f"{target}/rejected")
+    from ledgerline.sinks.tables import read_table_version, write_table
+    write_table(accepted, f"{target}/accepted")
+    write_table(rejected, f"{target}/rejected")
     spark = df.sparkSession
-    return spark.read.parquet(f"{target}/accepted"), spark.read.parquet(f"{target}/rejected")
+    return read_table_version(spark, f"{target}/accepted"), read_table_version(spark, f"{target}/rejected")

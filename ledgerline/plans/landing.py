@@ -1,7 +1,8 @@
 """Landing jobs: raw logs and exports become typed tables plus reject tables.
 
-Every job writes in overwrite mode under the folder it is given, so a rerun on the
-same input replaces its output and changes nothing. The registered forms write
+Every job writes each table as a new version under the folder it is given and readers
+take the latest complete version, so a rerun on the same input replaces what readers see
+and changes nothing, and no earlier output is deleted. The registered forms write
 under a fresh folder beneath the checkpoint root and return the landed table.
 """
 
@@ -19,7 +20,7 @@ from ledgerline.plans.weather import weather_messages, weather_with_validity
 from ledgerline.schemas import CALL_FIELDS, CALL_WIRE_SCHEMA, STOP_COLUMNS, STOPS_SCHEMA
 from ledgerline.session import run_folder
 from ledgerline.sinks.messages import json_messages
-from ledgerline.sinks.tables import path_exists, write_table
+from ledgerline.sinks.tables import latest_version_folder, path_exists, read_table_version, write_table
 from ledgerline.tables import read_table
 
 POSITION = ["msg_id", "topic", "kafka_partition", "log_offset"]
@@ -45,11 +46,11 @@ def land_call_feed(spark: SparkSession, base: str, out: str) -> str:
 
 
 def landed_calls(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).filter(F.col("outcome") == "parsed").select(*POSITION, *CALL_FIELDS)
+    return read_table_version(spark, out).filter(F.col("outcome") == "parsed").select(*POSITION, *CALL_FIELDS)
 
 
 def landed_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return (spark.read.parquet(out).filter(F.col("outcome") == "quarantined")
+    return (read_table_version(spark, out).filter(F.col("outcome") == "quarantined")
             .select(*POSITION, "value", "reason"))
 
 
@@ -78,7 +79,7 @@ def load_stops(spark: SparkSession, base: str, out: str) -> str:
 def stops_load_validated(spark: SparkSession, base: str) -> DataFrame:
     """The keyed stop table as landed by the validated load."""
     out = load_stops(spark, base, run_folder(spark, "stop_load"))
-    return spark.read.parquet(f"{out}/stops").select(*STOP_COLUMNS)
+    return read_table_version(spark, f"{out}/stops").select(*STOP_COLUMNS)
 
 
 def validate_ridership(ridership: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -97,7 +98,7 @@ def ridership_load_validated(spark: SparkSession, base: str) -> DataFrame:
     """The monthly ridership seed keyed by station and month, as landed."""
     out = load_ridership(spark, base, run_folder(spark, "ridership_load"))
     cols = read_table(spark, base, "ridership_monthly").columns
-    return spark.read.parquet(f"{out}/ridership").select(*cols)
+    return read_table_version(spark, f"{out}/ridership").select(*cols)
 
 
 def ingest_arrivals(spark: SparkSession, base: str, out: str) -> str:
@@ -113,7 +114,7 @@ def arrivals_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Valid arrival messages as landed (the line comes back from the partition folders)."""
     out = ingest_arrivals(spark, base, run_folder(spark, "arrivals_ingest"))
     cols = read_table(spark, base, "arrivals").columns
-    return spark.read.parquet(f"{out}/arrivals").select(*cols)
+    return read_table_version(spark, f"{out}/arrivals").select(*cols)
 
 
 def ingest_weather(spark: SparkSession, base: str, out: str) -> str:
@@ -127,7 +128,7 @@ def ingest_weather(spark: SparkSession, base: str, out: str) -> str:
 
 def weather_ingest(spark: SparkSession, base: str) -> DataFrame:
     out = ingest_weather(spark, base, run_folder(spark, "weather_ingest"))
-    return spark.read.parquet(f"{out}/weather")
+    return read_table_version(spark, f"{out}/weather")
 
 
 def republish_calls(calls: DataFrame) -> DataFrame:
@@ -139,7 +140,7 @@ def calls_republish_json(spark: SparkSession, base: str) -> DataFrame:
     """Typed calls published back out as JSON messages, written to a folder of message files."""
     out = run_folder(spark, "calls_republish")
     write_table(republish_calls(parsed_call_feed(spark, base)), out)
-    return spark.read.parquet(out)
+    return read_table_version(spark, out)
 
 
 # Rows per stop poll, as the capture connector fetches them.
@@ -151,34 +152,42 @@ def capture_stops(spark: SparkSession, accepted: DataFrame, polls: str, after: i
     """Write accepted stops with stop_id above ``after`` as poll files of at most ``rows_per_poll``
     rows in stop_id order, under a folder named by ``after``; return the next mark.
 
-    The caller stores the returned mark only after this returns, so a crash before that repeats
-    the same poll folder (overwritten, not duplicated) and skips nothing.
+    The caller stores the returned mark only after this returns. A crash before that leaves a
+    committed poll folder, which the next run reuses instead of writing again, so rows are
+    neither skipped nor repeated.
     """
+    folder = f"{polls}/after={after if after is not None else 'start'}"
+    if path_exists(spark, f"{folder}/_SUCCESS"):
+        # This poll was committed by a run that stopped before storing its mark: reuse it.
+        return int(spark.read.parquet(folder).agg(F.max("stop_id")).first()[0])
+    if path_exists(spark, folder):
+        raise RuntimeError(f"incomplete poll folder {folder}: check and remove it, then rerun")
     rows = accepted if after is None else accepted.filter(F.col("stop_id") > F.lit(after))
     top = rows.agg(F.max("stop_id")).first()[0]
     if top is None:
         return after
     ordered = rows.repartitionByRange("stop_id").sortWithinPartitions("stop_id")
-    write_table(ordered, f"{polls}/after={after if after is not None else 'start'}", max_records_per_file=rows_per_poll)
+    ordered.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_poll).parquet(folder)
     return int(top)
 
 
 def read_mark(spark: SparkSession, path: str) -> int | None:
     """The last committed capture mark stored at ``path``, or None before the first capture."""
-    if not path_exists(spark, f"{path}/_SUCCESS"):
+    if latest_version_folder(spark, path) is None:
         return None
-    row = spark.read.json(path).first()
+    row = read_table_version(spark, path).first()
     return None if row is None or row["mark"] is None else int(row["mark"])
 
 
 def write_mark(spark: SparkSession, path: str, mark: int | None) -> None:
-    spark.createDataFrame([(mark,)], "mark long").coalesce(1).write.mode("overwrite").json(path)
+    """Store a capture mark as the next version of the mark table at ``path``."""
+    write_table(spark.createDataFrame([(mark,)], "mark long").coalesce(1), path)
 
 
 def capture_stop_increment(spark: SparkSession, accepted: DataFrame, out: str) -> int | None:
     """One capture poll: rows above the stored mark land under ``out/polls``, then the new
-    mark is stored under ``out/stop_mark``. A crash between the two repeats the same poll
-    folder (overwritten) on the next run, so rows are neither skipped nor duplicated."""
+    mark is stored under ``out/stop_mark``. A crash between the two leaves a committed poll
+    that the next run reuses, so rows are neither skipped nor duplicated."""
     after = read_mark(spark, f"{out}/stop_mark")
     mark = capture_stops(spark, accepted, f"{out}/polls", after)
     if mark != after:

@@ -12,7 +12,7 @@ from ledgerline.plans.arrivals import arrival_messages
 from ledgerline.plans.entries import entry_messages
 from ledgerline.plans.weather import weather_messages
 from ledgerline.session import run_folder
-from ledgerline.sinks.tables import write_table
+from ledgerline.sinks.tables import read_table_version, write_table
 from ledgerline.sources.avro import avro_messages
 
 
@@ -63,4 +63,4 @@ def arrivals_publish_avro(spark: SparkSession, base: str) -> DataFrame:
     message files (one folder per topic), and return what was written."""
     out = run_folder(spark, "avro_publish")
     write_table(avro_log(spark, base), out, partition_by=["topic"])
-    return spark.read.parquet(out).select(*POSITION, "key", "value")
+    return read_table_version(spark, out).select(*POSITION, "key", "value")

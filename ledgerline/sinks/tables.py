@@ -1,5 +1,10 @@
-"""Writing tables so that a rerun replaces rather than appends, and whole-table
-snapshots that become visible only once complete."""
+"""Writing tables without ever deleting what is already there.
+
+Each write of a table lands as a new ``version=<n>`` folder under the table's path and
+readers take the latest complete version (one with Spark's success marker). A rerun
+therefore replaces the table for every reader without removing earlier output, and a
+half-written version is never read.
+"""
 
 from __future__ import annotations
 
@@ -9,16 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 max_records_per_file: int | None = None) -> str:
-    """Write ``df`` as Parquet at ``path``; by default a rerun replaces the previous output."""
-    writer = df.write.mode(mode)
+    """Write ``df`` as the next version of the table at ``path`` and return that folder.
+
+    Nothing is overwritten: read the table back with :func:`read_table_version`.
+    """
+    target = f"{path}/version={next_version(df.sparkSession, path)}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.parquet(path)
-    return path
+    writer.parquet(target)
+    return target
 
 
 def _fs(spark: SparkSession, path: str):
@@ -40,31 +49,40 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_versioned(df: DataFrame, target: str, version: int) -> str:
-    """Write one complete version of a table under ``target/version=<n>``; a retry of the same
-    version replaces only its own folder. The version is visible once Spark's success marker exists.
+def _versions(spark: SparkSession, target: str) -> list[tuple[int, str, bool]]:
+    """(number, folder name, complete) of every version folder under ``target``.
+
+    A folder is ``version=<n>`` or, for a retried write of the same version,
+    ``version=<n>-<attempt>``.
     """
-    path = f"{target}/version={version}"
-    df.write.mode("overwrite").parquet(path)
-    return path
+    found = []
+    for name in list_children(spark, target):
+        if name.startswith("version="):
+            number = int(name.split("=", 1)[1].split("-", 1)[0])
+            found.append((number, name, path_exists(spark, f"{target}/{name}/_SUCCESS")))
+    return found
 
 
-def latest_version(spark: SparkSession, target: str) -> int | None:
-    """Greatest complete version under ``target``, or None."""
-    versions = []
-    for name in list_children(spark, target):
-        if name.startswith("version=") and path_exists(spark, f"{target}/{name}/_SUCCESS"):
-            versions.append(int(name.split("=", 1)[1]))
-    return max(versions) if versions else None
+def next_version(spark: SparkSession, target: str) -> int:
+    versions = _versions(spark, target)
+    return max(n for n, _, _ in versions) + 1 if versions else 0
+
+
+def latest_version_folder(spark: SparkSession, target: str) -> str | None:
+    """Path of the greatest complete version under ``target``, or None."""
+    complete = sorted((n, name) for n, name, done in _versions(spark, target) if done)
+    return f"{target}/{complete[-1][1]}" if complete else None
 
 
-def read_latest_version(spark: SparkSession, target: str, version_column: str | None = None) -> DataFrame:
-    """The latest complete version of a versioned table, optionally with its version number."""
-    version = latest_version(spark, target)
-    if version is None:
+def read_table_version(spark: SparkSession, target: str) -> DataFrame:
+    """The latest complete version of a table written by :func:`write_table`."""
+    folder = latest_version_folder(spark, target)
+    if folder is None:
         raise FileNotFoundError(f"no complete version under {target}")
-    df = spark.read.parquet(f"{target}/version={version}")
-    return df.withColumn(version_column, F.lit(version).cast("bigint")) if version_column else df
+    return spark.read.parquet(folder)
+
+
+read_latest_version = read_table_version
 
 
 def materialize(df: DataFrame, job: str = "intermediate") -> DataFrame:

@@ -1,10 +1,12 @@
 """Starting, running and stopping streaming queries, and the two table sinks they share.
 
-* Snapshot sink: each trigger writes the whole result table as a new version folder;
-  readers take the latest complete version, so a reader never sees a half-written or
-  mixed snapshot and no rows of an earlier snapshot remain in view.
-* Changelog sink: each trigger writes the rows that changed into its own batch folder,
-  overwriting that folder on a retry; the current table is the last row per key.
+* Snapshot sink: each trigger writes the whole result table as a new version folder
+  (a retried trigger writes a new attempt folder of the same version); readers take the
+  latest complete version, so a reader never sees a half-written or mixed snapshot and no
+  rows of an earlier snapshot remain in view.
+* Changelog sink: each trigger appends the rows that changed to its own batch folder. A
+  retried trigger appends the same rows again, which the compaction (last row per key)
+  absorbs; nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -44,8 +46,9 @@ def write_snapshot(df: DataFrame, target: str, checkpoint: str, trigger: dict |
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = transform(batch) if transform else batch
+        attempt = uuid.uuid4().hex[:12]
         rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-            .write.mode("overwrite").parquet(f"{target}/version={batch_id}")
+            .write.mode("errorifexists").parquet(f"{target}/version={batch_id}-{attempt}")
 
     writer = df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _start(writer, trigger, name, df.sparkSession)
@@ -59,9 +62,9 @@ def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
 def write_changelog(df: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
                     name: str | None = None, mode: str = "update") -> StreamingQuery:
     """Publish the rows each trigger changed into ``target/batch_id=<n>``; a retried batch
-    overwrites only its own folder."""
+    appends the same rows again, which :func:`read_changelog` absorbs."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{target}/batch_id={batch_id}")
 
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     return _start(writer, trigger, name, df.sparkSession)

@@ -38,12 +38,15 @@ def test_parse_and_quarantine_partition_the_feed(spark):
     assert rows_of_spark(parsed.unionByName(rejected)) == rows_of_spark(feed)
 
 
-def test_rerun_replaces_landed_tables(spark, scratch_dir):
+def test_rerun_replaces_landed_tables_without_deleting(spark, scratch_dir):
+    from ledgerline.sinks.tables import read_table_version
     base = scale_dir("sf0.001")
     ld.ingest_weather(spark, base, scratch_dir)
-    first = rows_of_spark(spark.read.parquet(f"{scratch_dir}/weather"))
+    first = rows_of_spark(read_table_version(spark, f"{scratch_dir}/weather"))
     ld.ingest_weather(spark, base, scratch_dir)
-    assert rows_of_spark(spark.read.parquet(f"{scratch_dir}/weather")) == first
+    assert rows_of_spark(read_table_version(spark, f"{scratch_dir}/weather")) == first
+    import os
+    assert sorted(os.listdir(f"{scratch_dir}/weather")) == ["version=0", "version=1"]
 
 
 def test_republished_json_parses_back_to_the_same_rows(spark):
