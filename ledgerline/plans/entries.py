@@ -49,8 +49,13 @@ def hourly_entries_per_station(spark: SparkSession, base: str) -> DataFrame:
 
 
 def entries_by_line_day(spark: SparkSession, base: str) -> DataFrame:
-    """Entries per line value (as the gates report it) and UTC day."""
-    entries = entry_messages(spark, base)
+    """Entries per line value (as the gates report it) and UTC day.
+
+    Copies of a message are equal rows, so the needed columns are de-duplicated as whole
+    rows, which plans as a hash aggregate even with the text column.
+    """
+    entries = read_table(spark, base, "turnstile_entries").select(
+        "kafka_partition", "log_offset", "key_ms", "line").distinct()
     return (entries.groupBy("line", F.to_date(epoch_ms_to_time("key_ms")).alias("day"))
                    .agg(F.count(F.lit(1)).alias("entries")))
 

@@ -7,18 +7,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import epoch_ms_to_time, status_label, title_label
-from ledgerline.operators.counts import distinct_messages
 from ledgerline.operators.state import latest_reading, weather_header
 from ledgerline.plans.entries import entry_messages, hourly_counts
-from ledgerline.schemas import (
-    DEFAULT_TEMPERATURE, DEFAULT_WEATHER, MESSAGE_KEYS, MESSAGE_ORDER, WEATHER_STATUSES,
-)
+from ledgerline.schemas import DEFAULT_TEMPERATURE, DEFAULT_WEATHER, MESSAGE_ORDER, WEATHER_STATUSES
 from ledgerline.tables import read_table
 
 
 def weather_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct weather messages."""
-    return distinct_messages(read_table(spark, base, "weather_readings"), MESSAGE_KEYS["weather_readings"])
+    """Distinct weather messages (copies are equal rows, so whole rows are de-duplicated)."""
+    return read_table(spark, base, "weather_readings").distinct()
 
 
 def header_of(readings: DataFrame) -> DataFrame:
