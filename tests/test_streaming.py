@@ -258,3 +258,18 @@ def test_turnstile_ingest_lands_each_message_once_across_restarts(spark, scratch
     assert rows_of_spark(landed.select("kafka_partition", "log_offset")) == rows_of_spark(want)
     days = {r.day for r in landed.select("day").distinct().collect()}
     assert days == {r.d for r in entries.select(F.to_date(F.timestamp_millis("key_ms")).alias("d")).distinct().collect()}
+
+
+def test_pattern_subscription_reads_matching_topics_from_the_earliest_message(spark, scratch_dir):
+    from ledgerline.schemas import ARRIVAL_TOPIC_PATTERN, ARRIVALS_SCHEMA
+    from ledgerline.sources.logs import read_log
+    from ledgerline.tables import table_stream_path
+    base = scale_dir("odd")
+    stream = read_log(spark, table_stream_path(base, "arrivals"), pattern=ARRIVAL_TOPIC_PATTERN, stream=True,
+                      schema=ARRIVALS_SCHEMA)
+    from ledgerline.streaming.runner import write_files
+    write_files(stream, f"{scratch_dir}/copy", f"{scratch_dir}/ckpt", CATCH_UP).awaitTermination()
+    copied = spark.read.parquet(f"{scratch_dir}/copy")
+    batch = spark.read.parquet(f"{base}/arrivals.parquet").filter(F.col("topic").rlike(ARRIVAL_TOPIC_PATTERN))
+    assert copied.count() == batch.count() > 0
+    assert copied.filter(~F.col("topic").startswith("metro.station.arrivals.")).count() == 0
