@@ -49,12 +49,14 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("name", choices=sorted(report_functions()))
     rep.add_argument("--tables", required=True)
     rep.add_argument("--out")
-    for job in ("incident-job", "board-job"):
-        cmd = sub.add_parser(job)
+    jobs = {"incident-job": "land parsed calls and keep the hourly and daily incident reports",
+            "board-job": "keep the station, occupancy, entry and weather changelogs behind the board"}
+    for job, text in jobs.items():
+        cmd = sub.add_parser(job, help=text)
         cmd.add_argument("--tables", required=True)
         cmd.add_argument("--out", required=True)
         cmd.add_argument("--catch-up", action="store_true")
-    parser.add_argument("--master")
+    parser.add_argument("--master", help="Spark master, e.g. local[8] (before the command)")
     args = parser.parse_args(argv)
 
     spark = build_session(master=args.master)
