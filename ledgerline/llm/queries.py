@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.labelled import fold
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.ngram_join import jaccard_groups
 from ledgerline.llm.packing import pack, tokenize
+from ledgerline.llm.quality import score_quality, train_quality
+from ledgerline.llm.toxicity import score_toxicity, train_toxicity
 from ledgerline.tables import read_table
 
 
@@ -23,6 +26,24 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     return jaccard_groups(read_table(spark, base, "documents"), words=4, percent=85)
 
 
+def _judged(scored: DataFrame, held_out: Column) -> DataFrame:
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality score of every document; a third of the ids is held out from training."""
+    docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    return _judged(score_quality(docs, train_quality(docs, labels.filter(~held_out))), held_out)
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the ids is held out from training."""
+    docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    return _judged(score_toxicity(docs, train_toxicity(docs, labels.filter(~held_out))), held_out)
+
+
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """How many words a mix with weighted sources takes from each document."""
     mixed = mix_sources(read_table(spark, base, "documents"), carried=("doc_id",))
