@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.columns import once
 from ledgerline.sinks.tables import materialize
 
 WINDOW = 3
@@ -21,8 +22,9 @@ def _fingerprints(hashes: Column) -> Column:
     """Numbers of the lines where a fingerprint starts: the last smallest pair of every window."""
     pairs = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))),
                         lambda h, i: F.struct(F.xxhash64(h, F.get(hashes, i + 1)).alias("pair"), (-i).alias("back")))
-    windows = F.sequence(F.lit(1), F.greatest(F.size(pairs) - WINDOW + 1, F.lit(1)))
-    return F.array_distinct(F.transform(windows, lambda j: -F.array_min(F.slice(pairs, j, WINDOW))["back"]))
+    windows = lambda held: F.sequence(F.lit(1), F.greatest(F.size(held) - WINDOW + 1, F.lit(1)))
+    return F.array_distinct(once(pairs, lambda held: F.transform(
+        windows(held), lambda j: -F.array_min(F.slice(held, j, WINDOW))["back"])))
 
 
 def _agreeing(own: Column, first: Column) -> Column:
@@ -44,7 +46,8 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
                            .withColumn("row", F.monotonically_increasing_id()), "line-rows")
     lines = F.split("text", "\n")
     hashed = rows.select("row", "doc_id", F.transform(lines, lambda x: F.when(F.trim(x) != "", F.xxhash64(x)).otherwise(0)).alias("hashes"))
-    marks = hashed.filter(F.size("hashes") > 1).select("row", "doc_id", "hashes", F.explode(_fingerprints(F.col("hashes"))).alias("line"))
+    marks = hashed.filter(F.size("hashes") > 1).select(
+        "row", "doc_id", "hashes", F.explode(once(F.col("hashes"), _fingerprints)).alias("line"))
     above = F.reverse(F.slice("hashes", F.greatest(F.col("line") - WINDOW, F.lit(0)) + 1, F.least("line", F.lit(WINDOW))))
     marks = marks.select(F.xxhash64(F.get("hashes", "line"), F.get("hashes", F.col("line") + 1)).alias("pair"),
                          F.struct(F.isnull("doc_id"), "doc_id", "row", "line").alias("place"), above.alias("above"),
@@ -61,8 +64,9 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     removed = run.groupBy("row").agg(F.array_sort(F.collect_set(F.col("line").cast("int"))).alias("removed"))
     # What is kept lies between neighbouring removed lines, with bounds before the first and after the last line.
     bounds = F.concat(F.array(F.lit(-1)), F.col("removed"), F.array(F.size(lines)))
-    gaps = F.transform(F.slice("bounds", 1, F.size("bounds") - 1),
-                       lambda at, i: F.slice(F.col("lines"), at + 2, F.get("bounds", i + 1) - at - 1))
-    left = rows.join(removed, "row", "left").withColumn("lines", lines).withColumn("bounds", bounds)
+    gaps = once(F.struct(lines.alias("lines"), bounds.alias("bounds")), lambda held: F.transform(
+        F.slice(held["bounds"], 1, F.size("removed") + 1),
+        lambda at, i: F.slice(held["lines"], at + 2, F.get(held["bounds"], i + 1) - at - 1)))
+    left = rows.join(removed, "row", "left")
     return left.select("doc", F.when(F.isnull("removed"), F.col("text")).otherwise(F.array_join(F.flatten(gaps), "\n")).alias("text"),
-                       F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))
+                       F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.labelled import fold
+from ledgerline.llm.line_dedup import dedup_lines
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.ngram_join import jaccard_groups
 from ledgerline.llm.packing import pack, tokenize
@@ -50,6 +51,11 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
     return mixed.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
+def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's text without runs of lines that stand earlier in the corpus."""
+    return dedup_lines(read_table(spark, base, "documents")).select("doc.doc_id", "text", "n_lines", "n_removed")
+
+
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
     return pack(tokenize(read_table(spark, base, "documents"), ranks_path()))
