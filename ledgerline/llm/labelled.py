@@ -1,11 +1,16 @@
-"""Drawing bounded training samples of labelled documents."""
+"""Drawing bounded training samples of labelled documents, and scoring all documents with a model."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.text_kernels import blocks, text_bytes
+
 
 def fold(doc_id: Column, folds: int) -> Column:
     """A stable fold number for an id: the CRC-32 of its text form, modulo ``folds``; null ids count as empty text."""
@@ -26,3 +31,17 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, documents: i
     # At most ``documents`` pairs of numbers.
     chosen = F.broadcast(some[0].union(some[1]).distinct())
     return texts.select("doc_id", "text").join(chosen, "doc_id").orderBy(*order).limit(documents).select("text", "label").toArrow()
+
+
+def score_texts(docs: DataFrame, score: Callable[[np.ndarray, np.ndarray], np.ndarray], carried: tuple[str, ...]) -> DataFrame:
+    """``doc`` (the ``carried`` columns) and ``score`` for every row; ``score`` takes the bytes and offsets of some texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, at = text_bytes(batch.column("text"))
+            for a, b in blocks(at):
+                scores = score(data[at[a]:at[b]], at[a:b + 1] - at[a]).astype(float)
+                yield pa.RecordBatch.from_arrays([batch.column("doc").slice(a, b - a), pa.array(scores)], ["doc", "score"])
+
+    rows = docs.select(F.struct(*carried).alias("doc"), "text")
+    return rows.mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, score double")

@@ -8,7 +8,7 @@ the match extends both ways, as far as the next fingerprint must lie, and the la
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.columns import once
@@ -42,15 +42,15 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     more are always found, shorter ones of two lines or more if a fingerprint falls on them. Single
     repeated lines and runs of blank lines stay. A null text has no lines and stays null.
     """
-    rows = materialize(docs.select(F.struct("*").alias("doc"), "doc_id", "text")
-                           .withColumn("row", F.monotonically_increasing_id()), "line-rows")
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", "text", F.xxhash64("text").alias("text_key"),
+                       F.coalesce(F.concat(F.lit("id "), F.col("doc_id").cast("string")), F.lit("")).alias("id_key"))
     lines = F.split("text", "\n")
-    hashed = rows.select("row", "doc_id", F.transform(lines, lambda x: F.when(F.trim(x) != "", F.xxhash64(x)).otherwise(0)).alias("hashes"))
-    marks = hashed.filter(F.size("hashes") > 1).select(
-        "row", "doc_id", "hashes", F.explode(once(F.col("hashes"), _fingerprints)).alias("line"))
+    hashes = F.transform(lines, lambda x: F.when(F.trim(x) != "", F.xxhash64(x)).otherwise(0))
+    marks = rows.select("doc_id", "id_key", "text_key", hashes.alias("hashes")).filter(F.size("hashes") > 1).select(
+        "doc_id", "id_key", "text_key", "hashes", F.explode(once(F.col("hashes"), _fingerprints)).alias("line"))
     above = F.reverse(F.slice("hashes", F.greatest(F.col("line") - WINDOW, F.lit(0)) + 1, F.least("line", F.lit(WINDOW))))
     marks = marks.select(F.xxhash64(F.get("hashes", "line"), F.get("hashes", F.col("line") + 1)).alias("pair"),
-                         F.struct(F.isnull("doc_id"), "doc_id", "row", "line").alias("place"), above.alias("above"),
+                         F.struct(F.isnull("doc_id"), "doc_id", "id_key", "text_key", "line").alias("place"), above.alias("above"),
                          F.slice("hashes", F.col("line") + 3, WINDOW).alias("below"),
                          (F.get("hashes", "line") != 0) | (F.get("hashes", F.col("line") + 1) != 0))
     marks = marks.toDF("pair", "place", "above", "below", "written").filter("written").drop("written")
@@ -58,15 +58,20 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     first = marks.groupBy("pair").agg(F.count("*").alias("places"), F.min(F.struct("place", "above", "below")).alias("first")) \
                  .filter("places > 1").drop("places")
     later = marks.join(first, "pair").filter(F.col("place") > F.col("first.place"))
-    run = later.select(F.col("place.row").alias("row"),
+    run = later.select("place.id_key", "place.text_key",
                        F.explode(F.sequence(F.col("place.line") - _agreeing(F.col("above"), F.col("first.above")),
                                             F.col("place.line") + 1 + _agreeing(F.col("below"), F.col("first.below")))).alias("line"))
-    removed = run.groupBy("row").agg(F.array_sort(F.collect_set(F.col("line").cast("int"))).alias("removed"))
+    removed = run.groupBy("id_key", "text_key").agg(F.array_sort(F.collect_set(F.col("line").cast("int"))).alias("removed"))
+    # A row that repeats another's id and text loses all lines, if it has two or more.
+    copy = F.row_number().over(Window.partitionBy("id_key", "text_key").orderBy("text_key"))
+    repeated = (F.col("copy") > 1) & (F.size(lines) > 1) & (F.trim(F.replace("text", F.lit("\n"))) != "")
     # What is kept lies between neighbouring removed lines, with bounds before the first and after the last line.
     bounds = F.concat(F.array(F.lit(-1)), F.col("removed"), F.array(F.size(lines)))
     gaps = once(F.struct(lines.alias("lines"), bounds.alias("bounds")), lambda held: F.transform(
         F.slice(held["bounds"], 1, F.size("removed") + 1),
         lambda at, i: F.slice(held["lines"], at + 2, F.get(held["bounds"], i + 1) - at - 1)))
-    left = rows.join(removed, "row", "left")
-    return left.select("doc", F.when(F.isnull("removed"), F.col("text")).otherwise(F.array_join(F.flatten(gaps), "\n")).alias("text"),
-                       F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))
+    left = rows.join(removed, ["id_key", "text_key"], "left") \
+               .select("doc", "text", "removed", copy.alias("copy"))
+    return left.select("doc", F.when(repeated, "").when(F.isnull("removed"), F.col("text")).otherwise(F.array_join(F.flatten(gaps), "\n")).alias("text"),
+                       F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
+                       F.when(repeated, F.size(lines)).otherwise(F.coalesce(F.size("removed"), F.lit(0))).alias("n_removed"))

@@ -7,14 +7,12 @@ weighted mean of the encodings gives the score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerline.llm.labelled import training_sample
-from ledgerline.llm.text_kernels import blocks, text_bytes
+from ledgerline.llm.labelled import score_texts, training_sample
+from ledgerline.llm.text_kernels import text_bytes
 
 PASSAGE_BYTES = 1024
 PAIRS = 1024
@@ -132,17 +130,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_
     return model.fit(x, first, sample.column("label").to_numpy().astype(np.float32))
 
 
-def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
-    """``doc_id`` and ``score`` for every row: the higher, the likelier label 1. Null text counts as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, at = text_bytes(batch.column("text"))
-            for a, b in blocks(at):
-                x, first = passages(data[at[a]:at[b]], at[a:b + 1] - at[a])
-                score, _ = shared.value.forward(x, first)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(a, b - a), pa.array(score.astype(float))], ["doc_id", "score"])
+def score_quality(docs: DataFrame, model: AttentionModel, carried: tuple[str, ...] = ("*",)) -> DataFrame:
+    """``doc`` (all columns of the row, or the ``carried`` ones) and ``score`` for every row.
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double")
+    The higher the score, the likelier label 1. A null text counts as empty.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return score_texts(docs, lambda data, at: shared.value.forward(*passages(data, at))[0], carried)

@@ -13,6 +13,7 @@ from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.ngram_join import jaccard_groups
 from ledgerline.llm.packing import pack, tokenize
 from ledgerline.llm.quality import score_quality, train_quality
+from ledgerline.llm.search import search
 from ledgerline.llm.toxicity import score_toxicity, train_toxicity
 from ledgerline.tables import read_table
 
@@ -28,21 +29,21 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _judged(scored: DataFrame, held_out: Column) -> DataFrame:
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return scored.select("doc.doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality score of every document; a third of the ids is held out from training."""
     docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
-    held_out = fold(F.col("doc_id"), 3) == 1
-    return _judged(score_quality(docs, train_quality(docs, labels.filter(~held_out))), held_out)
+    held_out, doc_held_out = (fold(F.col(c), 3) == 1 for c in ("doc_id", "doc.doc_id"))
+    return _judged(score_quality(docs, train_quality(docs, labels.filter(~held_out)), ("doc_id",)), doc_held_out)
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity score of every document; a fifth of the ids is held out from training."""
     docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
-    held_out = fold(F.col("doc_id"), 5) == 0
-    return _judged(score_toxicity(docs, train_toxicity(docs, labels.filter(~held_out))), held_out)
+    held_out, doc_held_out = (fold(F.col(c), 5) == 0 for c in ("doc_id", "doc.doc_id"))
+    return _judged(score_toxicity(docs, train_toxicity(docs, labels.filter(~held_out)), ("doc_id",)), doc_held_out)
 
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
@@ -56,6 +57,12 @@ def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:
     return dedup_lines(read_table(spark, base, "documents")).select("doc.doc_id", "text", "n_lines", "n_removed")
 
 
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The ten best BM25 matches in all documents for the keywords of every document whose id is divisible by 20."""
+    docs = read_table(spark, base, "documents")
+    return search(docs, docs.filter(F.col("doc_id") % 20 == 0))
+
+
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
     return pack(tokenize(read_table(spark, base, "documents"), ranks_path()))

@@ -8,15 +8,13 @@ network is trained in numpy on a bounded sample and scores all windows of whole
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerline.llm.labelled import training_sample
+from ledgerline.llm.labelled import score_texts, training_sample
 from ledgerline.llm.quality import Adam, sigmoid
-from ledgerline.llm.text_kernels import LOWER, blocks, find_words, hash_ranges, text_bytes
+from ledgerline.llm.text_kernels import LOWER, find_words, hash_ranges, text_bytes
 
 WINDOW = 32
 STRIDE = 24
@@ -211,16 +209,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, documents: int = TRAINING
     return fit(sample.column("text"), sample.column("label").to_numpy().astype(np.float32))
 
 
-def score_toxicity(docs: DataFrame, model: RecurrentModel) -> DataFrame:
-    """``doc_id`` and ``score`` for every row: the higher, the likelier toxic. Null text counts as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, at = text_bytes(batch.column("text"))
-            for a, b in blocks(at):
-                score = shared.value.score(Text(data[at[a]:at[b]], at[a:b + 1] - at[a]))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(a, b - a), pa.array(score)], ["doc_id", "score"])
+def score_toxicity(docs: DataFrame, model: RecurrentModel, carried: tuple[str, ...] = ("*",)) -> DataFrame:
+    """``doc`` (all columns of the row, or the ``carried`` ones) and ``score`` for every row.
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double")
+    The higher the score, the likelier toxic. A null text counts as empty.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return score_texts(docs, lambda data, at: shared.value.score(Text(data, at)), carried)

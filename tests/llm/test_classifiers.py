@@ -63,6 +63,6 @@ def test_odd_rows(spark, monkeypatch, train, score):
     labels = spark.createDataFrame([(1, 1, 0), (2, None, 1), (2, 0, None), (4, 0, 1), (99, 1, 1), (None, 1, 1)], "doc_id long, quality int, toxic int")
     for known in (labels, labels.filter("false")):
         got = score(docs, train(docs, known)).collect()
-        assert sorted(str(r.doc_id) for r in got) == sorted(str(i) for i, _ in rows)
+        assert sorted(str(r.doc.doc_id) for r in got) == sorted(str(i) for i, _ in rows)
         assert all(0 <= r.score <= 1 for r in got)
     assert score(docs.filter("false"), train(docs.filter("false"), labels)).collect() == []
