@@ -14,6 +14,7 @@ from ledgerline.llm.ngram_join import jaccard_groups
 from ledgerline.llm.packing import pack, tokenize
 from ledgerline.llm.quality import score_quality, train_quality
 from ledgerline.llm.search import search
+from ledgerline.llm.suffix_dedup import remove_repeats
 from ledgerline.llm.toxicity import score_toxicity, train_toxicity
 from ledgerline.tables import read_table
 
@@ -63,6 +64,11 @@ def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     return search(docs, docs.filter(F.col("doc_id") % 20 == 0))
 
 
+def without_repeated_bytes(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without 50-byte strings that an earlier document has."""
+    return remove_repeats(read_table(spark, base, "documents"), ("doc_id",)).select("doc.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
     return pack(tokenize(read_table(spark, base, "documents"), ranks_path()))
