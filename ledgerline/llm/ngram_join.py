@@ -6,7 +6,8 @@ computed only where it can hold a link:
 1. Documents with equal n-gram sets become one node.
 2. Two linked sets differ in at most ``d`` n-grams, a bound that follows from their sizes. Each
    set is cut by hash into a few more than ``d`` parts, so linked sets agree in at least one part
-   that isn't empty. Hashes of parts bring candidates together; components of these give clusters.
+   that isn't empty. Hashes of parts bring candidates together; components of these give clusters,
+   separately for each class of sizes.
 3. Within clusters, blocks of documents are multiplied by blocks of n-gram columns. Overlap counts
    add up block by block, and documents are dropped once no partner can reach the bound any more.
    A cluster beyond one block's size is multiplied in pairs of blocks.
@@ -47,19 +48,20 @@ def size_classes(percent: int, largest: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def _part_hashes(values: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text, hash) for the parts by which a set can be found by all sets that it links with."""
+def _part_hashes(values: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, size class, hash) for the parts by which a set can be found by all sets that it links with."""
     size = np.diff(at)
     bounds = size_classes(percent, int(size.max(initial=0)) * 2 + 2)
     own = np.searchsorted(bounds, size, "right") - 1
     owner = np.repeat(np.arange(len(size)), size)
     spread = mix(values)
     whole = sums(spread, at)
-    texts, hashes = [], []
+    texts, levels, hashes = [], [], []
     small = np.flatnonzero(own == 0)
     if len(small):
         member = own[owner] == 0
         texts += [small, owner[member]]
+        levels += [np.zeros(len(small) + member.sum(), np.int64)]
         hashes += [mix(whole[small]), mix(whole[owner[member]] - spread[member])]
     for step in (0, 1):
         level = own + step
@@ -79,8 +81,9 @@ def _part_hashes(values: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.n
         kept = filled | (empty > SPARE_PARTS)[text]
         label = (np.arange(first[-1]) - first[text]) * 1024 + level[text]
         texts.append(text[kept])
+        levels.append(level[text[kept]])
         hashes.append(mix(total[kept] ^ mix(label[kept].astype(np.uint64))))
-    return np.concatenate(texts), np.concatenate(hashes)
+    return np.concatenate(texts), np.concatenate(levels), np.concatenate(hashes)
 
 
 def _node(values: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -107,10 +110,10 @@ def _find_parts(batches: Iterator[pa.RecordBatch], words: int, percent: int) ->
             fresh[np.unique(node, return_index=True)[1]] = True
             fresh &= ~np.isin(node, seen)
             seen = np.concatenate([seen, node[fresh]])
-            text, hashes = _part_hashes(values, at, percent)
+            text, level, hashes = _part_hashes(values, at, percent)
             kept = fresh[text]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[kept].view(np.int64)), pa.array(node[text[kept]])], ["part", "node"])
+                [pa.array(hashes[kept].view(np.int64)), pa.array(node[text[kept]]), pa.array(level[kept])], ["part", "node", "level"])
 
 
 def _forest(linked: np.ndarray) -> np.ndarray:
@@ -193,13 +196,16 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     described = materialize(docs.mapInArrow(partial(_describe, words=words),
                                             f"doc_id {id_type}, text_key long, n_shingles long, node long"), "ngram-sets")
     parts = docs.select("text").mapInArrow(partial(_find_parts, words=words, percent=percent),
-                                           "part long, node long")
-    block = Window.partitionBy("part").orderBy("node")
-    near = (parts.select("node", F.first("node").over(block.rowsBetween(Window.unboundedPreceding, 0)).alias("root"))
-                 .filter("node <> root").distinct())
+                                           "part long, node long, level long")
+    # Links of one size class, and of its neighbour below, form clusters of their own, so that
+    # passages which texts of all sizes share don't chain them together.
+    seat = F.struct(F.xxhash64("node", "level").alias("seat"), "node")
+    block = Window.partitionBy("part").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
+    near = parts.select(seat.alias("one"), F.first(seat).over(block).alias("root")).filter("one <> root").distinct()
     near = materialize(near, "ngram-candidates")
-    cluster = connected_components(near)
-    cluster = cluster.union(cluster.select("root", "root").distinct()).toDF("node", "cluster")
+    rooted = connected_components(near.select(F.col("one.seat").alias("a"), F.col("root.seat").alias("b")))
+    seats = near.select("one.*").union(near.select("root.*")).distinct()
+    cluster = seats.join(rooted.toDF("seat", "cluster"), "seat", "left").select("node", F.coalesce("cluster", "seat").alias("cluster"))
     # One row stands for each node. Its text is found again by id and text hash, as ids may repeat or be null.
     texts = described.filter("node is not null").groupBy("node") \
                      .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("row"), F.first("n_shingles").alias("n")) \
