@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import DataFrame
+
 from ledgerline.plans import (
     arrivals, board, classifier, demand, entries, forecast, incidents, landing, stations, weather,
 )
@@ -42,6 +44,13 @@ def report_functions() -> dict:
     return found
 
 
+def print_rows(df: DataFrame) -> None:
+    """Print all rows, tab-separated under a header, fetching one partition at a time."""
+    print(*df.columns, sep="\t")
+    for row in df.toLocalIterator():
+        print(*("" if value is None else value for value in row), sep="\t")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="ledgerline", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -65,13 +74,13 @@ def main(argv: list[str] | None = None) -> None:
         if args.out:
             print(write_table(df, args.out))
         else:
-            df.show(1000, truncate=False)
+            print_rows(df)
         return
     trigger = CATCH_UP if args.catch_up else PROCESSING_TRIGGER
     if args.command == "incident-job":
         codes = read_table(spark, args.tables, "disposition_codes")
         incident_streams.run_incident_job(spark, table_stream_path(args.tables, "call_feed"), codes, args.out, trigger)
-        incident_streams.incident_reports(spark, args.out).show(1000, truncate=False)
+        print_rows(incident_streams.incident_reports(spark, args.out))
     else:
         transit_streams.run_board_changelogs(spark, args.tables, args.out, trigger)
-        transit_streams.board_from_changelogs(spark, args.out).orderBy("board_position").show(1000, truncate=False)
+        print_rows(transit_streams.board_from_changelogs(spark, args.out).orderBy("board_position"))

@@ -1,11 +1,7 @@
 """Joins: lookups, known/unknown splits and attaching a metric to a dimension.
 
-Reference tables (code lookups, stations, the hourly profile) are broadcast only after
-their row count has been checked against a bound; counting them reads a small file.
-Sides computed from large inputs (per-station totals, learned tables) are not counted,
-which would compute them twice: they are joined without a hint, and adaptive execution
-broadcasts them at run time when their measured size is under
-``spark.sql.adaptive.autoBroadcastJoinThreshold``, else keeps the shuffle join.
+No join carries a broadcast hint: Spark broadcasts a side when its size in bytes, estimated or
+measured at run time, is below the session's thresholds.
 """
 
 from __future__ import annotations
@@ -15,42 +11,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has at most ``rows`` rows (reads no more than rows + 1 of them)."""
-    return df.limit(rows + 1).count() <= rows
-
-
-def bounded_broadcast(df: DataFrame, rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """A reference table marked for broadcast if it has at most ``rows`` rows; otherwise unchanged."""
-    if df.isStreaming:
-        return df
-    return F.broadcast(df) if has_at_most(df, rows) else df
-
 
 def enrich(df: DataFrame, lookup: DataFrame, on: Sequence[tuple[str, str]],
-           how: str = "left", rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+           how: str = "left") -> DataFrame:
     """Attach ``lookup`` columns to ``df`` by exact equality of the paired columns.
 
     Unmatched rows keep null lookup columns (``how="left"``); the lookup's key columns are
     not repeated in the output.
     """
-    side = bounded_broadcast(lookup, rows)
     cond = None
     for left, right in on:
-        c = df[left] == side[right]
+        c = df[left] == lookup[right]
         cond = c if cond is None else cond & c
     rights = {r for _, r in on}
-    return df.join(side, cond, how).select(df["*"], *[side[c] for c in lookup.columns if c not in rights])
+    return df.join(lookup, cond, how).select(df["*"], *[lookup[c] for c in lookup.columns if c not in rights])
 
 
-def split_by_known_key(df: DataFrame, known: DataFrame, on: Sequence[str],
-                       rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, DataFrame]:
+def split_by_known_key(df: DataFrame, known: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Rows whose ``on`` values appear in ``known``, and the rest (nulls are never known)."""
-    keys = bounded_broadcast(known.select(*on).dropDuplicates(), rows)
+    keys = known.select(*on).dropDuplicates()
     return df.join(keys, list(on), "left_semi"), df.join(keys, list(on), "left_anti")
 
 
@@ -58,8 +37,7 @@ def attach_metric(dim: DataFrame, metric: DataFrame, on: Sequence[str], value: s
                   default: int = 0) -> DataFrame:
     """Every ``dim`` row with ``metric.value`` matched on ``on`` alone, or ``default``.
 
-    The metric is usually an aggregate of a large input, so it is not counted up front;
-    adaptive execution picks the join strategy from its measured size.
+    Adaptive execution picks the join strategy from the metric's measured size.
     """
     joined = dim.join(metric.select(*on, value), list(on), "left")
     return joined.withColumn(value, F.coalesce(F.col(value), F.lit(default)).cast("bigint"))

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from ledgerline.schemas import (
     CALL_FIELDS, CALL_TIME_FORMAT, CALL_TIME_PATTERN, CALL_TOPIC, CALL_WIRE_SCHEMA,
-    CORRUPT_COLUMN, FLAG_ORDER,
+    FLAG_ORDER,
 )
 
 
@@ -24,16 +24,16 @@ def parse_json_column(df: DataFrame, schema: T.StructType, value: str = "value",
     exact name; missing fields and JSON nulls become null. Malformed text (truncated, empty, an
     array or a scalar) leaves ``<into>_ok`` false instead of failing the job.
     """
-    wire = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-    parsed = F.from_json(F.col(value).cast("string"), wire,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    text = F.col(value).cast("string")
-    is_object = (F.col(into).isNotNull() & F.col(f"{into}.{CORRUPT_COLUMN}").isNull()
-                 & F.ltrim(text).startswith("{") & F.rtrim(text).endswith("}"))
+    # Spark ignores what follows a complete value. So the text is parsed as an element of an array
+    # with an empty object behind it: both are found only if the text is one whole value.
+    text = F.btrim(F.col(value).cast("string"), F.lit(" \t\r\n"))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    is_object = ((F.size("_elements") == 2) & F.get("_elements", F.lit(0)).isNotNull()
+                 & text.startswith("{") & text.endswith("}"))
     # The parse goes through a one-element generator so that it runs once per row: a plain
     # projection would be copied into every filter pushed below it.
-    once = df.select("*", F.explode(F.array(parsed)).alias(into))
-    return once.withColumn(f"{into}_ok", F.coalesce(is_object, F.lit(False)))
+    once = df.select("*", F.explode(F.array(parsed)).alias("_elements"))
+    return once.withColumns({into: F.get("_elements", F.lit(0)), f"{into}_ok": F.coalesce(is_object, F.lit(False))}).drop("_elements")
 
 
 def reject_reason(value: str | Column = "value") -> Column:

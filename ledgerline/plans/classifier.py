@@ -23,7 +23,7 @@ from ledgerline.plans.incidents import calls
 from ledgerline.sinks.tables import materialize
 
 # Calls before this instant train the model; later calls are predicted.
-TEST_START = dt.datetime(2026, 3, 23)
+TEST_START = dt.datetime(2026, 3, 23, tzinfo=dt.timezone.utc)
 # Weight of the overall disposition shares, in pseudo-calls per type.
 PRIOR_WEIGHT = 1.0
 

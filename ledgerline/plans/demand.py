@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import day_type, round_half_even, weekday
-from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.operators.records import expand_counts
 from ledgerline.plans.entries import ENTRIES_SQL, entry_messages, hourly_counts
 from ledgerline.tables import read_table
@@ -61,11 +60,11 @@ def expected_demand(spark: SparkSession, ridership: DataFrame, profile: DataFram
     steps = 60 // step_minutes
     riders = daily_riders(ridership)
     cal = calendar(spark, start, days)
-    joined = riders.join(bounded_broadcast(cal), "month_beginning")
+    joined = riders.join(cal, "month_beginning")
     riders_for_day = (F.when(F.col("day_type") == "weekday", F.col("weekday_riders"))
                        .when(F.col("day_type") == "saturday", F.col("saturday_riders"))
                        .otherwise(F.col("sunday_riders")))
-    shares = bounded_broadcast(profile.select("hour", "ridership_ratio"))
+    shares = profile.select("hour", "ridership_ratio")
     with_share = joined.withColumn("riders", riders_for_day).join(shares, "hour", "left")
     per_step = F.floor(F.col("riders") * F.col("ridership_ratio") / F.lit(steps)).cast("bigint")
     return with_share.select("station_id", "day", F.col("hour").cast("int").alias("hour"),

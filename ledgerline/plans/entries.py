@@ -16,7 +16,7 @@ from ledgerline.operators.counts import count_by_key, count_current, distinct_me
 from ledgerline.operators.joins import attach_metric
 from ledgerline.operators.sequences import running_count
 from ledgerline.operators.sketches import approx_quantiles, heavy_hitters
-from ledgerline.plans.stations import STOP_CHECKS_SQL, accepted_stops, board_stations
+from ledgerline.plans.stations import STOP_CHECKS_SQL, accepted_stops, board_stations, line_memberships
 from ledgerline.schemas import MESSAGE_KEYS, MESSAGE_ORDER
 from ledgerline.tables import read_table
 
@@ -105,7 +105,7 @@ def station_entry_metric(spark: SparkSession, base: str) -> DataFrame:
 
 def stations_without_entries(spark: SparkSession, base: str) -> DataFrame:
     """Board stations whose station id has no entry at all."""
-    seen = read_table(spark, base, "turnstile_entries").select("station_id")
+    seen = read_table(spark, base, "turnstile_entries").select("station_id").distinct()
     return board_station_keys(spark, base).join(seen, "station_id", "left_anti").select("line", "station_id")
 
 
@@ -204,13 +204,13 @@ def line_load_by_hour(spark: SparkSession, base: str) -> DataFrame:
     per_station_hour = (entry_messages(spark, base)
                         .groupBy("station_id", F.hour(epoch_ms_to_time("key_ms")).alias("hour"))
                         .agg(F.count(F.lit(1)).alias("entries")))
-    lines = board_station_keys(spark, base)
+    lines = line_memberships(spark, base).select("line", "station_id").distinct()
     return (per_station_hour.join(lines, "station_id")
                             .groupBy("line", "hour").agg(F.sum("entries").cast("bigint").alias("entries")))
 
 
 LINE_LOAD_BY_HOUR_SQL = "WITH " + STOP_CHECKS_SQL + "," + ENTRIES_SQL + """
 SELECT b.line, hour(epoch_ms(e.key_ms))::INT AS hour, count(*)::BIGINT AS entries
-FROM ent e JOIN board b ON b.station_id = e.station_id
+FROM ent e JOIN (SELECT DISTINCT line, station_id FROM members) b ON b.station_id = e.station_id
 GROUP BY ALL
 """

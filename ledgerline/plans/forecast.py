@@ -20,7 +20,7 @@ from ledgerline.sinks.tables import materialize
 from ledgerline.tables import read_table
 
 # Training weeks start here; the forecast week follows them.
-TRAINING_START = dt.datetime(2026, 3, 2)
+TRAINING_START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 TRAINING_WEEKS = 3
 HOURS_PER_WEEK = 168
 
@@ -49,6 +49,7 @@ def weekly_median_forecast(entries: DataFrame, start: dt.datetime = TRAINING_STA
     is landed once, since it feeds both the station list and the per-hour values.
     """
     week = dt.timedelta(days=7)
+    start = start if start.tzinfo else start.replace(tzinfo=dt.timezone.utc)
     forecast_start = start + weeks * week
     train = materialize(hourly_actuals(entries, start, forecast_start), "forecast_training")
     week_index = F.floor((F.unix_seconds("hour_start") - F.lit(int(start.replace(tzinfo=dt.timezone.utc).timestamp())))

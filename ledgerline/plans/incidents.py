@@ -265,7 +265,7 @@ FROM d GROUP BY disposition
 
 def call_type_trend(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
     """Distinct incidents per UTC day and normalised type (case and outer spaces ignored),
-    with the mean over the last ``days`` days (those present) to spot rising types.
+    with the mean over the last ``days`` days (days without calls count as 0) to spot rising types.
 
     The moving window runs per type over its daily rows, one row per day, so a window
     partition is bounded by the number of days, whatever the volume of calls.
@@ -275,7 +275,7 @@ def call_type_trend(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
                              F.to_date("call_date_time").alias("day"))
                     .agg(F.count(F.lit(1)).alias("incidents")))
     span = Window.partitionBy("call_type").orderBy(F.unix_date("day")).rangeBetween(-(days - 1), 0)
-    return daily.withColumn("moving_avg", F.avg("incidents").over(span))
+    return daily.withColumn("moving_avg", F.sum("incidents").over(span) / F.lit(days))
 
 
 CALL_TYPE_TREND_SQL = "WITH " + CALLS_SQL + r""",
@@ -286,7 +286,7 @@ daily AS (
   WHERE call_date_time IS NOT NULL AND original_crime_type_name IS NOT NULL AND disposition IS NOT NULL
   GROUP BY ALL
 )
-SELECT *, avg(incidents) OVER (PARTITION BY call_type ORDER BY day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
-       AS moving_avg
+SELECT *, sum(incidents) OVER (PARTITION BY call_type ORDER BY day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+       / 7.0 AS moving_avg
 FROM daily
 """

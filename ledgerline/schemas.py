@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# Topic that carries police calls for service, and the corrupt-record column name.
+# Topic that carries police calls for service.
 CALL_TOPIC = "city.police.calls.v1"
-CORRUPT_COLUMN = "_corrupt_record"
 
 # The fourteen fields of a call message, in message order. All are text except
 # call_date_time, which is typed after parsing.

@@ -8,7 +8,6 @@ session without that setting gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -83,10 +82,3 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that local file tools can open the path."""
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_parent(path: str) -> None:
-    """Create the parent folder of a local output path (no-op on other file systems)."""
-    if "://" in path and not path.startswith("file:"):
-        return
-    os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)

@@ -1,7 +1,6 @@
 """Registry-framed Avro messages: a zero magic byte, a 4-byte big-endian schema id, then
-the Avro binary body. Decoding, and encoding when available, use Spark's Avro functions,
-which need the Spark Avro package on the classpath; without it, flat records are encoded
-with built-in column expressions (``avro_encode``). The framing is plain binary arithmetic.
+the Avro binary body. Encoding and decoding use Spark's Avro functions, which need the Spark
+Avro package on the classpath.
 """
 
 from __future__ import annotations
@@ -12,8 +11,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.sources.avro_encode import with_encoded_record
-
 
 def _avro_functions():
     try:
@@ -43,17 +40,16 @@ def avro_messages(df: DataFrame, key_schema: str, value_schema: str, schema_ids:
     """Rows as framed Avro messages: ``key`` and ``value`` encoded from the columns named by
     the two record schemas, plus the ``keep`` columns.
 
-    Uses Spark's Avro functions when they are available, else the expression encoder.
+    Fails with a clear error when the Spark Avro package is not on the classpath.
     """
     keep = keep or []
     key_fields = [f["name"] for f in json.loads(key_schema)["fields"]]
     value_fields = [f["name"] for f in json.loads(value_schema)["fields"]]
-    if avro_available(df.sparkSession):
-        to_avro, _ = _avro_functions()
-        bodies = df.select(*keep, to_avro(F.struct(*key_fields), key_schema).alias("_key"),
-                           to_avro(F.struct(*value_fields), value_schema).alias("_value"))
-    else:
-        bodies = with_encoded_record(with_encoded_record(df, key_schema, "_key"), value_schema, "_value")
+    if not avro_available(df.sparkSession):
+        raise RuntimeError("publishing Avro messages needs the Spark Avro package (spark-avro) on the classpath")
+    to_avro, _ = _avro_functions()
+    bodies = df.select(*keep, to_avro(F.struct(*key_fields), key_schema).alias("_key"),
+                       to_avro(F.struct(*value_fields), value_schema).alias("_value"))
     return bodies.select(*keep, frame(F.col("_key"), schema_ids["key"]).alias("key"),
                          frame(F.col("_value"), schema_ids["value"]).alias("value"))
 

@@ -111,6 +111,8 @@ def run_queries(spark: SparkSession, starters: Sequence[Callable[[], StreamingQu
     its input is read. Otherwise the first stop ends the job: the others are stopped and a
     failure is re-raised. Each query keeps its own checkpoint, so a restart resumes all.
     """
+    # Forget queries that ended earlier in the session, or waiting for any end would return at once.
+    spark.streams.resetTerminated()
     queries = [start() for start in starters]
     try:
         spark.streams.awaitAnyTermination()
@@ -128,14 +130,6 @@ def run_queries(spark: SparkSession, starters: Sequence[Callable[[], StreamingQu
     return queries
 
 
-def write_console(df: DataFrame, checkpoint: str, trigger: dict | None = None, mode: str = "complete",
-                  rows: int = 1000) -> StreamingQuery:
-    """Print the result table on every trigger with cells untruncated (for watching a job)."""
-    writer = (df.writeStream.outputMode(mode).format("console").option("truncate", "false")
-                .option("numRows", rows).option("checkpointLocation", checkpoint))
-    return _start(writer, trigger, None)
-
-
 def require_inputs(spark: SparkSession, paths: Sequence[str]) -> None:
     """Fail before starting when an input log (a path or a pattern) matches nothing."""
     jvm = spark.sparkContext._jvm

@@ -40,8 +40,6 @@ from ledgerline.streaming.runner import (
 )
 from ledgerline.tables import table_stream_path
 
-# How far behind the latest event time a redelivered copy may still arrive and be dropped.
-DEDUP_DELAY = "1 day"
 # Schemas of the published changelog rows, used when a changelog is still empty.
 STATION_RECORD_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()), T.StructField("station_id", T.LongType()),
@@ -56,12 +54,19 @@ WEATHER_STATE_SCHEMA = T.StructType([T.StructField("temperature", T.FloatType())
 
 
 def message_stream(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
-                   delay: str = DEDUP_DELAY, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Distinct messages of a landed log read as a stream, with ``event_time`` from ``key_ms``."""
+                   delay: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Distinct messages of a landed log read as a stream, with ``event_time`` from ``key_ms``.
+
+    However late a message lands, it counts once; for that the state store holds the position of
+    every message. With ``delay`` it holds only that span, and messages further behind the latest
+    event time are dropped.
+    """
     prepare(spark)
     log = read_log(spark, path, stream=True, schema=schema, max_files_per_trigger=max_files_per_trigger)
-    timed = log.withColumn("event_time", epoch_ms_to_time("key_ms")).withWatermark("event_time", delay)
-    return timed.dropDuplicatesWithinWatermark(list(keys))
+    timed = log.withColumn("event_time", epoch_ms_to_time("key_ms"))
+    if delay is None:
+        return timed.dropDuplicates(list(keys))
+    return timed.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(list(keys))
 
 
 def start_turnstile_ingest(entries: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
@@ -83,8 +88,7 @@ def start_hourly_entries(entries: DataFrame, target: str, checkpoint: str, trigg
                          ) -> StreamingQuery:
     """Publish each (station, UTC hour) entry count whenever it changes.
 
-    The hour windows hang off the same watermark as the de-duplication, so a window's
-    state is released once the lateness allowance has passed its end.
+    If ``entries`` has a watermark, a window's state is released once that has passed its end.
     """
     counts = windowed_counts(entries, "event_time", "1 hour", ["station_id"], "entries")
     rows = counts.select("station_id", F.col("window_start").alias("hour_start"), "entries")

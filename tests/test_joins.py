@@ -1,15 +1,6 @@
 """Join operators on small made-up inputs."""
 
-from ledgerline.operators.joins import attach_metric, bounded_broadcast, enrich, has_at_most, split_by_known_key
-
-
-def test_size_check_and_broadcast_only_within_the_bound(spark):
-    small = spark.range(5)
-    assert has_at_most(small, 5) and not has_at_most(small, 4)
-    planned = bounded_broadcast(small, 10).join(spark.range(100), "id")
-    assert "strategy=broadcast" in planned._jdf.queryExecution().optimizedPlan().toString()
-    unhinted = bounded_broadcast(small, 2).join(spark.range(100), "id")
-    assert "strategy=broadcast" not in unhinted._jdf.queryExecution().optimizedPlan().toString()
+from ledgerline.operators.joins import attach_metric, enrich, split_by_known_key
 
 
 def test_enrich_keeps_unmatched_rows_and_drops_the_lookup_key(spark):

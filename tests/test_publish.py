@@ -4,7 +4,10 @@ import io
 import json
 import struct
 
+import pytest
+
 from ledgerline.plans import publish
+from ledgerline.sources.avro import avro_available
 from tests.conftest import scale_dir
 
 
@@ -41,7 +44,16 @@ def _decode(message, schema):
     return schema_id, record
 
 
+def test_publishing_without_the_avro_package_says_so(spark):
+    if avro_available(spark):
+        pytest.skip("the Avro package is installed")
+    with pytest.raises(RuntimeError, match="spark-avro"):
+        publish.avro_log(spark, scale_dir("odd"))
+
+
 def test_messages_decode_to_their_source_rows(spark):
+    if not avro_available(spark):
+        pytest.skip("needs the Spark Avro package")
     base = scale_dir("odd")
     published = publish.arrivals_publish_avro(spark, base).collect()
     schemas = {2: publish.ARRIVAL_SCHEMA, 3: publish.ENTRY_SCHEMA, 4: publish.WEATHER_VALUE_SCHEMA}
