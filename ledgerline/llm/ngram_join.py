@@ -10,7 +10,9 @@ computed only where it can hold a link:
    separately for each class of sizes.
 3. Within clusters, blocks of documents are multiplied by blocks of n-gram columns. Overlap counts
    add up block by block, and documents are dropped once no partner can reach the bound any more.
-   A cluster beyond one block's size is multiplied in pairs of blocks.
+   In a cluster beyond one block's size, column blocks first tell how many n-grams of a document
+   others have too, and those with too few leave. Blocks of the rest are multiplied by themselves
+   and by a few pivots, then by one another as far as documents are still apart.
 
 No step lists the pairs of a group: steps give one row per document and part, or per document.
 """
@@ -33,6 +35,7 @@ BLOCK_DOCUMENTS = 1024
 BLOCK_NGRAMS = 1 << 20
 COLUMNS = 8192
 SPARE_PARTS = 4
+PIVOTS = 4
 
 
 def size_classes(percent: int, largest: int) -> np.ndarray:
@@ -181,6 +184,73 @@ def _link(table: pa.Table, words: int, percent: int) -> pa.Table:
     return pa.table({"node": ends[kept], "other": others[kept]})
 
 
+def _deal_ngrams(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """The n-grams of every document, cut into the column blocks of its cluster."""
+    for batch in batches:
+        columns = batch.column("columns").to_numpy()
+        for a, b, values, at in shingle_sets(batch.column("text"), words):
+            short = values.astype(np.uint32)
+            rows, numbers, held = [], [], []
+            for i in range(b - a):
+                n = int(columns[a + i])
+                edges = np.arange(n + 1, dtype=np.float64) * 2.0 ** 52 / n
+                edges = at[i] + np.searchsorted(values[at[i]:at[i + 1]], edges.astype(np.uint64))
+                filled = np.flatnonzero(np.diff(edges))
+                rows += [a + i] * len(filled)
+                numbers += filled.tolist()
+                held += [short[edges[j]:edges[j + 1]].tobytes() for j in filled]
+            yield pa.RecordBatch.from_arrays([batch.column("cluster").take(pa.array(rows, pa.int64())), batch.column("node").take(pa.array(rows, pa.int64())),
+                                              pa.array(numbers, pa.int64()), pa.array(held, pa.binary())], ["cluster", "node", "column", "ngrams"])
+
+
+def _count_shared(table: pa.Table) -> pa.Table:
+    """How many n-grams of each document another one has too, within one column block."""
+    held = table.column("ngrams").to_pylist()
+    ngrams = np.frombuffer(b"".join(held), np.uint32)
+    _, column, count = np.unique(ngrams, return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(held)), [len(x) // 4 for x in held])
+    shared = np.bincount(row, count[column] > 1, len(held)).astype(np.int64)
+    return pa.table({"cluster": table.column("cluster"), "node": table.column("node"), "shared": shared})
+
+
+def _sized(members: DataFrame) -> DataFrame:
+    """``members`` with the number of blocks of their cluster, and the few documents that all its blocks get."""
+    pivots = F.array(*[F.min_by("node", F.xxhash64("node", F.lit(i))) for i in range(PIVOTS)])
+    sizes = members.groupBy("cluster").agg(
+        F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n") / BLOCK_NGRAMS)).alias("blocks"), pivots.alias("pivots"))
+    return members.join(sizes, "cluster")
+
+
+def _links(texts: DataFrame, members: DataFrame, total: int, words: int, percent: int) -> DataFrame:
+    """Links between the documents of each cluster, whose texts are in ``texts``.
+
+    Clusters of one block share tasks. In a larger one, each block is multiplied by itself and by
+    the pivots, which ties the blocks of a group of near copies together. Only documents outside
+    the cluster's largest group are then multiplied by all blocks.
+    """
+    link = lambda rows: rows.groupBy("task").applyInArrow(lambda table: _link(table, words, percent), "node long, other long")
+    shared_task = F.xxhash64(F.pmod(F.xxhash64("cluster"), F.lit(total // BLOCK_NGRAMS * 4 + 12)))
+    own = F.pmod(F.xxhash64("node"), "blocks")
+    seat = F.explode(F.when(F.array_contains("pivots", F.col("node")), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own)))
+    seated = members.withColumn("block", seat).select(
+        "node", "cluster", F.when(F.col("blocks") == 1, shared_task).otherwise(F.xxhash64("cluster", "block")).alias("task"))
+    links = materialize(link(texts.join(seated, "node")), "ngram-links")
+    wide = members.filter("blocks > 1")
+    if wide.isEmpty():
+        return links
+    grouped = wide.join(connected_components(links), "node", "left").select("node", "cluster", "n", "blocks", F.coalesce("root", "node").alias("root"))
+    groups = grouped.groupBy("cluster", "root").agg(F.count("*").alias("size"), F.sum("n").alias("n"))
+    rest = groups.groupBy("cluster").agg(F.max_by("root", F.struct("size", "root")).alias("largest"), F.sum("size").alias("size"), F.sum("n").alias("n"),
+                                         F.max(F.struct("size", "root", "n")).alias("most"))
+    left = F.greatest(F.ceil((F.col("size") - F.col("most.size")) / BLOCK_DOCUMENTS), F.ceil((F.col("n") - F.col("most.n")) / BLOCK_NGRAMS))
+    grouped = materialize(grouped.join(rest.select("cluster", "largest", left.alias("rest")).filter("rest > 0"), "cluster"), "ngram-rest")
+    across = grouped.select("node", "cluster", own.alias("block"), F.explode(F.sequence(F.lit(0), F.col("rest") - 1)).alias("other"))
+    along = grouped.filter("root <> largest").select("node", "cluster", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+                                                     F.pmod(F.xxhash64("node"), "rest").alias("other"))
+    pairs = across.union(along).distinct().select("node", "cluster", F.xxhash64("cluster", "block", "other").alias("task"))
+    return links.union(materialize(link(texts.join(pairs, "node")), "ngram-links"))
+
+
 def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
@@ -199,10 +269,10 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
                                            "part long, node long, level long")
     # Links of one size class, and of its neighbour below, form clusters of their own, so that
     # passages which texts of all sizes share don't chain them together.
-    seat = F.struct(F.xxhash64("node", "level").alias("seat"), "node")
     block = Window.partitionBy("part").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
-    near = parts.select(seat.alias("one"), F.first(seat).over(block).alias("root")).filter("one <> root").distinct()
-    near = materialize(near, "ngram-candidates")
+    near = parts.select("node", F.first("node").over(block).alias("root"), "level").filter("node <> root").distinct()
+    seat = lambda node: F.struct(F.xxhash64(node, "level").alias("seat"), F.col(node).alias("node"))
+    near = materialize(near.select(seat("node").alias("one"), seat("root").alias("root")), "ngram-candidates")
     rooted = connected_components(near.select(F.col("one.seat").alias("a"), F.col("root.seat").alias("b")))
     seats = near.select("one.*").union(near.select("root.*")).distinct()
     cluster = seats.join(rooted.toDF("seat", "cluster"), "seat", "left").select("node", F.coalesce("cluster", "seat").alias("cluster"))
@@ -210,21 +280,19 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     texts = described.filter("node is not null").groupBy("node") \
                      .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("row"), F.first("n_shingles").alias("n")) \
                      .select("node", "row.doc_id", "row.text_key", "n")
-    members = texts.join(cluster, "node")
-    sized = members.groupBy("cluster").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n") / BLOCK_NGRAMS)).alias("blocks"),
-        F.sum("n").alias("cluster_n"))
-    members = materialize(members.join(sized, "cluster"), "ngram-members")
-    total = members.agg(F.sum("n")).first()[0] or 0
-    task = F.when(F.col("blocks") == 1, F.xxhash64(F.pmod(F.xxhash64("cluster"), F.lit(total // BLOCK_NGRAMS * 4 + 12)))) \
-            .otherwise(F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other")))
-    members = members.withColumnsRenamed({"doc_id": "row_id", "text_key": "row_key"})
-    grouped = (docs.join(members, docs["doc_id"].eqNullSafe(members["row_id"]) & (docs["text_key"] == members["row_key"]))
-                   .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-                   .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                   .select("text", "node", "cluster", task.alias("task")))
-    links = materialize(grouped.groupBy("task").applyInArrow(lambda rows: _link(rows, words, percent),
-                                                             "node long, other long"), "ngram-links")
+    members = materialize(_sized(texts.join(cluster, "node")), "ngram-members")
+    row = F.xxhash64("doc_id", "text_key").alias("row")
+    clustered = docs.select(row, "text").join(members.select(row, "node").distinct(), "row").dropDuplicates(["row"])
+    clustered = materialize(clustered.select("node", "text"), "ngram-texts")
+    members = members.select("node", "n", "cluster", "blocks", "pivots")
+    # In clusters of many blocks, a document stays only if others have enough of its n-grams.
+    dealt = clustered.join(members.filter("blocks > 1").select("node", "cluster", F.col("blocks").alias("columns")), "node") \
+                     .mapInArrow(partial(_deal_ngrams, words=words), "cluster long, node long, column long, ngrams binary")
+    shared = dealt.groupBy("cluster", "column").applyInArrow(lambda table: _count_shared(table), "cluster long, node long, shared long") \
+                  .groupBy("cluster", "node").agg(F.sum("shared").alias("shared"))
+    kept = members.filter("blocks > 1").join(shared, ["cluster", "node"]).filter(F.col("shared") * 100 >= F.col("n") * percent)
+    members = materialize(_sized(members.filter("blocks = 1").unionByName(kept.drop("shared")).select("node", "n", "cluster")), "ngram-members")
+    links = _links(clustered, members, members.agg(F.sum("n")).first()[0] or 0, words, percent)
     roots = connected_components(links)
     placed = texts.select("node", "doc_id").join(roots, "node", "left") \
                   .select("node", "doc_id", F.coalesce("root", "node").alias("root"))
