@@ -36,6 +36,7 @@ BLOCK_NGRAMS = 1 << 20
 COLUMNS = 8192
 SPARE_PARTS = 4
 PIVOTS = 4
+KEY_BUCKETS = 1 << 20
 
 
 def size_classes(percent: int, largest: int) -> np.ndarray:
@@ -213,6 +214,16 @@ def _count_shared(table: pa.Table) -> pa.Table:
     return pa.table({"cluster": table.column("cluster"), "node": table.column("node"), "shared": shared})
 
 
+def _with_texts(texts: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """``texts`` joined with ``rows``. Texts whose ``key`` can't be among them leave before the shuffle.
+
+    The broadcast side has at most ``KEY_BUCKETS`` rows of one number.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))
+    wanted = rows.select(bucket.alias("wanted")).distinct()
+    return texts.join(F.broadcast(wanted), bucket == F.col("wanted"), "left_semi").join(rows, key)
+
+
 def _sized(members: DataFrame) -> DataFrame:
     """``members`` with the number of blocks of their cluster, and the few documents that all its blocks get."""
     pivots = F.array(*[F.min_by("node", F.xxhash64("node", F.lit(i))) for i in range(PIVOTS)])
@@ -234,7 +245,7 @@ def _links(texts: DataFrame, members: DataFrame, total: int, words: int, percent
     seat = F.explode(F.when(F.array_contains("pivots", F.col("node")), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own)))
     seated = members.withColumn("block", seat).select(
         "node", "cluster", F.when(F.col("blocks") == 1, shared_task).otherwise(F.xxhash64("cluster", "block")).alias("task"))
-    links = materialize(link(texts.join(seated, "node")), "ngram-links")
+    links = materialize(link(_with_texts(texts, seated, "node")), "ngram-links")
     wide = members.filter("blocks > 1")
     if wide.isEmpty():
         return links
@@ -248,7 +259,7 @@ def _links(texts: DataFrame, members: DataFrame, total: int, words: int, percent
     along = grouped.filter("root <> largest").select("node", "cluster", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
                                                      F.pmod(F.xxhash64("node"), "rest").alias("other"))
     pairs = across.union(along).distinct().select("node", "cluster", F.xxhash64("cluster", "block", "other").alias("task"))
-    return links.union(materialize(link(texts.join(pairs, "node")), "ngram-links"))
+    return links.union(materialize(link(_with_texts(texts, pairs, "node")), "ngram-links"))
 
 
 def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -282,11 +293,11 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
                      .select("node", "row.doc_id", "row.text_key", "n")
     members = materialize(_sized(texts.join(cluster, "node")), "ngram-members")
     row = F.xxhash64("doc_id", "text_key").alias("row")
-    clustered = docs.select(row, "text").join(members.select(row, "node").distinct(), "row").dropDuplicates(["row"])
+    clustered = _with_texts(docs.select(row, "text"), members.select(row, "node").distinct(), "row").dropDuplicates(["row"])
     clustered = materialize(clustered.select("node", "text"), "ngram-texts")
     members = members.select("node", "n", "cluster", "blocks", "pivots")
     # In clusters of many blocks, a document stays only if others have enough of its n-grams.
-    dealt = clustered.join(members.filter("blocks > 1").select("node", "cluster", F.col("blocks").alias("columns")), "node") \
+    dealt = _with_texts(clustered, members.filter("blocks > 1").select("node", "cluster", F.col("blocks").alias("columns")), "node") \
                      .mapInArrow(partial(_deal_ngrams, words=words), "cluster long, node long, column long, ngrams binary")
     shared = dealt.groupBy("cluster", "column").applyInArrow(lambda table: _count_shared(table), "cluster long, node long, shared long") \
                   .groupBy("cluster", "node").agg(F.sum("shared").alias("shared"))
