@@ -102,19 +102,34 @@ def ridership_load_validated(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_arrivals(spark: SparkSession, base: str, out: str) -> str:
-    """Write valid arrival messages partitioned by line, and invalid ones with the failed rule."""
+    """Write valid arrival messages, split by line, and rejected ones with the failed rule, in one pass.
+
+    Output is one table partitioned by ``outcome`` ('valid' or 'rejected') and ``line``. A rejected
+    message keeps its line, which may be any text, as ``rejected_line``.
+    """
     checked = arrival_validity(arrival_messages(spark, base))
-    write_table(checked.filter(F.col("failed_rule").isNull()).drop("failed_rule"), f"{out}/arrivals",
-                partition_by=["line"])
-    write_table(checked.filter(F.col("failed_rule").isNotNull()), f"{out}/arrival_rejects")
-    return out
+    valid = F.col("failed_rule").isNull()
+    rows = checked.select("*", F.when(~valid, F.col("line")).alias("rejected_line"),
+                          F.when(valid, F.lit("valid")).otherwise(F.lit("rejected")).alias("outcome"))
+    return write_table(rows.withColumn("line", F.when(valid, F.col("line"))), out, partition_by=["outcome", "line"])
 
 
-def arrivals_ingest(spark: SparkSession, base: str) -> DataFrame:
+def landed_arrivals(spark: SparkSession, out: str) -> DataFrame:
     """Valid arrival messages as landed (the line comes back from the partition folders)."""
-    out = ingest_arrivals(spark, base, run_folder(spark, "arrivals_ingest"))
-    cols = read_table(spark, base, "arrivals").columns
-    return read_table_version(spark, f"{out}/arrivals").select(*cols)
+    return read_table_version(spark, out).filter("outcome = 'valid'").drop("outcome", "failed_rule", "rejected_line")
+
+
+def landed_arrival_rejects(spark: SparkSession, out: str) -> DataFrame:
+    """Rejected arrival messages as they came, with the rule that each breaks."""
+    rejected = read_table_version(spark, out).filter("outcome = 'rejected'")
+    return rejected.withColumn("line", F.col("rejected_line")).drop("outcome", "rejected_line")
+
+
+def arrivals_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Valid arrival messages of every topic, landed as a table beside the rejected ones."""
+    out = run_folder(spark, "arrivals_ingest")
+    ingest_arrivals(spark, base, out)
+    return landed_arrivals(spark, out).select(*read_table(spark, base, "arrivals").columns)
 
 
 def ingest_weather(spark: SparkSession, base: str, out: str) -> str:

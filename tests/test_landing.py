@@ -132,3 +132,20 @@ def test_capture_commits_rows_before_the_mark_and_repeats_nothing(spark, scratch
     assert sorted(r.stop_id for r in landed.collect()) == [i for i in ids if i > middle]
     assert capture_stop_increment(spark, accepted, out) == ids[-1]
     assert spark.read.parquet(f"{out}/polls").count() == len([i for i in ids if i > middle])
+
+
+def test_arrivals_land_once_as_valid_or_rejected(spark, scratch_dir):
+    columns = ["key_ms", "topic", "kafka_partition", "log_offset", "station_id", "train_id", "direction", "line",
+               "train_status", "prev_station_id", "prev_direction"]
+    # Messages made up for the test; the second repeats the first.
+    lines = [(0, "a", "red", None), (0, "a", "red", None), (1, "b", "blue", "in_service"), (2, "a", "RED", None),
+             (3, "a", "", None), (4, "a", None, None), (5, "x", "green", None), (6, "a", "green", "lost")]
+    rows = [(1, "t", 0, at, 7, "RL1", direction, line, status, None, None) for at, direction, line, status in lines]
+    spark.createDataFrame(rows, TABLE_SCHEMAS["arrivals"]).write.parquet(f"{scratch_dir}/in/arrivals.parquet")
+    ld.ingest_arrivals(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+    valid = ld.landed_arrivals(spark, f"{scratch_dir}/out")
+    assert sorted(valid.columns) == sorted(columns)
+    assert sorted((r.log_offset, r.line) for r in valid.collect()) == [(0, "red"), (1, "blue")]
+    rejects = ld.landed_arrival_rejects(spark, f"{scratch_dir}/out").collect()
+    assert sorted((r.log_offset, r.line, r.failed_rule) for r in rejects) == [
+        (2, "RED", "line"), (3, "", "line"), (4, None, "line"), (5, "green", "direction"), (6, "green", "train_status")]
