@@ -20,7 +20,7 @@ from ledgerline.plans.weather import weather_messages, weather_with_validity
 from ledgerline.schemas import CALL_FIELDS, CALL_WIRE_SCHEMA, STOP_COLUMNS, STOPS_SCHEMA
 from ledgerline.session import run_folder
 from ledgerline.sinks.messages import json_messages
-from ledgerline.sinks.tables import latest_version_folder, path_exists, read_table_version, write_table
+from ledgerline.sinks.tables import latest_version_folder, list_children, path_exists, read_table_version, write_table
 from ledgerline.tables import read_table
 
 POSITION = ["msg_id", "topic", "kafka_partition", "log_offset"]
@@ -169,14 +169,16 @@ def capture_stops(spark: SparkSession, accepted: DataFrame, polls: str, after: i
 
     The caller stores the returned mark only after this returns. A crash before that leaves a
     committed poll folder, which the next run reuses instead of writing again, so rows are
-    neither skipped nor repeated.
+    neither skipped nor repeated. A crash while a poll is written leaves an incomplete folder; the
+    next run writes the poll to another one, and :func:`landed_polls` reads complete ones only.
     """
-    folder = f"{polls}/after={after if after is not None else 'start'}"
-    if path_exists(spark, f"{folder}/_SUCCESS"):
-        # This poll was committed by a run that stopped before storing its mark: reuse it.
-        return int(spark.read.parquet(folder).agg(F.max("stop_id")).first()[0])
-    if path_exists(spark, folder):
-        raise RuntimeError(f"incomplete poll folder {folder}: check and remove it, then rerun")
+    name = f"after={after if after is not None else 'start'}"
+    attempts = [x for x in list_children(spark, polls) if x == name or x.startswith(f"{name}-attempt")]
+    for attempt in attempts:
+        if path_exists(spark, f"{polls}/{attempt}/_SUCCESS"):
+            # This poll was committed by a run that stopped before storing its mark: reuse it.
+            return int(spark.read.parquet(f"{polls}/{attempt}").agg(F.max("stop_id")).first()[0])
+    folder = f"{polls}/{name}" + (f"-attempt{len(attempts)}" if attempts else "")
     rows = accepted if after is None else accepted.filter(F.col("stop_id") > F.lit(after))
     top = rows.agg(F.max("stop_id")).first()[0]
     if top is None:
@@ -186,6 +188,12 @@ def capture_stops(spark: SparkSession, accepted: DataFrame, polls: str, after: i
     return int(top)
 
 
+def landed_polls(spark: SparkSession, polls: str) -> DataFrame:
+    """The stops of all complete polls."""
+    complete = [f"{polls}/{x}" for x in list_children(spark, polls) if path_exists(spark, f"{polls}/{x}/_SUCCESS")]
+    return spark.read.schema(STOPS_SCHEMA).parquet(*complete) if complete else spark.createDataFrame([], STOPS_SCHEMA)
+
+
 def read_mark(spark: SparkSession, path: str) -> int | None:
     """The last committed capture mark stored at ``path``, or None before the first capture."""
     if latest_version_folder(spark, path) is None:
@@ -217,9 +225,7 @@ def stops_incremental_capture(spark: SparkSession, base: str, after: int | None
     if after is not None:
         write_mark(spark, f"{out}/stop_mark", after)
     mark = capture_stop_increment(spark, accepted_stops(spark, base), out)
-    if not path_exists(spark, f"{out}/polls"):
-        return spark.createDataFrame([], STOPS_SCHEMA).withColumn("next_mark", F.lit(mark).cast("bigint"))
-    rows = spark.read.parquet(f"{out}/polls").select(*STOP_COLUMNS)
+    rows = landed_polls(spark, f"{out}/polls").select(*STOP_COLUMNS)
     return rows.withColumn("next_mark", F.lit(mark).cast("bigint"))
 
 

@@ -149,3 +149,16 @@ def test_arrivals_land_once_as_valid_or_rejected(spark, scratch_dir):
     rejects = ld.landed_arrival_rejects(spark, f"{scratch_dir}/out").collect()
     assert sorted((r.log_offset, r.line, r.failed_rule) for r in rejects) == [
         (2, "RED", "line"), (3, "", "line"), (4, None, "line"), (5, "green", "direction"), (6, "green", "train_status")]
+
+
+def test_capture_goes_on_after_a_crash_while_writing(spark, scratch_dir):
+    import os
+    from ledgerline.plans.stations import accepted_stops
+    accepted = accepted_stops(spark, scale_dir("sf0.01"))
+    polls = f"{scratch_dir}/polls"
+    # What a crashed write leaves: some rows and no success marker.
+    accepted.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{polls}/after=start")
+    assert not os.path.exists(f"{polls}/after=start/_SUCCESS")
+    mark = ld.capture_stops(spark, accepted, polls, None)
+    assert ld.capture_stops(spark, accepted, polls, None) == mark
+    assert rows_of_spark(ld.landed_polls(spark, polls)) == rows_of_spark(accepted)
