@@ -59,7 +59,7 @@ def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
-    """The ten best BM25 matches in all documents for the keywords of every document whose id is divisible by 20."""
+    """The ten best BM25 matches in all documents for the whole text of every document whose id is divisible by 20."""
     docs = read_table(spark, base, "documents")
     return search(docs, docs.filter(F.col("doc_id") % 20 == 0))
 
