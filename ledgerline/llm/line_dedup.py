@@ -1,9 +1,8 @@
-"""Deleting runs of lines that already stand earlier in the corpus, found by winnowing.
+"""Deleting runs of lines that already stand earlier in the corpus.
 
-Every two neighbouring lines hash to one value, and of each window of ``WINDOW`` such values the
-smallest becomes a fingerprint. So two documents that share ``GUARANTEED`` lines in a row always
-share a fingerprint. Each fingerprint is compared with its first place in the corpus: from there
-the match extends both ways, as far as the next fingerprint must lie, and the later run goes.
+Blank lines don't count: neighbours are lines with nothing but blank lines between them. Every two
+neighbouring lines hash to one value, and every value is compared with its first place in the corpus.
+A run that stands earlier consists of such pairs, so all of it goes, wherever its parts stand besides.
 """
 
 from __future__ import annotations
@@ -14,23 +13,17 @@ from pyspark.sql import functions as F
 from ledgerline.llm.columns import once
 from ledgerline.sinks.tables import materialize
 
-WINDOW = 3
-GUARANTEED = WINDOW + 1
+GUARANTEED = 2
 
 
-def _fingerprints(hashes: Column) -> Column:
-    """Numbers of the lines where a fingerprint starts: the last smallest pair of every window."""
-    pairs = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))),
-                        lambda h, i: F.struct(F.xxhash64(h, F.get(hashes, i + 1)).alias("pair"), (-i).alias("back")))
-    windows = lambda held: F.sequence(F.lit(1), F.greatest(F.size(held) - WINDOW + 1, F.lit(1)))
-    return F.array_distinct(once(pairs, lambda held: F.transform(
-        windows(held), lambda j: -F.array_min(F.slice(held, j, WINDOW))["back"])))
+def _written(line: Column) -> Column:
+    return F.trim(line, F.lit(" \t\r")) != ""
 
 
-def _agreeing(own: Column, first: Column) -> Column:
-    """How many leading elements of two arrays are equal."""
-    differs = F.array_position(F.zip_with(own, first, lambda a, b: F.coalesce(a == b, F.lit(False))), False)
-    return F.when(differs > 0, differs - 1).otherwise(F.least(F.size(own), F.size(first)))
+def _marks(hashes: Column) -> Column:
+    """A key for every two neighbouring lines, with the numbers of both among the lines that aren't blank."""
+    return F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))), lambda h, i: F.struct(
+        F.xxhash64(h, F.get(hashes, i + 1)).alias("key"), i.alias("line"), (i + 1).alias("last")))
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
@@ -39,39 +32,34 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     Gives one row per input row: ``doc`` (its columns), ``text`` (what is left), ``n_lines`` and
     ``n_removed``. Earlier means in a document with a smaller id, or further up in the same one;
     null ids come last, and of repeated rows one keeps its lines. Runs of ``GUARANTEED`` lines or
-    more are always found, shorter ones of two lines or more if a fingerprint falls on them. Single
-    repeated lines and runs of blank lines stay. A null text has no lines and stays null.
+    more always go, with the blank lines in and below them. Single repeated lines and texts of blank
+    lines stay. A null text has no lines and stays null.
     """
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", "text", F.xxhash64("text").alias("text_key"),
                        F.coalesce(F.concat(F.lit("id "), F.col("doc_id").cast("string")), F.lit("")).alias("id_key"))
     lines = F.split("text", "\n")
-    hashes = F.transform(lines, lambda x: F.when(F.trim(x) != "", F.xxhash64(x)).otherwise(0))
-    marks = rows.select("doc_id", "id_key", "text_key", hashes.alias("hashes")).filter(F.size("hashes") > 1).select(
-        "doc_id", "id_key", "text_key", "hashes", F.explode(once(F.col("hashes"), _fingerprints)).alias("line"))
-    above = F.reverse(F.slice("hashes", F.greatest(F.col("line") - WINDOW, F.lit(0)) + 1, F.least("line", F.lit(WINDOW))))
-    marks = marks.select(F.xxhash64(F.get("hashes", "line"), F.get("hashes", F.col("line") + 1)).alias("pair"),
-                         F.struct(F.isnull("doc_id"), "doc_id", "id_key", "text_key", "line").alias("place"), above.alias("above"),
-                         F.slice("hashes", F.col("line") + 3, WINDOW).alias("below"),
-                         (F.get("hashes", "line") != 0) | (F.get("hashes", F.col("line") + 1) != 0))
-    marks = marks.toDF("pair", "place", "above", "below", "written").filter("written").drop("written")
+    hashes = F.transform(F.filter(lines, _written), lambda x: F.xxhash64(x))
+    marks = rows.select("doc_id", "id_key", "text_key", F.explode(once(hashes, _marks)).alias("mark"))
+    marks = marks.select("mark.key", F.struct(F.isnull("doc_id"), "doc_id", "id_key", "text_key", "mark.line").alias("place"), "mark.last")
     marks = materialize(marks, "line-marks")
-    first = marks.groupBy("pair").agg(F.count("*").alias("places"), F.min(F.struct("place", "above", "below")).alias("first")) \
-                 .filter("places > 1").drop("places")
-    later = marks.join(first, "pair").filter(F.col("place") > F.col("first.place"))
-    run = later.select("place.id_key", "place.text_key",
-                       F.explode(F.sequence(F.col("place.line") - _agreeing(F.col("above"), F.col("first.above")),
-                                            F.col("place.line") + 1 + _agreeing(F.col("below"), F.col("first.below")))).alias("line"))
+    first = marks.groupBy("key").agg(F.count("*").alias("places"), F.min("place").alias("first")).filter("places > 1").drop("places")
+    later = marks.join(first, "key").filter(F.col("place") > F.col("first"))
+    run = later.select("place.id_key", "place.text_key", F.explode(F.sequence("place.line", "last")).alias("line"))
     removed = run.groupBy("id_key", "text_key").agg(F.array_sort(F.collect_set(F.col("line").cast("int"))).alias("removed"))
     # A row that repeats another's id and text loses all lines, if it has two or more.
     copy = F.row_number().over(Window.partitionBy("id_key", "text_key").orderBy("text_key"))
-    repeated = (F.col("copy") > 1) & (F.size(lines) > 1) & (F.trim(F.replace("text", F.lit("\n"))) != "")
+    repeated = (F.col("copy") > 1) & (F.size(lines) > 1) & F.exists(lines, _written)
+    # Blank lines go with the line above them, those at the top with the first line.
+    numbers = F.filter(F.transform(lines, lambda x, i: F.when(_written(x), i)), lambda i: i.isNotNull())
+    starts = F.concat(F.array(F.lit(0)), F.slice(numbers, 2, F.size(lines)), F.array(F.size(lines)))
+    gone = once(starts, lambda held: F.flatten(F.transform("removed", lambda i: F.sequence(F.get(held, i), F.get(held, i + 1) - 1))))
     # What is kept lies between neighbouring removed lines, with bounds before the first and after the last line.
-    bounds = F.concat(F.array(F.lit(-1)), F.col("removed"), F.array(F.size(lines)))
+    bounds = F.concat(F.array(F.lit(-1)), F.col("gone"), F.array(F.size(lines)))
     gaps = once(F.struct(lines.alias("lines"), bounds.alias("bounds")), lambda held: F.transform(
-        F.slice(held["bounds"], 1, F.size("removed") + 1),
+        F.slice(held["bounds"], 1, F.size("gone") + 1),
         lambda at, i: F.slice(held["lines"], at + 2, F.get(held["bounds"], i + 1) - at - 1)))
     left = rows.join(removed, ["id_key", "text_key"], "left") \
-               .select("doc", "text", "removed", copy.alias("copy"))
-    return left.select("doc", F.when(repeated, "").when(F.isnull("removed"), F.col("text")).otherwise(F.array_join(F.flatten(gaps), "\n")).alias("text"),
+               .select("doc", "text", F.when(F.isnotnull("removed"), gone).alias("gone"), copy.alias("copy"))
+    return left.select("doc", F.when(repeated, "").when(F.isnull("gone"), F.col("text")).otherwise(F.array_join(F.flatten(gaps), "\n")).alias("text"),
                        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-                       F.when(repeated, F.size(lines)).otherwise(F.coalesce(F.size("removed"), F.lit(0))).alias("n_removed"))
+                       F.when(repeated, F.size(lines)).otherwise(F.coalesce(F.size("gone"), F.lit(0))).alias("n_removed"))

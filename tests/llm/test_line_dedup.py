@@ -21,6 +21,12 @@ def test_repeated_run_goes_and_first_place_stays(spark):
     assert run(spark, rows) == [(1, rows[0][1], 8, 0), (2, "c\nd", 8, 6), (3, "e\nf", 14, 12)]
 
 
+def test_blank_lines_between_paragraphs(spark):
+    paragraphs = [f"paragraph {i}" for i in range(30)]
+    rows = [(1, "\n\n\n".join(paragraphs)), (2, "\n\n\n".join(["new", *paragraphs, "end"])), (3, "\n\n\n".join(paragraphs) + "\n")]
+    assert run(spark, rows) == [(1, rows[0][1], 88, 0), (2, "new\n\n\nend", 94, 90), (3, "", 89, 89)]
+
+
 def test_random_corpora(spark):
     draw = random.Random(2)
     passages = [[f"p{n} line {i}" for i in range(draw.randrange(2, 9))] for n in range(12)]
