@@ -27,6 +27,14 @@ def test_blank_lines_between_paragraphs(spark):
     assert run(spark, rows) == [(1, rows[0][1], 88, 0), (2, "new\n\n\nend", 94, 90), (3, "", 89, 89)]
 
 
+def test_longer_run_goes_though_its_middle_stands_alone_earlier(spark):
+    rows = []
+    for i in range(0, 400, 4):
+        a, b, c, d = (f"run {i} {x}" for x in "abcd")
+        rows += [(i, f"{b}\n{c}"), (i + 1, f"{a}\n{b}\n{c}\n{d}"), (i + 2, f"own {i}\n{a}\n{b}\n{c}\n{d}")]
+    assert {text for i, text, _, _ in run(spark, rows) if i % 4 == 2} == {f"own {i}" for i in range(0, 400, 4)}
+
+
 def test_random_corpora(spark):
     draw = random.Random(2)
     passages = [[f"p{n} line {i}" for i in range(draw.randrange(2, 9))] for n in range(12)]
