@@ -35,6 +35,13 @@ def test_longer_run_goes_though_its_middle_stands_alone_earlier(spark):
     assert {text for i, text, _, _ in run(spark, rows) if i % 4 == 2} == {f"own {i}" for i in range(0, 400, 4)}
 
 
+def test_passage_of_one_line_goes(spark):
+    passage, short = (" ".join(f"word{i}" for i in range(n)) for n in (50, 49))
+    unparted = "\u6587" * 500
+    rows = [(1, f"a\n{passage}\nb\n{short}\n{unparted}"), (2, f"c\n{passage}\nd\n{short}\ne\n{unparted}"), (3, passage), (3, passage), (4, short)]
+    assert run(spark, rows) == [(1, rows[0][1], 5, 0), (2, f"c\nd\n{short}\ne", 6, 2), (3, "", 1, 1), (3, "", 1, 1), (4, short, 1, 0)]
+
+
 def test_random_corpora(spark):
     draw = random.Random(2)
     passages = [[f"p{n} line {i}" for i in range(draw.randrange(2, 9))] for n in range(12)]
