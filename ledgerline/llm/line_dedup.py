@@ -61,7 +61,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     removed = run.groupBy("id_key", "text_key").agg(F.array_sort(F.collect_set(F.col("line").cast("int"))).alias("removed"))
     # A row that repeats another's id and text loses all lines, if it has two or more or is a passage.
     copy = F.row_number().over(Window.partitionBy("id_key", "text_key").orderBy("text_key"))
-    repeated = (F.col("copy") > 1) & F.exists(lines, lambda x: _written(x) & ((F.size(lines) > 1) | _passage(x)))
+    repeated = (F.col("copy") > 1) & F.exists(lines, _written) & ((F.size(lines) > 1) | F.exists(lines, _passage))
     # Blank lines go with the line above them, those at the top with the first line.
     numbers = F.filter(F.transform(lines, lambda x, i: F.when(_written(x), i)), lambda i: i.isNotNull())
     starts = F.concat(F.array(F.lit(0)), F.slice(numbers, 2, F.size(lines)), F.array(F.size(lines)))
