@@ -72,7 +72,9 @@ def _part_hashes(values: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.n
         used = (own >= 0) & (level >= 1)
         used &= size * 100 >= percent * bounds[np.maximum(level, 0)]
         highest = bounds[np.maximum(level, 0) + 1] - 1
-        parts = np.where(used, 2 * highest * (100 - percent) // (100 + percent) + 1 + SPARE_PARTS, 0)
+        # Spare parts grow with the sets, so that long sets need no empty parts, which unrelated sets share.
+        spare = SPARE_PARTS + highest // 50
+        parts = np.where(used, 2 * highest * (100 - percent) // (100 + percent) + 1 + spare, 0)
         first = np.concatenate([[0], np.cumsum(parts)])
         member = used[owner]
         who = owner[member]
@@ -82,7 +84,7 @@ def _part_hashes(values: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.n
         filled[slot] = True
         text = np.repeat(np.arange(len(size)), parts)
         empty = parts - np.bincount(text[filled], minlength=len(size))
-        kept = filled | (empty > SPARE_PARTS)[text]
+        kept = filled | (empty > spare)[text]
         label = (np.arange(first[-1]) - first[text]) * 1024 + level[text]
         texts.append(text[kept])
         levels.append(level[text[kept]])

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from ledgerline.llm.ngram_join import jaccard_groups, overlaps
+from ledgerline.llm.ngram_join import _part_hashes, jaccard_groups, overlaps
 
 SCHEMA = "doc_id long, text string, node string, root string"
 
@@ -80,3 +80,13 @@ def test_blocked_product_counts_all_columns(monkeypatch):
     sets = [np.unique(np.where(draw.random(60) < share, draw.integers(100, 200, 60), base)) for share in [0, .02, .05, .1, .2, .5] * 3]
     want = [[100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)) for b in sets] for a in sets]
     assert overlaps(sets, 80).tolist() == want
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_unrelated_long_sets_share_no_part(percent):
+    draw = np.random.default_rng(3)
+    for size in (100, 600, 2000, 20_000):
+        sets = [np.unique(draw.integers(0, 1 << 52, size, np.uint64)) for _ in range(20)]
+        at = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+        text, _, part = _part_hashes(np.concatenate(sets), at, percent)
+        assert len(np.unique(part)) == len(np.unique(np.stack([text.view(np.uint64), part]), axis=1).T)
