@@ -9,7 +9,6 @@ epochs, each island passes its best packing on to the next one.
 
 from __future__ import annotations
 
-import base64
 import zlib
 from collections.abc import Iterator
 
@@ -18,53 +17,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.byte_bpe import byte_bpe
 from ledgerline.sinks.tables import materialize
 
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHARD_PIECES = 8192
 ISLANDS = 2
 EPOCHS = 2
 POPULATION = 5
 GENERATIONS = 12
 
-_encodings: dict[int, object] = {}
-
-
-def encoding(ranks: bytes):
-    """The byte-level BPE encoding of a rank file's contents, built once per Python process."""
-    import tiktoken
-    key = zlib.crc32(ranks)
-    if key not in _encodings:
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        _encodings[key] = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
-    return _encodings[key]
-
-
 def cut(length: int, most: int) -> list[tuple[int, int]]:
     """Start and length of each piece of a document; only the first may be shorter than ``most``."""
     first = length % most or most
     return [(0, min(first, length))] + [(start, most) for start in range(first, length, most)]
 
 
-def tokenize(docs: DataFrame, ranks_path: str, length: int = 2048, end: int = 0, with_ids: bool = False) -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer_path: str, length: int = 2048, end: int = 0, with_ids: bool = False) -> DataFrame:
     """Pieces of at most ``length`` token ids for every document, each document ending with ``end``.
 
     Gives ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked for, ``ids``.
-    A null or empty text is one piece holding only ``end``. ``ranks_path`` names a BPE rank file
-    that the driver can read; its contents (under 2 MB) go to the executors.
+    A null or empty text is one piece holding only ``end``. The tokenizer's control strings in a text get
+    their own ids, and texts and runs of white space may have any length. ``tokenizer_path`` names a
+    byte-level BPE tokenizer's JSON file that the driver can read; its contents (under 2 MB) go to the executors.
     """
-    with open(ranks_path, "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    with open(tokenizer_path, "rb") as file:
+        tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks.value).encode_to_numpy
+        encode = byte_bpe(tokenizer.value).encode
         for batch in batches:
             for low in range(0, len(batch), 512):
                 part = batch.slice(low, 512)
                 rows, ids = [], []
                 for i, text in enumerate(part.column("text")):
-                    tokens = np.append(encode(text.as_py() or "", disallowed_special=()), end).astype("<u4")
+                    tokens = np.append(encode(text.as_py() or ""), end).astype("<u4")
                     for piece, (start, size) in enumerate(cut(len(tokens), length)):
                         own = tokens[start:start + size]
                         rows.append((i, piece, start, size, zlib.crc32(own.tobytes())))

@@ -19,9 +19,12 @@ from ledgerline.llm.toxicity import score_toxicity, train_toxicity
 from ledgerline.tables import read_table
 
 
-def ranks_path() -> str:
-    """The BPE rank file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def byte_tokenizer_path() -> str:
+    """The byte-level BPE tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+ranks_path = byte_tokenizer_path
 
 
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
@@ -71,4 +74,4 @@ def without_repeated_bytes(spark: SparkSession, base: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
-    return pack(tokenize(read_table(spark, base, "documents"), ranks_path()))
+    return pack(tokenize(read_table(spark, base, "documents"), byte_tokenizer_path()))

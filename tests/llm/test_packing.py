@@ -6,8 +6,9 @@ import zlib
 import numpy as np
 import pytest
 
-from ledgerline.llm.packing import cut, encoding, evolve, pack, tokenize
-from ledgerline.llm.queries import ranks_path
+from ledgerline.llm.byte_bpe import byte_bpe
+from ledgerline.llm.packing import cut, evolve, pack, tokenize
+from ledgerline.llm.queries import byte_tokenizer_path
 
 SCHEMA = "doc_id long, text string, sequence_id string, row string"
 
@@ -26,9 +27,10 @@ def test_cut():
 def test_round_trip(spark):
     draw = np.random.default_rng(0)
     rows = [(i, " ".join(f"Wörter{draw.integers(99)}\n" for _ in range(int(draw.exponential(40))))) for i in range(150)]
-    rows += [(500, None), (501, ""), (502, "long " * 900), (502, "long " * 900), (None, "no id 1234 it's\t\x0b ünï 😀"), (503, "end <|endoftext")]
+    rows += [(500, None), (501, ""), (502, "long " * 900), (502, "long " * 900), (None, "no id 1234 it's\t\x0b ünï 😀"), (503, "end <|endoftext"),
+             (504, "a <|endoftext|> b<|endoftext|>\n<|endoftext|>")]
     df = spark.createDataFrame([(i, t, "a", "b") for i, t in rows], SCHEMA).repartition(4)
-    got = [r.asDict() for r in pack(tokenize(df, ranks_path(), 128, with_ids=True), 128).collect()]
+    got = [r.asDict() for r in pack(tokenize(df, byte_tokenizer_path(), 128, with_ids=True), 128).collect()]
     want = []
     for i, text in rows:
         ids = ids_of(text)
@@ -51,7 +53,15 @@ def test_round_trip(spark):
 
 def test_empty_table(spark):
     df = spark.createDataFrame([], SCHEMA)
-    assert pack(tokenize(df, ranks_path())).collect() == []
+    assert pack(tokenize(df, byte_tokenizer_path())).collect() == []
+
+
+def test_long_texts_have_the_ids_of_the_whole_text():
+    with open(byte_tokenizer_path(), "rb") as file:
+        encode = byte_bpe(file.read()).encode
+    words = " ".join(f"it's  {i}\n <|endoftext|>" for i in range(60_000))
+    for text in (words, "x" + " " * 2_000_000 + "y", "\n" * 300_000, "a" * 600_000 + " b"):
+        assert encode(text).tolist() == ids_of(text)[:-1]
 
 
 @pytest.mark.parametrize("seed", range(4))
