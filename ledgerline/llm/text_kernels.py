@@ -75,11 +75,14 @@ def blocks(at: np.ndarray, limit: int = BLOCK_BYTES, texts: int = BLOCK_TEXTS) -
         start = stop
 
 
-def find_words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the number of the first word of each text (and the total)."""
+def find_words(data: np.ndarray, at: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the number of the first word of each text (and the total).
+
+    ``between`` says of each byte whether it parts words.
+    """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(at), np.int64)
-    inside = ~SPACE[data]
+    inside = ~between[data]
     first, last = np.ones(len(data), bool), np.ones(len(data), bool)
     first[1:], last[:-1] = ~inside[:-1], ~inside[1:]
     first[at[:-1][at[:-1] < len(data)]] = True
