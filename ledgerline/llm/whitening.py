@@ -111,7 +111,7 @@ def _polynomial(spark: SparkSession, matrix: np.ndarray) -> list[int]:
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.int64()))], ["id", "residues"])
 
     rows = spark.range(0, len(primes), 1, -(-len(primes) // 8)).mapInArrow(run, "id long, residues array<long>")
-    return from_residues(primes, [row["residues"] for row in rows.orderBy("id").collect()])
+    return from_residues(primes, [row["residues"] for row in sorted(rows.collect())])
 
 
 def fit_whitening(vectors: DataFrame, components: int = COMPONENTS) -> Whitening | None:
@@ -142,7 +142,8 @@ def fit_whitening(vectors: DataFrame, components: int = COMPONENTS) -> Whitening
                 value = root / (1 << places) if places > 0 else float(root << -places)
                 yield pa.RecordBatch.from_pydict({"id": [rank], "value": [value], "vector": [vector]})
 
-    found = spark.range(1, count + 1, 1, count).mapInArrow(run, "id long, value double, vector array<double>").orderBy("id").collect()
+    found = spark.range(1, count + 1, 1, count).mapInArrow(run, "id long, value double, vector array<double>").collect()
+    found.sort()
     values = np.array([row["value"] for row in found])
     model = Whitening(n, sums, np.array([row["vector"] for row in found]).T / np.sqrt(values), (values / float(matrix.trace())).tolist())
     white = _square(distinct.mapInArrow(lambda batches: _spread(batches, model), "i long, j long, product double"), count + 1).astype(float) / n
