@@ -8,7 +8,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 
@@ -50,7 +50,6 @@ class ByteBpe:
 
     def __init__(self, file: bytes, special: bool):
         import tiktoken
-        from tokenizers import Tokenizer
         described = json.loads(file)
         letters = byte_letters()
         added = {token["content"]: token["id"] for token in described["added_tokens"]}
@@ -60,8 +59,14 @@ class ByteBpe:
             self.tokens[i] = token
         self._fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added if special else {})
         self._allowed = set(added) if special else set()
-        self._whole = Tokenizer.from_str(file.decode())
-        self._whole.encode_special_tokens = not special
+        self._file = file
+
+    @cached_property
+    def _whole(self):
+        from tokenizers import Tokenizer
+        tokenizer = Tokenizer.from_str(self._file.decode())
+        tokenizer.encode_special_tokens = not self._allowed
+        return tokenizer
 
     def encode_part(self, part: str) -> np.ndarray:
         if len(part) >= 65536 and LONG_BLANK.search(part):
