@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerline.llm.labelled import score_texts, training_sample
-from ledgerline.llm.text_kernels import text_bytes
+from ledgerline.llm.text_kernels import blocks, text_bytes
 
 PASSAGE_BYTES = 1024
 PAIRS = 1024
@@ -126,7 +126,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_
     model = AttentionModel()
     if not len(sample):
         return model
-    x, first = passages(*text_bytes(sample.column("text")))
+    data, at = text_bytes(sample.column("text"))
+    encoded = [passages(data[at[a]:at[b]], at[a:b + 1] - at[a]) for a, b in blocks(at)]
+    x = np.concatenate([rows for rows, _ in encoded])
+    first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(bounds) for _, bounds in encoded]))])
     return model.fit(x, first, sample.column("label").to_numpy().astype(np.float32))
 
 
