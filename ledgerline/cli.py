@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("--tables", required=True)
     rep.add_argument("--out")
     jobs = {"incident-job": "land parsed calls and keep the hourly and daily incident reports",
-            "board-job": "keep the station, occupancy, entry and weather changelogs behind the board"}
+            "board-job": "keep the station board current, and print it whenever it changes"}
     for job, text in jobs.items():
         cmd = sub.add_parser(job, help=text)
         cmd.add_argument("--tables", required=True)
@@ -81,6 +81,8 @@ def main(argv: list[str] | None = None) -> None:
         codes = read_table(spark, args.tables, "disposition_codes")
         incident_streams.run_incident_job(spark, table_stream_path(args.tables, "call_feed"), codes, args.out, trigger)
         print_rows(incident_streams.incident_reports(spark, args.out))
-    else:
-        transit_streams.run_board_changelogs(spark, args.tables, args.out, trigger)
+    elif args.catch_up:
+        transit_streams.run_board_changelogs(spark, args.tables, args.out)
         print_rows(transit_streams.board_from_changelogs(spark, args.out).orderBy("board_position"))
+    else:
+        transit_streams.run_board(spark, args.tables, args.out, lambda board: print_rows(board.orderBy("board_position")))

@@ -49,6 +49,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished folder its final name in one step, unless that name is taken."""
+    fs, hpath = _fs(spark, target)
+    if not fs.exists(hpath):
+        fs.mkdirs(hpath.getParent())
+        fs.rename(_fs(spark, source)[1], hpath)
+
+
 def _versions(spark: SparkSession, target: str) -> list[tuple[int, str, bool]]:
     """(number, folder name, complete) of every version folder under ``target``.
 

@@ -4,13 +4,15 @@
   (a retried trigger writes a new attempt folder of the same version); readers take the
   latest complete version, so a reader never sees a half-written or mixed snapshot and no
   rows of an earlier snapshot remain in view.
-* Changelog sink: each trigger appends the rows that changed to its own batch folder. A
-  retried trigger appends the same rows again, which the compaction (last row per key)
-  absorbs; nothing is ever deleted.
+* Changelog sink: each trigger writes the rows that changed to a new attempt folder of its
+  batch; readers take a batch's last complete attempt, so a retry replaces what it wrote
+  before. Every ``COMPACT_EVERY`` batches the current rows are written as a base, and readers
+  add only the batches after it, so reading doesn't slow down with age. Nothing is deleted.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -19,11 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.sinks.tables import path_exists, read_latest_version
+from ledgerline.sinks.tables import latest_version_folder, list_children, make_folder, path_exists, read_latest_version
 
 # The trigger of a long-running job, and the one that drains what is available and stops.
 PROCESSING_TRIGGER = {"processingTime": "15 seconds"}
 CATCH_UP = {"availableNow": True}
+COMPACT_EVERY = 20
 
 
 def _start(writer, trigger: dict | None, name: str | None, spark: SparkSession | None = None
@@ -59,27 +62,80 @@ def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
     return read_latest_version(spark, target)
 
 
-def write_changelog(df: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
-                    name: str | None = None, mode: str = "update") -> StreamingQuery:
-    """Publish the rows each trigger changed into ``target/batch_id=<n>``; a retried batch
-    appends the same rows again, which :func:`read_changelog` absorbs."""
+def _numbered(name: str) -> int:
+    """The number in a folder name such as ``batch_id=7`` or ``version=7-3f``."""
+    return int(name.split("=", 1)[1].split("-", 1)[0])
+
+
+def _base(spark: SparkSession, target: str) -> tuple[str | None, int]:
+    """Folder of a changelog's last compacted base, and the last batch that it covers (-1 without one)."""
+    folder = latest_version_folder(spark, f"{target}/_base")
+    return folder, -1 if folder is None else _numbered(folder.rsplit("/", 1)[1])
+
+
+def last_batch(spark: SparkSession, target: str) -> int:
+    """Number of the newest batch of a changelog, -1 before the first."""
+    return max((_numbered(x) for x in list_children(spark, target) if x.startswith("batch_id=")), default=-1)
+
+
+def changes_after(spark: SparkSession, target: str, batch_id: int, before: float = float("inf")) -> DataFrame | None:
+    """The rows of all batches after ``batch_id`` and ``before`` another, with their ``batch_id``; None if there are none."""
+    found = []
+    for name in list_children(spark, target):
+        if name.startswith("batch_id=") and batch_id < _numbered(name) < before:
+            attempts = sorted(list_children(spark, f"{target}/{name}"), key=_numbered)
+            complete = [x for x in attempts if path_exists(spark, f"{target}/{name}/{x}/_SUCCESS")]
+            found += [f"{target}/{name}/{x}" for x in complete[-1:]]
+    return spark.read.option("basePath", target).parquet(*found).drop("attempt") if found else None
+
+
+def publish_changes(rows: DataFrame, target: str, batch_id: int, keys: Sequence[str],
+                    on_change: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Write the changed rows of one batch, each with its own ``keys``; a retry replaces them.
+
+    ``on_change`` then gets the written rows and the batch number, once for each batch. Only a crash
+    within that call or right after it makes it come again, with the same number.
+    """
+    spark, folder = rows.sparkSession, f"{target}/batch_id={batch_id}"
+    attempt = f"{folder}/attempt={len(list_children(spark, folder))}"
+    rows.write.mode("errorifexists").parquet(attempt)
+    # Earlier batches are committed, so they can't be retried any more.
+    if batch_id - 1 - _base(spark, target)[1] >= COMPACT_EVERY:
+        current = read_changelog(spark, target, keys, before=batch_id)
+        current.write.mode("errorifexists").parquet(f"{target}/_base/version={batch_id - 1}-{uuid.uuid4().hex[:12]}")
+    handled = f"{target}/_handled/{batch_id}"
+    if on_change and not path_exists(spark, handled):
+        on_change(spark.read.parquet(attempt), batch_id)
+        make_folder(spark, handled)
+
+
+def write_changelog(df: DataFrame, target: str, checkpoint: str, keys: Sequence[str], trigger: dict | None = None,
+                    name: str | None = None, mode: str = "update",
+                    on_change: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Publish the rows that each trigger changed, as :func:`publish_changes` does."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{target}/batch_id={batch_id}")
+        publish_changes(batch, target, batch_id, keys, on_change)
 
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     return _start(writer, trigger, name, df.sparkSession)
 
 
 def read_changelog(spark: SparkSession, target: str, keys: Sequence[str],
-                   schema: T.StructType | None = None) -> DataFrame:
-    """Compact a changelog written by :func:`write_changelog`: the last published row per key.
+                   schema: T.StructType | None = None, before: float = float("inf")) -> DataFrame:
+    """The current rows of a changelog, or those ``before`` some batch: the last published one per key.
 
     When nothing has been published yet and ``schema`` (of the published rows) is given,
     the result is empty with that schema.
     """
-    if schema is not None and not path_exists(spark, target):
+    folder, covered = _base(spark, target)
+    log = changes_after(spark, target, covered, before)
+    if folder is not None:
+        base = spark.read.parquet(folder)
+        log = base.withColumn("batch_id", F.lit(-1)) if log is None else log.unionByName(base.withColumn("batch_id", F.lit(-1)))
+    if log is None:
+        if schema is None:
+            raise FileNotFoundError(f"no complete batch under {target}")
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(target)
     cols = [c for c in log.columns if c not in keys and c != "batch_id"]
     last = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch_id"))
     return log.groupBy(*keys).agg(last.alias("_last")).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in cols])
@@ -142,3 +198,24 @@ def require_inputs(spark: SparkSession, paths: Sequence[str]) -> None:
             missing.append(path)
     if missing:
         raise FileNotFoundError(f"input logs not found: {missing}")
+
+
+def keep_refreshed(spark: SparkSession, starters: Sequence[Callable[[], StreamingQuery]], refresh: Callable[[], None],
+                   seconds: float = 15.0, until: Callable[[], bool] | None = None) -> None:
+    """Run several queries, and ``refresh`` what is built from them every ``seconds``.
+
+    Ends when a query stops, raising its failure, or when ``until`` gives true; all queries are then stopped.
+    """
+    queries = [start() for start in starters]
+    try:
+        while all(query.isActive for query in queries) and not (until and until()):
+            refresh()
+            time.sleep(seconds)
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
+    for query in queries:
+        if query.exception():
+            raise RuntimeError(str(query.exception()))
+    refresh()

@@ -4,16 +4,16 @@ Each input log keeps its own changelog: station records (from captured stop poll
 platform occupancy (from arrivals), entry totals (from turnstile entries) and the
 weather header. All four are order-insensitive aggregates, so they do not depend on
 how the topics interleave or on whether an arrival comes before its station record.
-The board is rebuilt from the current rows of the four changelogs.
+The board is rebuilt from the current rows of the four changelogs, as often as wanted while
+the queries run.
 
-Redelivered copies of a message are dropped with a watermark-bounded de-duplication
-on the message key: state is kept for ``delay`` of event time, long enough to cover
-late landing, and released afterwards.
+Message logs are landed once (:mod:`ledgerline.streaming.ingest`), which drops redelivered
+copies; the aggregates read the landed messages and hold one row per key, not per message.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +30,15 @@ from ledgerline.plans.board import assemble_board
 from ledgerline.plans.stations import accepted_stops, board_stations
 from ledgerline.schemas import (
     ARRIVALS_SCHEMA, DEFAULT_TEMPERATURE, DEFAULT_WEATHER, ENTRIES_SCHEMA, FLAG_ORDER, MESSAGE_KEYS,
-    MESSAGE_ORDER, STOPS_SCHEMA, WEATHER_SCHEMA,
+    MESSAGE_ORDER, STOPS_SCHEMA, TABLE_SCHEMAS,
 )
 from ledgerline.session import prepare, run_folder
 from ledgerline.operators.state import weather_header
+from ledgerline.sinks.tables import read_table_version, write_table
 from ledgerline.sources.logs import read_log
+from ledgerline.streaming.ingest import landed_stream, landed_table, start_landing
 from ledgerline.streaming.runner import (
-    CATCH_UP, read_changelog, require_inputs, run_queries, write_changelog, write_files,
+    CATCH_UP, keep_refreshed, last_batch, read_changelog, require_inputs, run_queries, write_changelog,
 )
 from ledgerline.tables import table_stream_path
 
@@ -53,6 +55,9 @@ WEATHER_STATE_SCHEMA = T.StructType([T.StructField("temperature", T.FloatType())
                                      T.StructField("status", T.StringType())])
 
 
+PLATFORM = ["line", "station_id", "direction"]
+
+
 def message_stream(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
                    delay: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct messages of a landed log read as a stream, with ``event_time`` from ``key_ms``.
@@ -71,16 +76,14 @@ def message_stream(spark: SparkSession, path: str, schema: T.StructType, keys: S
 
 def start_turnstile_ingest(entries: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
                            ) -> StreamingQuery:
-    """Land distinct entry messages as a table partitioned by the UTC day of their key."""
-    rows = entries.select("kafka_partition", "log_offset", "key_ms", "event_time",
-                          F.to_date("event_time").alias("day"), "station_id", "station_name", "line")
-    return write_files(rows, target, checkpoint, trigger, "turnstile_ingest", partition_by=["day"])
+    """Land entry messages once each, as a table partitioned by the UTC day of their key."""
+    return start_landing(entries, target, checkpoint, MESSAGE_KEYS["turnstile_entries"], trigger, "turnstile_ingest")
 
 
 def start_entry_totals(entries: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
                        ) -> StreamingQuery:
     """Publish each station's updated entry total on every trigger."""
-    return write_changelog(count_by_key(entries, ["station_id"], "entries"), target, checkpoint, trigger,
+    return write_changelog(count_by_key(entries, ["station_id"], "entries"), target, checkpoint, ["station_id"], trigger,
                            "entry_totals")
 
 
@@ -92,21 +95,21 @@ def start_hourly_entries(entries: DataFrame, target: str, checkpoint: str, trigg
     """
     counts = windowed_counts(entries, "event_time", "1 hour", ["station_id"], "entries")
     rows = counts.select("station_id", F.col("window_start").alias("hour_start"), "entries")
-    return write_changelog(rows, target, checkpoint, trigger, "hourly_entries")
+    return write_changelog(rows, target, checkpoint, ["station_id", "hour_start"], trigger, "hourly_entries")
 
 
 def start_occupancy(arrivals: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
                     ) -> StreamingQuery:
     """Publish every platform whose last write changed on a trigger (any station, known or not)."""
     writes = platform_writes(arrivals.filter(F.col("line").isin(FLAG_ORDER)))
-    return write_changelog(fold_platform_writes(writes), target, checkpoint, trigger, "occupancy")
+    return write_changelog(fold_platform_writes(writes), target, checkpoint, PLATFORM, trigger, "occupancy")
 
 
 def start_weather(readings: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
                   ) -> StreamingQuery:
     """Publish the weather header whenever a reading arrives."""
     last = latest_reading(readings, MESSAGE_ORDER, {"temperature": DEFAULT_TEMPERATURE, "status": DEFAULT_WEATHER})
-    return write_changelog(last, target, checkpoint, trigger, "weather")
+    return write_changelog(last, target, checkpoint, [], trigger, "weather")
 
 
 def start_station_records(polls: DataFrame, target: str, checkpoint: str, keys: Sequence[str],
@@ -114,7 +117,7 @@ def start_station_records(polls: DataFrame, target: str, checkpoint: str, keys:
     """Upsert labelled station records keyed by ``keys``; the stop with the greatest stop_id wins."""
     labelled = label_by_flags(polls, FLAG_ORDER, "line")
     cols = [c for c in ["station_name", "order", "line"] if c not in keys]
-    return write_changelog(latest_by_key(labelled, list(keys), ["stop_id"], cols), target, checkpoint, trigger,
+    return write_changelog(latest_by_key(labelled, list(keys), ["stop_id"], cols), target, checkpoint, keys, trigger,
                            "station_records")
 
 
@@ -128,18 +131,16 @@ def poll_stream(spark: SparkSession, polls: str, max_files_per_trigger: int | No
 def turnstile_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Entry messages landed once each, by a checkpointed stream, partitioned by day."""
     out = run_folder(spark, "turnstile_ingest")
-    entries = message_stream(spark, table_stream_path(base, "turnstile_entries"), ENTRIES_SCHEMA,
-                             MESSAGE_KEYS["turnstile_entries"])
-    start_turnstile_ingest(entries, f"{out}/entries", f"{out}/checkpoint", CATCH_UP).awaitTermination()
-    return spark.read.parquet(f"{out}/entries").select(
+    land_logs(spark, base, out, ["turnstile_entries"], CATCH_UP)
+    return landed_table(spark, f"{out}/landed/turnstile_entries").withColumn("event_time", epoch_ms_to_time("key_ms")).select(
         "kafka_partition", "log_offset", "key_ms", "event_time", "day", "station_id", "station_name", "line")
 
 
 def entries_per_station_stream(spark: SparkSession, base: str) -> DataFrame:
     """The compacted changelog of per-station entry totals kept by a stream."""
     out = run_folder(spark, "entry_totals")
-    entries = message_stream(spark, table_stream_path(base, "turnstile_entries"), ENTRIES_SCHEMA,
-                             MESSAGE_KEYS["turnstile_entries"])
+    land_logs(spark, base, out, ["turnstile_entries"], CATCH_UP)
+    entries = landed_stream(spark, f"{out}/landed/turnstile_entries", ENTRIES_SCHEMA)
     start_entry_totals(entries, f"{out}/changes", f"{out}/checkpoint", CATCH_UP).awaitTermination()
     return read_changelog(spark, f"{out}/changes", ["station_id"])
 
@@ -147,22 +148,23 @@ def entries_per_station_stream(spark: SparkSession, base: str) -> DataFrame:
 def hourly_entries_per_station_stream(spark: SparkSession, base: str) -> DataFrame:
     """Hourly entries per station kept by a windowed stream over the entry log, compacted."""
     out = run_folder(spark, "hourly_entries")
-    entries = message_stream(spark, table_stream_path(base, "turnstile_entries"), ENTRIES_SCHEMA,
-                             MESSAGE_KEYS["turnstile_entries"])
+    land_logs(spark, base, out, ["turnstile_entries"], CATCH_UP)
+    entries = landed_stream(spark, f"{out}/landed/turnstile_entries", ENTRIES_SCHEMA)
     start_hourly_entries(entries, f"{out}/changes", f"{out}/checkpoint", CATCH_UP).awaitTermination()
     return read_changelog(spark, f"{out}/changes", ["station_id", "hour_start"])
 
 
 def occupancy_from_changelog(spark: SparkSession, changes: str, board: DataFrame) -> DataFrame:
-    held = read_changelog(spark, changes, ["line", "station_id", "direction"], PLATFORM_SCHEMA)
-    return (board_platforms(board).join(held, ["line", "station_id", "direction"], "left")
+    held = read_changelog(spark, changes, PLATFORM, PLATFORM_SCHEMA)
+    return (board_platforms(board).join(held, PLATFORM, "left")
             .select("line", "station_id", "direction", "train_id", "train_status"))
 
 
 def platform_occupancy_stream(spark: SparkSession, base: str) -> DataFrame:
     """Platform occupancy kept by a stream over the arrival log, shown for the board's stations."""
     out = run_folder(spark, "occupancy")
-    arrivals = message_stream(spark, table_stream_path(base, "arrivals"), ARRIVALS_SCHEMA, MESSAGE_KEYS["arrivals"])
+    land_logs(spark, base, out, ["arrivals"], CATCH_UP)
+    arrivals = landed_stream(spark, f"{out}/landed/arrivals", ARRIVALS_SCHEMA)
     start_occupancy(arrivals, f"{out}/changes", f"{out}/checkpoint", CATCH_UP).awaitTermination()
     board = board_stations(accepted_stops(spark, base)).select("line", "station_id")
     return occupancy_from_changelog(spark, f"{out}/changes", board)
@@ -177,22 +179,70 @@ def line_stations_changelog(spark: SparkSession, base: str) -> DataFrame:
     return read_changelog(spark, f"{out}/changes", ["station_id"]).select("station_id", "station_name", "order", "line")
 
 
-def run_board_changelogs(spark: SparkSession, base: str, out: str, trigger: dict | None = None) -> None:
-    """Keep the four changelogs behind the board running until one stops (or all catch up)."""
-    logs = {name: table_stream_path(base, name) for name in ["arrivals", "turnstile_entries", "weather_readings"]}
-    require_inputs(spark, [table_stream_path(base, "stops"), *logs.values()])
-    capture_stop_increment(spark, accepted_stops(spark, base), out)
-    arrivals = message_stream(spark, logs["arrivals"], ARRIVALS_SCHEMA, MESSAGE_KEYS["arrivals"])
-    entries = message_stream(spark, logs["turnstile_entries"], ENTRIES_SCHEMA, MESSAGE_KEYS["turnstile_entries"])
-    readings = message_stream(spark, logs["weather_readings"], WEATHER_SCHEMA, MESSAGE_KEYS["weather_readings"])
+def landing_queries(spark: SparkSession, base: str, out: str, tables: Sequence[str], trigger: dict | None = None
+                    ) -> list[Callable[[], StreamingQuery]]:
+    """Starters of the queries that land message tables under ``out/landed``."""
+    def starter(name: str) -> Callable[[], StreamingQuery]:
+        log = read_log(spark, table_stream_path(base, name), stream=True, schema=TABLE_SCHEMAS[name])
+        return lambda: start_landing(log, f"{out}/landed/{name}", f"{out}/checkpoints/landed-{name}", MESSAGE_KEYS[name],
+                                     trigger, f"land-{name}")
+    return [starter(name) for name in tables]
+
+
+def land_logs(spark: SparkSession, base: str, out: str, tables: Sequence[str], trigger: dict | None = None) -> None:
+    """Land what the message tables hold now."""
+    run_queries(spark, landing_queries(spark, base, out, tables, trigger), drain=True)
+
+
+BOARD_LOGS = ["arrivals", "turnstile_entries", "weather_readings"]
+
+
+def board_queries(spark: SparkSession, out: str, trigger: dict | None = None) -> list[Callable[[], StreamingQuery]]:
+    """Starters of the queries that keep the board's four changelogs from landed messages and stop polls."""
+    arrivals, entries, readings = (landed_stream(spark, f"{out}/landed/{name}", TABLE_SCHEMAS[name]) for name in BOARD_LOGS)
     polls = poll_stream(spark, f"{out}/polls")
-    run_queries(spark, [
+    return [
         lambda: start_station_records(polls, f"{out}/stations", f"{out}/checkpoints/stations",
                                       ["line", "station_id"], trigger),
         lambda: start_occupancy(arrivals, f"{out}/occupancy", f"{out}/checkpoints/occupancy", trigger),
         lambda: start_entry_totals(entries, f"{out}/entries", f"{out}/checkpoints/entries", trigger),
         lambda: start_weather(readings, f"{out}/weather", f"{out}/checkpoints/weather", trigger),
-    ], drain=trigger == CATCH_UP)
+    ]
+
+
+def prepare_board(spark: SparkSession, base: str, out: str) -> None:
+    """Check that the board's inputs exist, and capture the stops that are there."""
+    require_inputs(spark, [table_stream_path(base, name) for name in ["stops", *BOARD_LOGS]])
+    capture_stop_increment(spark, accepted_stops(spark, base), out)
+
+
+def run_board_changelogs(spark: SparkSession, base: str, out: str) -> None:
+    """Bring the four changelogs behind the board up to date with all inputs, then stop."""
+    prepare_board(spark, base, out)
+    land_logs(spark, base, out, BOARD_LOGS, CATCH_UP)
+    run_queries(spark, board_queries(spark, out, CATCH_UP), drain=True)
+
+
+def run_board(spark: SparkSession, base: str, out: str, on_board: Callable[[DataFrame], None], seconds: float = 15.0,
+              trigger: dict | None = None, until: Callable[[], bool] | None = None) -> None:
+    """Keep the board current while its inputs grow, until a query fails or ``until`` gives true.
+
+    Every ``seconds``, newly added stops are captured, and if a changelog has grown, the board is
+    written as the next version of ``out/board`` and passed to ``on_board``.
+    """
+    prepare_board(spark, base, out)
+    shown = []
+
+    def refresh() -> None:
+        capture_stop_increment(spark, accepted_stops(spark, base), out)
+        batches = [last_batch(spark, f"{out}/{name}") for name in ["stations", "occupancy", "entries", "weather"]]
+        if batches[0] >= 0 and batches != shown:
+            write_table(board_from_changelogs(spark, out), f"{out}/board")
+            on_board(read_table_version(spark, f"{out}/board"))
+            shown[:] = batches
+
+    keep_refreshed(spark, landing_queries(spark, base, out, BOARD_LOGS, trigger) + board_queries(spark, out, trigger),
+                   refresh, seconds, until)
 
 
 def current_header(spark: SparkSession, changes: str) -> DataFrame:
@@ -217,7 +267,7 @@ def board_from_changelogs(spark: SparkSession, out: str) -> DataFrame:
 def status_board_incremental(spark: SparkSession, base: str) -> DataFrame:
     """The board rebuilt from streamed changelogs after every input has been read."""
     out = run_folder(spark, "board")
-    run_board_changelogs(spark, base, out, CATCH_UP)
+    run_board_changelogs(spark, base, out)
     return board_from_changelogs(spark, out)
 
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.state import occupancy
 from ledgerline.plans import incidents as inc
-from ledgerline.schemas import ARRIVALS_SCHEMA, CALL_FEED_SCHEMA
+from ledgerline.schemas import ARRIVALS_SCHEMA, CALL_FEED_SCHEMA, ENTRIES_SCHEMA, STOPS_SCHEMA
+from ledgerline.sources.logs import read_log
 from ledgerline.streaming import incidents as si
 from ledgerline.streaming import transit as tr
-from ledgerline.streaming.runner import CATCH_UP, read_changelog, read_snapshot
+from ledgerline.streaming.ingest import land_batch, landed_table, start_landing
+from ledgerline.streaming.runner import CATCH_UP, publish_changes, read_changelog, read_snapshot
 from tests.conftest import rows_of_spark, scale_dir
 
 
@@ -157,21 +159,83 @@ def test_entry_totals_changelog_survives_restart_and_counts_copies_once(spark, s
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
-def test_changelog_compaction_keeps_the_last_published_value(spark, scratch_dir):
-    target = f"{scratch_dir}/changes"
-    spark.createDataFrame([(1, 1), (2, 5)], "station_id long, entries long").write.parquet(f"{target}/batch_id=0")
-    spark.createDataFrame([(1, 3)], "station_id long, entries long").write.parquet(f"{target}/batch_id=1")
-    # A retried batch overwrites its own folder with the same rows.
-    spark.createDataFrame([(1, 3)], "station_id long, entries long").write.mode("overwrite").parquet(
-        f"{target}/batch_id=1")
+def test_a_retried_batch_replaces_its_changes(spark, scratch_dir):
+    target, seen = f"{scratch_dir}/changes", []
+
+    def publish(batch_id, rows):
+        publish_changes(spark.createDataFrame(rows, "station_id long, entries long"), target, batch_id, ["station_id"],
+                        lambda changed, number: seen.append((number, sorted(map(tuple, changed.collect())))))
+
+    publish(0, [(1, 1), (2, 5)])
+    publish(1, [(1, 3), (3, 9)])
+    publish(1, [(1, 4)])
+    # An attempt that a crash cut off has no success marker.
+    spark.createDataFrame([(2, 77)], "station_id long, entries long").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{target}/batch_id=1/attempt=2")
     got = {r.station_id: r.entries for r in read_changelog(spark, target, ["station_id"]).collect()}
-    assert got == {1: 3, 2: 5}
+    assert got == {1: 4, 2: 5}
+    # The caller's function gets every batch once.
+    assert seen == [(0, [(1, 1), (2, 5)]), (1, [(1, 3), (3, 9)])]
+
+
+def test_a_compacted_changelog_is_read_from_its_base(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("ledgerline.streaming.runner.COMPACT_EVERY", 3)
+    target = f"{scratch_dir}/changes"
+    for i in range(9):
+        publish_changes(spark.createDataFrame([(i % 4, i)], "station_id long, entries long"), target, i, ["station_id"])
+    log = read_changelog(spark, target, ["station_id"])
+    assert {r.station_id: r.entries for r in log.collect()} == {0: 8, 1: 5, 2: 6, 3: 7}
+    read = {name.split("batch_id=")[1].split("/")[0] for name in log.inputFiles() if "batch_id=" in name}
+    assert read == {"6", "7", "8"} and any("_base" in name for name in log.inputFiles())
+
+
+def test_late_messages_land_once_and_copies_do_not(spark, scratch_dir):
+    day = 86_400_000
+    rows = lambda *messages: spark.createDataFrame([(key, 0, offset, 1, "Hub", None) for key, offset in messages], ENTRIES_SCHEMA)
+    target, keys = f"{scratch_dir}/landed", ["kafka_partition", "log_offset"]
+    land_batch(rows((5 * day, 1), (5 * day, 1), (4 * day, 2)), target, keys, 0)
+    # Three days late: one new message, and copies of landed ones.
+    land_batch(rows((8 * day, 3), (5 * day, 4), (5 * day, 1), (4 * day, 2)), target, keys, 1)
+    # A retry of the batch, as after a crash before its commit.
+    land_batch(rows((8 * day, 3), (5 * day, 4), (5 * day, 1), (4 * day, 2)), target, keys, 1)
+    assert sorted(r.log_offset for r in landed_table(spark, target).collect()) == [1, 2, 3, 4]
+
+
+def test_landing_keeps_no_state(spark, scratch_dir):
+    log = read_log(spark, f"{scale_dir('sf0.001')}/turnstile_entries.{{parquet}}", stream=True, schema=ENTRIES_SCHEMA)
+    query = start_landing(log, f"{scratch_dir}/landed", f"{scratch_dir}/ckpt", ["kafka_partition", "log_offset"], CATCH_UP)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"] == []
+
+
+def test_the_board_follows_new_stops_and_arrivals_while_it_runs(spark, scratch_dir):
+    source, base, out = scale_dir("sf0.001"), f"{scratch_dir}/tables", f"{scratch_dir}/board"
+    for name in ["stops", *tr.BOARD_LOGS]:
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{base}/{name}.parquet")
+    # A made-up stop, station and train.
+    stop = (999_999, "N", "New", "New", "New (Red)", 999_999, 999, True, False, False)
+    move = (4_000_000_000_000, "metro.station.arrivals.new", 0, 10 ** 9, 999_999, "RL99999", "a", "red", "in_service", None, None)
+    boards = []
+
+    def show(board):
+        boards.append({r.station_id: r.train_a for r in board.collect()})
+        if len(boards) == 1:
+            spark.createDataFrame([stop], STOPS_SCHEMA).write.mode("append").parquet(f"{base}/stops.parquet")
+            spark.createDataFrame([move], ARRIVALS_SCHEMA).write.mode("append").parquet(f"{base}/arrivals.parquet")
+
+    limit = time.monotonic() + 120
+    tr.run_board(spark, base, out, show, seconds=0.5, trigger={"processingTime": "1 second"},
+                 until=lambda: time.monotonic() > limit or bool(boards) and boards[-1].get(999_999) == "RL99999")
+    assert 999_999 not in boards[0] and boards[-1][999_999] == "RL99999"
+    from ledgerline.plans.board import status_board
+    tr.run_board_changelogs(spark, base, out)
+    assert rows_of_spark(tr.board_from_changelogs(spark, out)) == rows_of_spark(status_board(spark, base))
 
 
 def test_board_inputs_must_exist(spark, scratch_dir):
     import pytest
     with pytest.raises(FileNotFoundError):
-        tr.run_board_changelogs(spark, os.path.join(scratch_dir, "nowhere"), f"{scratch_dir}/out", CATCH_UP)
+        tr.run_board_changelogs(spark, os.path.join(scratch_dir, "nowhere"), f"{scratch_dir}/out")
 
 
 def test_incident_job_restart_resumes_both_reports(spark, scratch_dir):
@@ -207,11 +271,11 @@ def test_board_changelogs_resume_after_restart(spark, scratch_dir):
     for name in logs:
         frames[name].filter(F.col("key_ms") <= cuts[name]).write.parquet(f"{base}/{name}.parquet")
     out = f"{scratch_dir}/board"
-    tr.run_board_changelogs(spark, base, out, CATCH_UP)
+    tr.run_board_changelogs(spark, base, out)
     first_mark = tr.read_mark(spark, f"{out}/stop_mark")
     for name in logs:
         frames[name].filter(F.col("key_ms") > cuts[name]).write.mode("append").parquet(f"{base}/{name}.parquet")
-    tr.run_board_changelogs(spark, base, out, CATCH_UP)
+    tr.run_board_changelogs(spark, base, out)
     assert tr.read_mark(spark, f"{out}/stop_mark") == first_mark
     got = tr.board_from_changelogs(spark, out)
     assert rows_of_spark(got) == rows_of_spark(status_board(spark, source))
@@ -232,7 +296,7 @@ def test_board_shows_default_weather_when_no_reading_arrived(spark, scratch_dir)
     empty = spark.read.parquet(f"{source}/weather_readings.parquet").limit(0)
     empty.write.parquet(f"{base}/weather_readings.parquet")
     out = f"{scratch_dir}/board"
-    tr.run_board_changelogs(spark, base, out, CATCH_UP)
+    tr.run_board_changelogs(spark, base, out)
     rows = tr.board_from_changelogs(spark, out).select("temperature", "weather").distinct().collect()
     assert [(r.temperature, r.weather) for r in rows] == [(70, "Sunny")]
 
@@ -245,14 +309,14 @@ def test_turnstile_ingest_lands_each_message_once_across_restarts(spark, scratch
     entries.filter(F.col("key_ms") <= cut).write.parquet(log)
 
     def run():
-        stream = tr.message_stream(spark, log, entries.schema, ["kafka_partition", "log_offset"])
+        stream = read_log(spark, log, stream=True, schema=entries.schema)
         tr.start_turnstile_ingest(stream, f"{scratch_dir}/landed", f"{scratch_dir}/ckpt", CATCH_UP).awaitTermination()
 
     run()
     # The later part repeats the messages near the cut, as a redelivery would.
     entries.filter(F.col("key_ms") >= cut - 3_600_000).write.mode("append").parquet(log)
     run()
-    landed = spark.read.parquet(f"{scratch_dir}/landed")
+    landed = landed_table(spark, f"{scratch_dir}/landed")
     assert landed.count() == landed.select("kafka_partition", "log_offset").distinct().count()
     want = entries.dropDuplicates(["kafka_partition", "log_offset"]).select("kafka_partition", "log_offset")
     assert rows_of_spark(landed.select("kafka_partition", "log_offset")) == rows_of_spark(want)
