@@ -132,3 +132,24 @@ def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     return (local.join(carry, [*keys, "_bucket"])
                  .withColumn(out, F.greatest("_local", "_carry"))
                  .drop("_bucket", "_local", "_carry"))
+
+
+def with_next_event(rows: DataFrame, events: DataFrame, keys: Sequence[str], at: str, width: int, out: str) -> DataFrame:
+    """Add to each row the earliest ``at`` of the ``events`` of its keys that isn't before its own, or null.
+
+    An as-of join that splits hot keys by time: rows and events are sorted together within buckets of
+    ``width``. Rows with no later event in their bucket take the first event of the next bucket that has
+    one, from a table with one row per key and bucket. Keys must not be null.
+    """
+    bucket = F.floor(F.col(at) / width).alias("_bucket")
+    first = events.groupBy(*keys, bucket).agg(F.min(at).alias("_first"))
+    seats = rows.select(*keys, bucket).distinct().join(first, [*keys, "_bucket"], "full")
+    later = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
+    carry = seats.select(*keys, "_bucket", F.min("_first").over(later).alias("_carry"))
+    marked = rows.withColumn("_event", F.lit(None).cast(events.schema[at].dataType)).unionByName(
+        events.select(*keys, at, F.col(at).alias("_event")), allowMissingColumns=True)
+    # At equal times, the event comes last, so that the row finds it.
+    order = Window.partitionBy(*keys, "_bucket").orderBy(F.col(at), F.col("_event").asc_nulls_first())
+    inside = F.min("_event").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    found = marked.withColumn("_bucket", bucket).withColumn("_next", inside).filter(F.col("_event").isNull())
+    return found.join(carry, [*keys, "_bucket"]).withColumn(out, F.coalesce("_next", "_carry")).select(*rows.columns, out)
