@@ -18,7 +18,8 @@ import argparse
 from pyspark.sql import DataFrame
 
 from ledgerline.plans import (
-    arrivals, board, classifier, demand, entries, forecast, incidents, landing, stations, weather,
+    arrivals, board, classifier, demand, entries, followup, forecast, health, incidents, landing, lateness, ridership, stations, trains,
+    waits, weather,
 )
 from ledgerline.session import build_session
 from ledgerline.streaming import incidents as incident_streams
@@ -27,7 +28,8 @@ from ledgerline.streaming.runner import CATCH_UP, PROCESSING_TRIGGER
 from ledgerline.sinks.tables import write_table
 from ledgerline.tables import read_table, table_stream_path
 
-MODULES = [incidents, stations, arrivals, entries, weather, demand, board, landing, forecast, classifier]
+MODULES = [incidents, stations, arrivals, entries, weather, demand, board, landing, forecast, classifier, followup, health, lateness,
+           ridership, trains, waits]
 
 
 def report_functions() -> dict:

@@ -39,9 +39,13 @@ def display_label(col: str | Column, title: bool = False) -> Column:
 
 
 def entity_code(group: str | Column, number: str | Column) -> Column:
-    """Code of an entity in a group: upper-case initial of the group, 'L', number of at least 3 digits."""
+    """Code of an entity in a group: upper-case initial of the group, 'L', number of at least 3 digits.
+
+    ``number`` may be text of any number of digits.
+    """
+    digits = _c(number).cast("string")
     return F.concat(F.upper(F.substring(_c(group), 1, 1)), F.lit("L"),
-                    F.format_string("%03d", _c(number)))
+                    F.lpad(digits, F.greatest(F.length(digits), F.lit(3)), F.lit("0")))
 
 
 def map_values(col: str | Column, mapping: Mapping[str, str], default: str | None) -> Column:

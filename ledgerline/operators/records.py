@@ -25,11 +25,13 @@ def parse_json_column(df: DataFrame, schema: T.StructType, value: str = "value",
     array or a scalar) leaves ``<into>_ok`` false instead of failing the job.
     """
     # Spark ignores what follows a complete value. So the text is parsed as an element of an array
-    # with an empty object behind it: both are found only if the text is one whole value.
+    # that ends with the text's own hash: both are found only if the text is one whole value.
     text = F.btrim(F.col(value).cast("string"), F.lit(" \t\r\n"))
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    end = F.xxhash64(text).cast("string")
+    ended = T.StructType([*schema.fields, T.StructField("_end", T.StringType())])
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"'), end, F.lit('"}]')), T.ArrayType(ended), {"allowSingleQuotes": "false"})
     is_object = ((F.size("_elements") == 2) & F.get("_elements", F.lit(0)).isNotNull()
-                 & text.startswith("{") & text.endswith("}"))
+                 & (F.get("_elements", F.lit(1))["_end"] == end) & text.startswith("{") & text.endswith("}"))
     # The parse goes through a one-element generator so that it runs once per row: a plain
     # projection would be copied into every filter pushed below it.
     once = df.select("*", F.explode(F.array(parsed)).alias("_elements"))

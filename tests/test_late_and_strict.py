@@ -32,7 +32,8 @@ def test_late_message_counts_once_after_a_restart(spark, scratch_dir):
 
 def test_only_one_whole_object_parses(spark):
     good = ['{"a":"1"}', '\t\n {"a":"1"}\r\n', '{"a":null}', "{}", '{"b":[{"c":"}"}]}']
-    bad = ['{"a":"1"} xx}', '{"a":"1"}{"a":"2"}', '{"a":"1"},{"a":"2"}', "{'a':'1'}", '{"a":"1"', '["a"]', "1", "", None, "null", '{"a":"1"}] x}']
+    bad = ['{"a":"1"} xx}', '{"a":"1"}{"a":"2"}', '{"a":"1"},{"a":"2"}', "{'a':'1'}", '{"a":"1"', '["a"]', "1", "", None, "null", '{"a":"1"}] x}',
+           '{"a":"1"},{}]}', '{"a":"1"},{}] x }', '{"a":"1"},{"_end":"1"}]}']
     df = spark.createDataFrame([(v,) for v in good + bad], "value string")
     parsed = parse_json_column(df, T.StructType([T.StructField("a", T.StringType())])).collect()
     assert {r.value for r in parsed if r._parsed_ok} == set(good)
