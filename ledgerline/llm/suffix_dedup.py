@@ -2,9 +2,10 @@
 
 Every string of ``LENGTH`` bytes has a key: the smallest hash of its ``GRAM``-byte pieces. Neighbouring
 strings mostly share it, so texts are cut into stretches of equal key, about one for 17 bytes. A first
-pass finds keys that two documents have; a second one brings the stretches under these keys together.
-There the suffixes are sorted deep-shallow: by eight bytes at a time down to a shallow depth, and
-by a blind trie where longer prefixes agree. Equal strings then lie side by side, and the
+pass finds keys that stand in several texts; a second one brings the stretches under these keys together.
+Where all stretches of a key are equal, the smallest document id decides and no bytes are sent. For the
+others the suffixes are sorted deep-shallow: by eight bytes at a time down to a shallow depth, and
+by a blind trie where longer prefixes agree. Equal strings then lie side by side, and again the
 smallest document id among them decides which stay.
 """
 
@@ -15,18 +16,21 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.text_kernels import blocks, hash_ranges, mix, text_bytes
+from ledgerline.sinks.tables import materialize
 
 LENGTH = 50
 GRAM = 16
 STRETCH = LENGTH - GRAM + 1
 SHALLOW = 2
-FILTER_BITS = 1 << 27
+FILTER_BITS = 1 << 28
 GROUP_BYTES = 1 << 24
+SORTED_STRINGS = 200_000
 
 
 def string_keys(data: np.ndarray) -> np.ndarray:
@@ -59,37 +63,75 @@ def stretches(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def _find_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every key of every text once."""
+    """Every key of every text, once for each form (a hash of the stretch) that it has there.
+
+    Both keep 40 bits, to send less. Keys taken for one only cost work; two forms of one key that
+    agree in 40 bits would lose a repeat, at odds of one in 10^12 for each key.
+    """
     for batch in batches:
         data, at = text_bytes(batch.column("text"))
         for a, b in blocks(at):
-            text, _, _, key = stretches(data[at[a]:at[b]], at[a:b + 1] - at[a])
-            one = np.unique(key + mix(text.astype(np.uint64)), return_index=True)[1]
-            yield pa.RecordBatch.from_arrays([pa.array(key[one].view(np.int64)), batch.column("place").take(pa.array(text[one] + a))], ["key", "place"])
+            part = data[at[a]:at[b]]
+            text, start, count, key = stretches(part, at[a:b + 1] - at[a])
+            form = hash_ranges(part, start, start + count + LENGTH - 1)
+            one = np.unique(mix(key + mix(text.astype(np.uint64))) ^ form, return_index=True)[1]
+            yield pa.RecordBatch.from_arrays([pa.array((key[one] & np.uint64((1 << 40) - 1)).view(np.int64)),
+                                              pa.array((form[one] >> np.uint64(24)).view(np.int64))], ["key", "form"])
 
 
 def _shared_stretches(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    """The bytes of stretches whose key some other text may have; equal stretches of later texts of a block go as resolved."""
-    bits = np.frombuffer(shared.value, np.uint8)
+    """Stretches whose key some other text may have, with their bytes if the key has several forms.
+
+    Of equal stretches in a block, only those of the smallest document go this way. The others are known
+    to be repeats, and go as ranges with null ``bytes``.
+    """
     for batch in batches:
         data, at = text_bytes(batch.column("text"))
-        places = batch.column("place").to_numpy()
+        places, rows = batch.column("place").to_numpy(), batch.column("row").to_numpy()
         for a, b in blocks(at):
             part, own = data[at[a]:at[b]], at[a:b + 1] - at[a]
             text, start, count, key = stretches(part, own)
-            bit = key % np.uint64(FILTER_BITS)
-            kept = np.flatnonzero(bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
-            text, start, count, key = text[kept], start[kept], count[kept], key[kept]
-            end = start + count + LENGTH - 1
-            place = places[text + a]
+            slot = key % np.uint64(FILTER_BITS // 2) * np.uint64(2)
+            mixed = has_bit(shared.value, slot + np.uint64(1))
+            kept = np.flatnonzero(mixed | has_bit(shared.value, slot))
+            text, start, count, key, mixed = text[kept], start[kept], count[kept], key[kept], mixed[kept]
+            end, place = start + count + LENGTH - 1, places[text + a]
             done = place > least_of_equals(hash_ranges(part, start, end) ^ key, place)
-            size = np.where(done, 0, end - start)
+            who, begin, stop = join_ranges(text[done], start[done], end[done])
+            yield _stretch_batch(rows[who + a], rows[who + a], places[who + a], begin - own[who], stop - begin - LENGTH + 1, pa.nulls(len(who), pa.binary()))
+            text, start, count, key, end, place = (x[~done] for x in (text, start, count, key, end, place))
+            size = np.where(mixed[~done], end - start, 0)
             offsets = np.concatenate([[0], np.cumsum(size)])
             held = part[np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], size)]
             strings = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(held)])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), batch.column("row").take(pa.array(text + a)), pa.array(place),
-                 pa.array(start - own[text]), pa.array(count), strings], ["key", "row", "place", "start", "count", "bytes"])
+            yield _stretch_batch(key.view(np.int64), rows[text + a], place, start - own[text], count, strings)
+
+
+def _stretch_batch(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], ["key", "row", "place", "start", "count", "bytes"])
+
+
+def has_bit(bits: bytes, number: np.ndarray) -> np.ndarray:
+    """Whether the bits of these numbers are set in a bitmap."""
+    return (np.frombuffer(bits, np.uint8)[number >> np.uint64(3)] >> (number & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def collect_bits(numbers: DataFrame) -> bytes:
+    """A bitmap of ``FILTER_BITS`` bits (32 MB) of the numbers in column ``bit``, from 0."""
+    bit = F.col("bit") + 1
+    maps = numbers.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bits = bytearray(FILTER_BITS // 8)
+    for row in maps.toLocalIterator():
+        bits[(row.bucket - 1) * 4096:row.bucket * 4096] = row.bits
+    return bytes(bits)
+
+
+def join_ranges(who: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges sorted by owner and begin, with those that touch or overlap made one."""
+    new = np.ones(len(who), bool)
+    new[1:] = (who[1:] != who[:-1]) | (begin[1:] > end[:-1])
+    head = np.flatnonzero(new)
+    return who[head], begin[head], np.maximum.reduceat(end, head) if len(head) else end
 
 
 def least_of_equals(value: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -172,41 +214,48 @@ def _repeats(table: pa.Table) -> pa.Table:
     """Byte ranges that repeat an earlier text, among the stretches of some keys."""
     key, place, start, count = (table.column(c).to_numpy() for c in ("key", "place", "start", "count"))
     strings = table.column("bytes").combine_chunks() if table.num_rows else pa.array([], pa.binary())
+    done = strings.is_null().to_numpy(zero_copy_only=False)
     data, at = text_bytes(strings.cast(pa.binary()).view(pa.string()))
-    done = np.diff(at) == 0
-    held = ~done
-    least = least_of_equals(np.where(held, hash_ranges(data, at[:-1], at[1:]) ^ key.view(np.uint64), mix(np.arange(len(key), dtype=np.uint64))), place)
-    done |= held & (place > least)
+    # Stretches without bytes are equal if their keys are.
+    open_ = np.flatnonzero(~done)
+    done[open_] = place[open_] > least_of_equals(hash_ranges(data, at[open_], at[open_ + 1]) ^ key[open_].view(np.uint64), place[open_])
     # What is left needs a look inside, unless all of it under one key is of one text.
-    left = np.flatnonzero(~done)
+    left = np.flatnonzero(~done & (np.diff(at) > 0))
     group = np.unique(key[left], return_inverse=True)[1]
     low, high = np.full(len(left), np.iinfo(np.int64).max), np.full(len(left), np.iinfo(np.int64).min)
     np.minimum.at(low, group, place[left]), np.maximum.at(high, group, place[left])
     left = left[low[group] < high[group]]
     left = left[np.argsort(key[left], kind="stable")]
     rows, begins, ends = [np.flatnonzero(done)], [start[done]], [start[done] + count[done] + LENGTH - 1]
-    edges = np.flatnonzero(np.diff(key[left], prepend=0, append=0)) if len(left) else []
-    first = 0
-    for edge in [*edges[1:], *([len(left)] if len(left) else [])]:
-        if edge > first and (count[left[first:edge]].sum() >= 200_000 or edge == len(left)):
-            part = left[first:edge]
-            owner = np.repeat(part, count[part])
-            inside = np.arange(len(owner)) - np.repeat(np.cumsum(count[part]) - count[part], count[part])
-            order, equal = sort_suffixes(data, at[owner] + inside)
-            smallest = np.full(equal[-1] + 1, np.iinfo(np.int64).max)
-            np.minimum.at(smallest, equal, place[owner[order]])
-            later = order[place[owner[order]] > smallest[equal]]
-            rows.append(owner[later]), begins.append(start[owner[later]] + inside[later]), ends.append(begins[-1] + LENGTH)
-            first = edge
+    for part in _parts(key[left], count[left]):
+        part = left[part]
+        owner = np.repeat(part, count[part])
+        inside = np.arange(len(owner)) - np.repeat(np.cumsum(count[part]) - count[part], count[part])
+        # A frequent key's strings are sorted in several turns; equal ones share theirs.
+        turns = len(owner) // (2 * SORTED_STRINGS) + 1
+        turn = hash_ranges(data, at[owner] + inside, at[owner] + inside + LENGTH) % np.uint64(turns) if turns > 1 else np.zeros(len(owner), np.uint64)
+        for n in range(turns):
+            who, where = owner[turn == n], inside[turn == n]
+            if len(who):
+                order, equal = sort_suffixes(data, at[who] + where)
+                smallest = np.full(equal[-1] + 1, np.iinfo(np.int64).max)
+                np.minimum.at(smallest, equal, place[who[order]])
+                later = order[place[who[order]] > smallest[equal]]
+                rows.append(who[later]), begins.append(start[who[later]] + where[later]), ends.append(begins[-1] + LENGTH)
     row, begin, end = map(np.concatenate, (rows, begins, ends))
     who = table.column("row").to_numpy()[row]
     order = np.lexsort([begin, who])
-    who, begin, end = who[order], begin[order], end[order]
-    # Ranges that follow one another by at most a stretch's step are joined, to send fewer rows.
-    new = np.ones(len(who), bool)
-    new[1:] = (who[1:] != who[:-1]) | (begin[1:] > end[:-1])
-    head = np.flatnonzero(new)
-    return pa.table({"row": who[head], "begin": begin[head], "end": np.maximum.reduceat(end, head) if len(head) else end})
+    return pa.table(dict(zip(("row", "begin", "end"), join_ranges(who[order], begin[order], end[order]))))
+
+
+def _parts(key: np.ndarray, count: np.ndarray) -> Iterator[slice]:
+    """Slices of whole keys with about ``SORTED_STRINGS`` strings each; ``key`` is sorted."""
+    edges = np.append(np.flatnonzero(key[1:] != key[:-1]) + 1, len(key))
+    total, first = np.concatenate([[0], np.cumsum(count)]), 0
+    for edge in edges:
+        if edge > first and (total[edge] - total[first] >= SORTED_STRINGS or edge == len(key)):
+            yield slice(first, edge)
+            first = edge
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,19 +288,21 @@ def remove_repeats(docs: DataFrame, carried: tuple[str, ...] = ("*",)) -> DataFr
     spark = docs.sparkSession
     rows = docs.select(F.struct(*carried).alias("doc"), F.coalesce("text", F.lit("")).alias("text"),
                        F.coalesce("doc_id", F.lit(2 ** 63 - 1)).alias("place")).withColumn("row", F.xxhash64("place", "text"))
-    keys = rows.select("text", "place").mapInArrow(_find_keys, "key long, place long").groupBy("key") \
-               .agg(F.min("place").alias("low"), F.max("place").alias("high")).filter("low < high")
-    # A bitmap of 16 MB tells most keys that only one document has.
-    bit = F.pmod("key", F.lit(FILTER_BITS)) + 1
-    maps = keys.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    bits = bytearray(FILTER_BITS // 8)
-    for row in maps.toLocalIterator():
-        bits[(row.bucket - 1) * 4096:row.bucket * 4096] = row.bits
-    shared = rows.select("text", "place", "row").mapInArrow(partial(_shared_stretches, shared=spark.sparkContext.broadcast(bytes(bits))),
-                                                            "key long, row long, place long, start long, count long, bytes binary")
+    keys = rows.select("text").mapInArrow(_find_keys, "key long, form long") \
+               .groupBy("key").agg(F.count("*").alias("n"), F.min("form").alias("low"), F.max("form").alias("high")).filter("n > 1")
+    # Two bits for a key: it has one form, or several.
+    shared = spark.sparkContext.broadcast(collect_bits(keys.select((F.col("key") % (FILTER_BITS // 2) * 2 + (F.col("low") < F.col("high")).cast("int")).alias("bit"))))
+    found = rows.select("text", "place", "row").mapInArrow(partial(_shared_stretches, shared=shared),
+                                                           "key long, row long, place long, start long, count long, bytes binary")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    group = F.pmod(F.xxhash64("key", F.when(F.length("bytes") == 0, F.col("row"))), F.lit(size // GROUP_BYTES + 1))
-    ranges = shared.withColumn("group", group).groupBy("group").applyInArrow(lambda table: _repeats(table), "row long, begin long, end long") \
-                   .groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
-    joined = rows.join(ranges, "row", "left").select("doc", "text", "ranges")
-    return joined.mapInArrow(_remove, f"doc {rows.schema['doc'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
+    group = F.pmod(F.xxhash64("key"), F.lit(size // GROUP_BYTES + 1))
+    ranges = materialize(found.withColumn("group", group).groupBy("group").applyInArrow(lambda table: _repeats(table), "row long, begin long, end long")
+                              .groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("ranges")), "repeated-bytes")
+    # Only texts that lose something (and a few others, as the bitmap is coarse) are shuffled to meet their ranges.
+    losing = spark.sparkContext.broadcast(collect_bits(ranges.select(F.pmod("row", F.lit(FILTER_BITS)).alias("bit"))))
+    loses = F.pandas_udf(lambda row: pd.Series(has_bit(losing.value, row.to_numpy().view(np.uint64) % np.uint64(FILTER_BITS))), "boolean")
+    marked = rows.withColumn("loses", loses("row"))
+    changed = marked.filter("loses").join(ranges, "row", "left").select("doc", "text", "ranges")
+    same = marked.filter("not loses").select("doc", "text", F.lit(None).cast(ranges.schema["ranges"].dataType).alias("ranges"))
+    return changed.union(same).mapInArrow(
+        _remove, f"doc {rows.schema['doc'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")

@@ -4,7 +4,9 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 
+from ledgerline.llm import suffix_dedup
 from ledgerline.llm.suffix_dedup import LENGTH, remove_repeats, sort_suffixes
 
 
@@ -51,3 +53,16 @@ def test_suffixes_are_sorted():
     strings = [data[s:s + LENGTH].tobytes() for s in start[order]]
     assert strings == sorted(strings)
     assert [a == b for a, b in zip(group, group[1:])] == [a == b for a, b in zip(strings, strings[1:])]
+
+
+def test_frequent_keys_are_sorted_in_turns(monkeypatch):
+    draw = random.Random(8)
+    common = "".join(draw.choice("abcdefgh ") for _ in range(70))
+    texts = [draw.choice("xyz") * draw.randrange(20) + common[draw.randrange(9):] + str(draw.randrange(9)) * 30 for _ in range(300)]
+    numbers = pa.array(range(len(texts)), pa.int64())
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), numbers, numbers], ["text", "place", "row"])
+    all_shared = type("Shared", (), {"value": b"\xff" * (suffix_dedup.FILTER_BITS // 8)})
+    table = pa.Table.from_batches(suffix_dedup._shared_stretches([batch], all_shared))
+    at_once = suffix_dedup._repeats(table)
+    monkeypatch.setattr(suffix_dedup, "SORTED_STRINGS", 50)
+    assert at_once.num_rows > 200 and suffix_dedup._repeats(table).equals(at_once)
