@@ -16,7 +16,6 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +29,8 @@ STRETCH = LENGTH - GRAM + 1
 SHALLOW = 2
 FILTER_BITS = 1 << 28
 GROUP_BYTES = 1 << 24
+STEP_BYTES = 1 << 20
+KEY_BITS = 40
 SORTED_STRINGS = 200_000
 
 
@@ -62,21 +63,63 @@ def stretches(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return text[start], start, count, keys[start]
 
 
-def _find_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every key of every text, once for each form (a hash of the stretch) that it has there.
+def _find_keys(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Every key of every text, with each form (a hash of the stretch) that it has there, packed by range of keys.
 
     Both keep 40 bits, to send less. Keys taken for one only cost work; two forms of one key that
     agree in 40 bits would lose a repeat, at odds of one in 10^12 for each key.
     """
     for batch in batches:
         data, at = text_bytes(batch.column("text"))
-        for a, b in blocks(at):
+        found = [np.zeros((2, 0), np.uint64)]
+        for a, b in blocks(at, STEP_BYTES):
             part = data[at[a]:at[b]]
             text, start, count, key = stretches(part, at[a:b + 1] - at[a])
             form = hash_ranges(part, start, start + count + LENGTH - 1)
             one = np.unique(mix(key + mix(text.astype(np.uint64))) ^ form, return_index=True)[1]
-            yield pa.RecordBatch.from_arrays([pa.array((key[one] & np.uint64((1 << 40) - 1)).view(np.int64)),
-                                              pa.array((form[one] >> np.uint64(24)).view(np.int64))], ["key", "form"])
+            found.append(np.stack([mix(key[one]), form[one]]) >> np.uint64(64 - KEY_BITS))
+        key, form, first, last = outer_forms(*np.concatenate(found, axis=1))
+        # Two rows tell of a key that it stands in several texts, and whether it has several forms.
+        kept = np.unique(np.concatenate([first, last]))
+        key, form = key[kept], form[kept]
+        cut = np.searchsorted(key * np.uint64(parts) >> np.uint64(KEY_BITS), np.arange(parts + 1))
+        filled = np.flatnonzero(np.diff(cut))
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array([pack_keys(key[cut[i]:cut[i + 1]], form[cut[i]:cut[i + 1]]) for i in filled], pa.binary())],
+                                         ["part", "packed"])
+
+
+def outer_forms(key: np.ndarray, form: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Both columns sorted, and where each key has its first and its last form."""
+    order = np.lexsort([form, key])
+    key, form = key[order], form[order]
+    first = np.flatnonzero(np.diff(key, prepend=~key[:1]))
+    return key, form, first, np.append(first[1:], len(key))[:len(first)] - 1
+
+
+def pack_keys(key: np.ndarray, form: np.ndarray) -> bytes:
+    """The low bytes of both columns, place by place, as sorted keys compress well so."""
+    return b"".join(x.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BITS // 8].T.tobytes() for x in (key, form))
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    """Keys and forms, as two rows."""
+    planes = np.frombuffer(packed, np.uint8).reshape(2, KEY_BITS // 8, -1)
+    out = np.zeros((2, planes.shape[2], 8), np.uint8)
+    out[:, :, :KEY_BITS // 8] = planes.transpose(0, 2, 1)
+    return out.view("<u8")[:, :, 0].astype(np.uint64)
+
+
+def _mark_keys(table: pa.Table) -> pa.Table:
+    """For each key of several texts the number of a bit: an even one if it has one form, else the odd one after it."""
+    key, form, first, last = outer_forms(*np.concatenate([unpack_keys(x.as_py()) for x in table.column("packed")], axis=1))
+    shared = first < last
+    bit = key_bit(key[first[shared]]) + (form[first[shared]] != form[last[shared]])
+    return pa.table({"bit": np.unique(bit).view(np.int64)})
+
+
+def key_bit(key: np.ndarray) -> np.ndarray:
+    """The first of the two bits of a key of ``KEY_BITS`` bits."""
+    return key // np.uint64((1 << KEY_BITS) // (FILTER_BITS // 2)) * np.uint64(2)
 
 
 def _shared_stretches(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
@@ -88,12 +131,12 @@ def _shared_stretches(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.
     for batch in batches:
         data, at = text_bytes(batch.column("text"))
         places, rows = batch.column("place").to_numpy(), batch.column("row").to_numpy()
-        for a, b in blocks(at):
+        for a, b in blocks(at, STEP_BYTES):
             part, own = data[at[a]:at[b]], at[a:b + 1] - at[a]
             text, start, count, key = stretches(part, own)
-            slot = key % np.uint64(FILTER_BITS // 2) * np.uint64(2)
-            mixed = has_bit(shared.value, slot + np.uint64(1))
-            kept = np.flatnonzero(mixed | has_bit(shared.value, slot))
+            bit = key_bit(mix(key) >> np.uint64(64 - KEY_BITS))
+            mixed = has_bit(shared.value, bit + np.uint64(1))
+            kept = np.flatnonzero(mixed | has_bit(shared.value, bit))
             text, start, count, key, mixed = text[kept], start[kept], count[kept], key[kept], mixed[kept]
             end, place = start + count + LENGTH - 1, places[text + a]
             done = place > least_of_equals(hash_ranges(part, start, end) ^ key, place)
@@ -288,19 +331,18 @@ def remove_repeats(docs: DataFrame, carried: tuple[str, ...] = ("*",)) -> DataFr
     spark = docs.sparkSession
     rows = docs.select(F.struct(*carried).alias("doc"), F.coalesce("text", F.lit("")).alias("text"),
                        F.coalesce("doc_id", F.lit(2 ** 63 - 1)).alias("place")).withColumn("row", F.xxhash64("place", "text"))
-    keys = rows.select("text").mapInArrow(_find_keys, "key long, form long") \
-               .groupBy("key").agg(F.count("*").alias("n"), F.min("form").alias("low"), F.max("form").alias("high")).filter("n > 1")
-    # Two bits for a key: it has one form, or several.
-    shared = spark.sparkContext.broadcast(collect_bits(keys.select((F.col("key") % (FILTER_BITS // 2) * 2 + (F.col("low") < F.col("high")).cast("int")).alias("bit"))))
+    parts = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES + 1
+    bits = rows.select("text").mapInArrow(partial(_find_keys, parts=parts), "part long, packed binary") \
+               .groupBy("part").applyInArrow(lambda table: _mark_keys(table), "bit long")
+    shared = spark.sparkContext.broadcast(collect_bits(bits))
     found = rows.select("text", "place", "row").mapInArrow(partial(_shared_stretches, shared=shared),
                                                            "key long, row long, place long, start long, count long, bytes binary")
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    group = F.pmod(F.xxhash64("key"), F.lit(size // GROUP_BYTES + 1))
+    group = F.pmod(F.xxhash64("key"), F.lit(parts))
     ranges = materialize(found.withColumn("group", group).groupBy("group").applyInArrow(lambda table: _repeats(table), "row long, begin long, end long")
                               .groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("ranges")), "repeated-bytes")
     # Only texts that lose something (and a few others, as the bitmap is coarse) are shuffled to meet their ranges.
     losing = spark.sparkContext.broadcast(collect_bits(ranges.select(F.pmod("row", F.lit(FILTER_BITS)).alias("bit"))))
-    loses = F.pandas_udf(lambda row: pd.Series(has_bit(losing.value, row.to_numpy().view(np.uint64) % np.uint64(FILTER_BITS))), "boolean")
+    loses = F.arrow_udf(lambda row: pa.array(has_bit(losing.value, row.to_numpy().view(np.uint64) % np.uint64(FILTER_BITS))), "boolean")
     marked = rows.withColumn("loses", loses("row"))
     changed = marked.filter("loses").join(ranges, "row", "left").select("doc", "text", "ranges")
     same = marked.filter("not loses").select("doc", "text", F.lit(None).cast(ranges.schema["ranges"].dataType).alias("ranges"))

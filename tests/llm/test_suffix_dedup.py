@@ -66,3 +66,10 @@ def test_frequent_keys_are_sorted_in_turns(monkeypatch):
     at_once = suffix_dedup._repeats(table)
     monkeypatch.setattr(suffix_dedup, "SORTED_STRINGS", 50)
     assert at_once.num_rows > 200 and suffix_dedup._repeats(table).equals(at_once)
+
+
+def test_keys_survive_packing_and_spread_over_the_bitmap():
+    key, form = np.random.default_rng(2).integers(0, 1 << suffix_dedup.KEY_BITS, (2, 10_000), np.uint64)
+    assert (suffix_dedup.unpack_keys(suffix_dedup.pack_keys(key, form)) == [key, form]).all()
+    bits = suffix_dedup.key_bit(key)
+    assert len(np.unique(bits)) > 9_990 and bits.max() < suffix_dedup.FILTER_BITS
