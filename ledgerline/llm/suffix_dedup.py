@@ -30,6 +30,7 @@ SHALLOW = 2
 FILTER_BITS = 1 << 28
 GROUP_BYTES = 1 << 24
 STEP_BYTES = 1 << 20
+PACKED_STEPS = 8
 KEY_BITS = 40
 SORTED_STRINGS = 200_000
 
@@ -38,8 +39,14 @@ def string_keys(data: np.ndarray) -> np.ndarray:
     """Key of the ``LENGTH`` bytes from each place on, over texts laid end to end."""
     if len(data) < LENGTH:
         return np.zeros(0, np.uint64)
-    at = np.arange(len(data) - GRAM + 1)
-    low, width = hash_ranges(data, at, at + GRAM), 1
+    # The two halves of each piece are read as numbers at every byte and mixed, mostly in place.
+    halves = np.ndarray(len(data) - 7, "<u8", np.ascontiguousarray(data), strides=(1,))
+    low = halves[GRAM - 8:] * np.uint64(0x9E3779B97F4A7C15)
+    low ^= halves[:len(low)]
+    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        low *= np.uint64(factor)
+        low ^= low >> np.uint64(32)
+    width = 1
     while width < STRETCH:
         step = min(width, STRETCH - width)
         low = np.minimum(low[:-step], low[step:])
@@ -50,17 +57,18 @@ def string_keys(data: np.ndarray) -> np.ndarray:
 def stretches(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(text, first place, number of strings, key) of runs of at most ``STRETCH`` strings with one key."""
     keys = string_keys(data)
-    text = np.searchsorted(at, np.arange(len(keys)), "right") - 1
-    whole = np.arange(len(keys)) + LENGTH <= at[text + 1]
+    text = np.repeat(np.arange(len(at) - 1, dtype=np.int32), np.diff(at))[:len(keys)]
     fresh = np.ones(len(keys), bool)
     fresh[1:] = (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])
     start = np.flatnonzero(fresh)
     # Long runs, as in periodic text, are cut.
-    fresh[(np.arange(len(keys)) - np.repeat(start, np.diff(np.append(start, len(keys))))) % STRETCH == 0] = True
-    start = np.flatnonzero(fresh)
-    count = np.add.reduceat(whole.astype(np.int64), start) if len(start) else start
-    start, count = start[count > 0], count[count > 0]
-    return text[start], start, count, keys[start]
+    pieces = -(-np.diff(np.append(start, len(keys))) // STRETCH)
+    start = np.repeat(start, pieces) + STRETCH * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    # Strings that would reach into the next text don't count.
+    stop = np.minimum(np.append(start[1:], len(keys)), at[text[start] + 1] - LENGTH + 1)
+    kept = np.flatnonzero(stop > start)
+    start, count = start[kept], (stop - start)[kept]
+    return text[start].astype(np.int64), start, count, keys[start]
 
 
 def _find_keys(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
@@ -71,21 +79,27 @@ def _find_keys(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Rec
     """
     for batch in batches:
         data, at = text_bytes(batch.column("text"))
-        found = [np.zeros((2, 0), np.uint64)]
+        found, last_text = [], len(at) - 1
         for a, b in blocks(at, STEP_BYTES):
             part = data[at[a]:at[b]]
             text, start, count, key = stretches(part, at[a:b + 1] - at[a])
             form = hash_ranges(part, start, start + count + LENGTH - 1)
             one = np.unique(mix(key + mix(text.astype(np.uint64))) ^ form, return_index=True)[1]
             found.append(np.stack([mix(key[one]), form[one]]) >> np.uint64(64 - KEY_BITS))
-        key, form, first, last = outer_forms(*np.concatenate(found, axis=1))
-        # Two rows tell of a key that it stands in several texts, and whether it has several forms.
-        kept = np.unique(np.concatenate([first, last]))
-        key, form = key[kept], form[kept]
-        cut = np.searchsorted(key * np.uint64(parts) >> np.uint64(KEY_BITS), np.arange(parts + 1))
-        filled = np.flatnonzero(np.diff(cut))
-        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array([pack_keys(key[cut[i]:cut[i + 1]], form[cut[i]:cut[i + 1]]) for i in filled], pa.binary())],
-                                         ["part", "packed"])
+            if len(found) == PACKED_STEPS or b == last_text:
+                yield _pack_found(np.concatenate(found, axis=1), parts)
+                found = []
+
+
+def _pack_found(found: np.ndarray, parts: int) -> pa.RecordBatch:
+    key, form, first, last = outer_forms(*found)
+    # Two rows tell of a key that it stands in several texts, and whether it has several forms.
+    kept = np.unique(np.concatenate([first, last]))
+    key, form = key[kept], form[kept]
+    cut = np.searchsorted(key * np.uint64(parts) >> np.uint64(KEY_BITS), np.arange(parts + 1))
+    filled = np.flatnonzero(np.diff(cut))
+    packed = [pack_keys(key[cut[i]:cut[i + 1]], form[cut[i]:cut[i + 1]]) for i in filled]
+    return pa.RecordBatch.from_arrays([pa.array(filled), pa.array(packed, pa.binary())], ["part", "packed"])
 
 
 def outer_forms(key: np.ndarray, form: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
