@@ -27,12 +27,12 @@ LENGTH = 50
 GRAM = 16
 STRETCH = LENGTH - GRAM + 1
 SHALLOW = 2
-FILTER_BITS = 1 << 28
-GROUP_BYTES = 1 << 24
-STEP_BYTES = 1 << 20
+FILTER_BITS = 1 << 27
+GROUP_BYTES = 1 << 23
+STEP_BYTES = 1 << 19
 PACKED_STEPS = 8
 KEY_BITS = 40
-SORTED_STRINGS = 200_000
+SORTED_STRINGS = 100_000
 
 
 def string_keys(data: np.ndarray) -> np.ndarray:
@@ -174,7 +174,7 @@ def has_bit(bits: bytes, number: np.ndarray) -> np.ndarray:
 
 
 def collect_bits(numbers: DataFrame) -> bytes:
-    """A bitmap of ``FILTER_BITS`` bits (32 MB) of the numbers in column ``bit``, from 0."""
+    """A bitmap of ``FILTER_BITS`` bits (16 MB) of the numbers in column ``bit``, from 0."""
     bit = F.col("bit") + 1
     maps = numbers.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     bits = bytearray(FILTER_BITS // 8)
@@ -354,6 +354,7 @@ def remove_repeats(docs: DataFrame, carried: tuple[str, ...] = ("*",)) -> DataFr
     group = F.pmod(F.xxhash64("key"), F.lit(parts))
     ranges = materialize(found.withColumn("group", group).groupBy("group").applyInArrow(lambda table: _repeats(table), "row long, begin long, end long")
                               .groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("ranges")), "repeated-bytes")
+    shared.unpersist()
     # Only texts that lose something (and a few others, as the bitmap is coarse) are shuffled to meet their ranges.
     losing = spark.sparkContext.broadcast(collect_bits(ranges.select(F.pmod("row", F.lit(FILTER_BITS)).alias("bit"))))
     loses = F.arrow_udf(lambda row: pa.array(has_bit(losing.value, row.to_numpy().view(np.uint64) % np.uint64(FILTER_BITS))), "boolean")
