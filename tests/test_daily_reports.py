@@ -5,13 +5,14 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.plans import followup, health, incidents, lateness, ridership, trains
+from ledgerline.plans import followup, health, incidents, lateness, ridership, trains, unusual
 from ledgerline.plans.demand import daily_ridership_rounded, expected_entries_demand
 from tests.conftest import assert_same_rows, scale_dir
 
 REPORTS = [(followup.disposition_backlog, followup.DISPOSITION_BACKLOG_SQL), (followup.repeat_call_places, followup.REPEAT_CALL_PLACES_SQL),
            (health.feed_health_daily, health.FEED_HEALTH_SQL), (lateness.late_calls_set_aside, lateness.LATE_CALLS_SQL),
-           (ridership.monthly_ridership_from_entries, ridership.MONTHLY_RIDERSHIP_SQL), (trains.train_register, trains.TRAIN_REGISTER_SQL)]
+           (ridership.monthly_ridership_from_entries, ridership.MONTHLY_RIDERSHIP_SQL), (trains.train_register, trains.TRAIN_REGISTER_SQL),
+           (trains.train_outages, trains.TRAIN_OUTAGES_SQL), (unusual.unusual_entry_hours, unusual.UNUSUAL_ENTRY_HOURS_SQL)]
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
