@@ -275,7 +275,9 @@ def _repeats(table: pa.Table) -> pa.Table:
     data, at = text_bytes(strings.cast(pa.binary()).view(pa.string()))
     # Stretches without bytes are equal if their keys are.
     open_ = np.flatnonzero(~done)
-    done[open_] = place[open_] > least_of_equals(hash_ranges(data, at[open_], at[open_ + 1]) ^ key[open_].view(np.uint64), place[open_])
+    form = [hash_ranges(data[at[a]:at[b]], at[a:b] - at[a], at[a + 1:b + 1] - at[a]) for a, b in blocks(at, STEP_BYTES, len(key))]
+    form = np.concatenate([np.zeros(0, np.uint64), *form]) ^ key.view(np.uint64)
+    done[open_] = place[open_] > least_of_equals(form[open_], place[open_])
     # What is left needs a look inside, unless all of it under one key is of one text.
     left = np.flatnonzero(~done & (np.diff(at) > 0))
     group = np.unique(key[left], return_inverse=True)[1]
@@ -290,7 +292,10 @@ def _repeats(table: pa.Table) -> pa.Table:
         inside = np.arange(len(owner)) - np.repeat(np.cumsum(count[part]) - count[part], count[part])
         # A frequent key's strings are sorted in several turns; equal ones share theirs.
         turns = len(owner) // (2 * SORTED_STRINGS) + 1
-        turn = hash_ranges(data, at[owner] + inside, at[owner] + inside + LENGTH) % np.uint64(turns) if turns > 1 else np.zeros(len(owner), np.uint64)
+        turn = np.zeros(len(owner), np.uint64)
+        if turns > 1:
+            eight = np.ndarray(len(data) - 7, "<u8", np.ascontiguousarray(data), strides=(1,))
+            turn = mix(eight[at[owner] + inside] ^ mix(eight[at[owner] + inside + LENGTH - 8])) % np.uint64(turns)
         for n in range(turns):
             who, where = owner[turn == n], inside[turn == n]
             if len(who):
