@@ -15,6 +15,9 @@ computed only where it can hold a link:
    and by a few pivots, then by one another as far as documents are still apart.
 
 No step lists the pairs of a group: steps give one row per document and part, or per document.
+
+Tables with a row for each document are joined by sorting, as their hints say. Their files are so compact
+that Spark would take them for small ones and gather them on the driver.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ BLOCK_NGRAMS = 1 << 20
 COLUMNS = 8192
 SPARE_PARTS = 4
 PIVOTS = 4
-KEY_BUCKETS = 1 << 20
+KEY_BUCKETS = 1 << 22
 
 
 def size_classes(percent: int, largest: int) -> np.ndarray:
@@ -216,14 +219,21 @@ def _count_shared(table: pa.Table) -> pa.Table:
     return pa.table({"cluster": table.column("cluster"), "node": table.column("node"), "shared": shared})
 
 
-def _with_texts(texts: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """``texts`` joined with ``rows``. Texts whose ``key`` can't be among them leave before the shuffle.
+def maybe_among(docs: DataFrame, rows: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """The ``docs`` whose ``key`` may be one of ``rows``, or with "left_anti" those whose key isn't.
 
-    The broadcast side has at most ``KEY_BUCKETS`` rows of one number.
+    Keys are dealt into ``KEY_BUCKETS`` buckets, and the broadcast side has a bit for each: at most
+    ``KEY_BUCKETS`` / 64 rows of two numbers, however many ``rows`` there are.
     """
     bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))
-    wanted = rows.select(bucket.alias("wanted")).distinct()
-    return texts.join(F.broadcast(wanted), bucket == F.col("wanted"), "left_semi").join(rows, key)
+    marks = rows.select(F.shiftright(bucket, 6).alias("marked"), (bucket % 64).cast("int").alias("bit")) \
+                .groupBy("marked").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    return docs.join(F.broadcast(marks), (F.shiftright(bucket, 6) == F.col("marked")) & (F.getbit("bits", (bucket % 64).cast("int")) == 1), how)
+
+
+def _with_texts(texts: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """``texts`` joined with ``rows``. Texts whose ``key`` can't be among them leave before the shuffle."""
+    return maybe_among(texts, rows, key).join(rows, key)
 
 
 def _sized(members: DataFrame) -> DataFrame:
@@ -231,7 +241,7 @@ def _sized(members: DataFrame) -> DataFrame:
     pivots = F.array(*[F.min_by("node", F.xxhash64("node", F.lit(i))) for i in range(PIVOTS)])
     sizes = members.groupBy("cluster").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n") / BLOCK_NGRAMS)).alias("blocks"), pivots.alias("pivots"))
-    return members.join(sizes, "cluster")
+    return members.join(sizes.hint("merge"), "cluster")
 
 
 def _links(texts: DataFrame, members: DataFrame, total: int, words: int, percent: int) -> DataFrame:
@@ -251,7 +261,7 @@ def _links(texts: DataFrame, members: DataFrame, total: int, words: int, percent
     wide = members.filter("blocks > 1")
     if wide.isEmpty():
         return links
-    grouped = wide.join(connected_components(links), "node", "left").select("node", "cluster", "n", "blocks", F.coalesce("root", "node").alias("root"))
+    grouped = wide.join(connected_components(links).hint("merge"), "node", "left").select("node", "cluster", "n", "blocks", F.coalesce("root", "node").alias("root"))
     groups = grouped.groupBy("cluster", "root").agg(F.count("*").alias("size"), F.sum("n").alias("n"))
     rest = groups.groupBy("cluster").agg(F.max_by("root", F.struct("size", "root")).alias("largest"), F.sum("size").alias("size"), F.sum("n").alias("n"),
                                          F.max(F.struct("size", "root", "n")).alias("most"))
@@ -288,12 +298,12 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     near = materialize(near.select(seat("node").alias("one"), seat("root").alias("root")), "ngram-candidates")
     rooted = connected_components(near.select(F.col("one.seat").alias("a"), F.col("root.seat").alias("b")))
     seats = near.select("one.*").union(near.select("root.*")).distinct()
-    cluster = seats.join(rooted.toDF("seat", "cluster"), "seat", "left").select("node", F.coalesce("cluster", "seat").alias("cluster"))
+    cluster = seats.join(rooted.toDF("seat", "cluster").hint("merge"), "seat", "left").select("node", F.coalesce("cluster", "seat").alias("cluster"))
     # One row stands for each node. Its text is found again by id and text hash, as ids may repeat or be null.
     texts = described.filter("node is not null").groupBy("node") \
                      .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("row"), F.first("n_shingles").alias("n")) \
                      .select("node", "row.doc_id", "row.text_key", "n")
-    members = materialize(_sized(texts.join(cluster, "node")), "ngram-members")
+    members = materialize(_sized(texts.join(cluster.hint("merge"), "node")), "ngram-members")
     row = F.xxhash64("doc_id", "text_key").alias("row")
     clustered = _with_texts(docs.select(row, "text"), members.select(row, "node").distinct(), "row").dropDuplicates(["row"])
     clustered = materialize(clustered.select("node", "text"), "ngram-texts")
@@ -303,13 +313,13 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
                      .mapInArrow(partial(_deal_ngrams, words=words), "cluster long, node long, column long, ngrams binary")
     shared = dealt.groupBy("cluster", "column").applyInArrow(lambda table: _count_shared(table), "cluster long, node long, shared long") \
                   .groupBy("cluster", "node").agg(F.sum("shared").alias("shared"))
-    kept = members.filter("blocks > 1").join(shared, ["cluster", "node"]).filter(F.col("shared") * 100 >= F.col("n") * percent)
+    kept = members.filter("blocks > 1").join(shared.hint("merge"), ["cluster", "node"]).filter(F.col("shared") * 100 >= F.col("n") * percent)
     members = materialize(_sized(members.filter("blocks = 1").unionByName(kept.drop("shared")).select("node", "n", "cluster")), "ngram-members")
     links = _links(clustered, members, members.agg(F.sum("n")).first()[0] or 0, words, percent)
     roots = connected_components(links)
-    placed = texts.select("node", "doc_id").join(roots, "node", "left") \
+    placed = texts.select("node", "doc_id").join(roots.hint("merge"), "node", "left") \
                   .select("node", "doc_id", F.coalesce("root", "node").alias("root"))
     lowest = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    component = placed.select("node", "root").join(lowest, "root").select("node", "component_id")
-    return described.join(component, "node", "left").select(
+    component = placed.select("node", "root").join(lowest.hint("merge"), "root").select("node", "component_id")
+    return described.join(component.hint("merge"), "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

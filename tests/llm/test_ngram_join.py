@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from ledgerline.llm import components, ngram_join
 from ledgerline.llm.ngram_join import _part_hashes, jaccard_groups, overlaps
 
 SCHEMA = "doc_id long, text string, node string, root string"
@@ -90,3 +91,22 @@ def test_unrelated_long_sets_share_no_part(percent):
         at = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
         text, _, part = _part_hashes(np.concatenate(sets), at, percent)
         assert len(np.unique(part)) == len(np.unique(np.stack([text.view(np.uint64), part]), axis=1).T)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tables_of_documents_stay_off_the_driver(spark):
+    links = spark.range(50).selectExpr("id + 1 as node", "id as root")
+    for star in (components._large_star, components._small_star):
+        assert "BroadcastExchange" not in plan_of(star(links))
+    docs = spark.range(30).selectExpr("id as doc_id", "concat_ws(' ', 'one two three four five six', id div 2) as text")
+    assert "BroadcastExchange" not in plan_of(ngram_join.jaccard_groups(docs))
+
+
+def test_marked_keys_find_every_row_and_few_others(spark):
+    docs, rows = spark.range(20_000), spark.range(0, 20_000, 4)
+    among = {r.id for r in ngram_join.maybe_among(docs, rows, "id").collect()}
+    assert {r.id for r in rows.collect()} <= among and len(among) < 5_200
+    assert {r.id for r in ngram_join.maybe_among(docs, rows, "id", "left_anti").collect()} == set(range(20_000)) - among
