@@ -12,6 +12,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A task that sorts a log or drops its copies holds about this many messages: some hundred megabytes.
+MESSAGES_PER_TASK = 500_000
+
+
+def tasks_for(log: DataFrame) -> int | None:
+    """Partitions that keep each task small while ``log`` is shuffled; None if the session's own number does.
+
+    Counting a landed log reads only the row counts of its files.
+    """
+    if log.isStreaming:
+        return None
+    needed = -(-log.count() // MESSAGES_PER_TASK)
+    return needed if needed > int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
 
 def distinct_messages(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per message key. Rows equal on ``keys`` must be copies (a landed log's redeliveries)."""

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.counts import tasks_for
 from ledgerline.sinks.tables import materialize
 
 
@@ -26,8 +27,10 @@ def _cols(names: Sequence[str]) -> list[Column]:
 def _bucketed(df: DataFrame, keys: Sequence[str], bucket: Column, distinct_rows: bool) -> DataFrame:
     """``df`` with ``_bucket``, hash-partitioned on (keys, _bucket). With ``distinct_rows``,
     exact copies are dropped inside those partitions (copies share their key and bucket),
-    which saves the separate shuffle a de-duplication by message key would need."""
-    b = df.withColumn("_bucket", bucket).repartition(*keys, "_bucket")
+    which saves the separate shuffle a de-duplication by message key would need. Partitions
+    grow in number with the rows, not in size."""
+    tasks = tasks_for(df)
+    b = df.withColumn("_bucket", bucket).repartition(*([tasks] if tasks else []), *keys, "_bucket")
     return b.distinct() if distinct_rows else b
 
 
