@@ -7,7 +7,7 @@ from ledgerline.plans import entries
 from tests.conftest import rows_of_spark, scale_dir
 
 
-@pytest.mark.parametrize("report", [entries.entries_running_totals])
+@pytest.mark.parametrize("report", [entries.entries_running_totals, entries.station_totals_from_changelog])
 def test_partitions_grow_with_the_log(spark, monkeypatch, report):
     base = scale_dir("sf0.001")
     expected = rows_of_spark(report(spark, base))
