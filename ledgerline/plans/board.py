@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import status_label
+from ledgerline.operators.counts import tasks_for
 from ledgerline.operators.joins import attach_metric
 from ledgerline.operators.records import merge_streams
 from ledgerline.operators.sequences import order_within
@@ -94,14 +95,16 @@ def board_feed_union(spark: SparkSession, base: str) -> DataFrame:
     Each message keeps its own columns; columns its kind lacks are null. The three logs are
     merged first and range-partitioned once on the feed order. Copies of a message are
     equal in every column, so they share a range partition and are removed there, and the
-    order then needs only a sort within each partition: one shuffle in all.
+    order then needs only a sort within each partition: one shuffle in all, into more
+    partitions the longer the logs are.
     """
     logs = {"arrival": read_table(spark, base, "arrivals"),
             "entry": read_table(spark, base, "turnstile_entries"),
             "weather": read_table(spark, base, "weather_readings")}
     merged = merge_streams(logs).select(*FEED_COLUMNS)
     order = ["key_ms", "kind", "kafka_partition", "log_offset", "topic"]
-    return merged.repartitionByRange(*order).distinct().sortWithinPartitions(*order)
+    tasks = tasks_for(merged)
+    return merged.repartitionByRange(*([tasks] if tasks else []), *order).distinct().sortWithinPartitions(*order)
 
 
 BOARD_FEED_UNION_SQL = """
