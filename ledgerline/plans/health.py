@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import epoch_ms_to_time
+from ledgerline.operators.counts import tasks_for
 from ledgerline.operators.records import parse_json_column
 from ledgerline.plans.arrivals import arrival_validity
 from ledgerline.plans.weather import weather_with_validity
-from ledgerline.schemas import CALL_WIRE_SCHEMA
+from ledgerline.schemas import CALL_WIRE_SCHEMA, MESSAGE_KEYS
 from ledgerline.tables import read_table
 
 FEEDS = ["calls", "arrivals", "entries", "weather"]
@@ -33,6 +34,9 @@ def feed_health_daily(spark: SparkSession, base: str) -> DataFrame:
     """
     def counted(table: str) -> DataFrame:
         rows = read_table(spark, base, table)
+        # Nearly all messages differ, so counting them before a shuffle would only hold them in memory.
+        if tasks := tasks_for(rows):
+            rows = rows.repartition(tasks, *MESSAGE_KEYS[table])
         return rows.groupBy(*rows.columns).agg(F.count("*").alias("rows"))
 
     at = epoch_ms_to_time("key_ms")

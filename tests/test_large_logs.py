@@ -3,18 +3,19 @@
 import pytest
 
 from ledgerline.operators import counts
-from ledgerline.plans import board, entries
+from ledgerline.plans import board, entries, health
 from tests.conftest import rows_of_spark, scale_dir
 
 
-@pytest.mark.parametrize("report", [entries.entries_running_totals, entries.station_totals_from_changelog, board.board_feed_union])
+@pytest.mark.parametrize("report", [entries.entries_running_totals, entries.station_totals_from_changelog, board.board_feed_union,
+                                    health.feed_health_daily])
 def test_partitions_grow_with_the_log(spark, monkeypatch, report):
     base = scale_dir("sf0.001")
     expected = rows_of_spark(report(spark, base))
     monkeypatch.setattr(counts, "MESSAGES_PER_TASK", 100)
     cut = []
     tasks_for = counts.tasks_for
-    for module in (counts, board, entries.running_count.__globals__):
+    for module in (counts, board, health, entries.running_count.__globals__):
         put = monkeypatch.setitem if isinstance(module, dict) else monkeypatch.setattr
         put(module, "tasks_for", lambda log: cut.append(tasks_for(log)) or cut[-1])
     assert rows_of_spark(report(spark, base)) == expected
