@@ -28,8 +28,13 @@ def tasks_for(log: DataFrame) -> int | None:
 
 
 def distinct_messages(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per message key. Rows equal on ``keys`` must be copies (a landed log's redeliveries)."""
-    return df.dropDuplicates(list(keys))
+    """One row per message key. Rows equal on ``keys`` must be copies (a landed log's redeliveries).
+
+    A long log is dealt to more tasks first: as nearly all messages differ, looking for copies before
+    a shuffle would only hold them in memory.
+    """
+    tasks = tasks_for(df)
+    return (df.repartition(tasks, *keys) if tasks else df).dropDuplicates(list(keys))
 
 
 def distinct_events(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -3,12 +3,12 @@
 import pytest
 
 from ledgerline.operators import counts
-from ledgerline.plans import board, entries, health
+from ledgerline.plans import board, entries, forecast, health
 from tests.conftest import rows_of_spark, scale_dir
 
 
 @pytest.mark.parametrize("report", [entries.entries_running_totals, entries.station_totals_from_changelog, board.board_feed_union,
-                                    health.feed_health_daily])
+                                    health.feed_health_daily, forecast.entries_forecast])
 def test_partitions_grow_with_the_log(spark, monkeypatch, report):
     base = scale_dir("sf0.001")
     expected = rows_of_spark(report(spark, base))
