@@ -23,6 +23,11 @@ from ledgerline.sources.logs import read_log
 from ledgerline.streaming.runner import _start
 
 
+def once_each(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per message. Nearly all messages differ, so copies are looked for once, after the shuffle."""
+    return messages.repartition(*keys).dropDuplicates(list(keys))
+
+
 def land_batch(batch: DataFrame, target: str, keys: Sequence[str], batch_id: int) -> None:
     """Add the messages of one batch that ``target`` doesn't hold yet; ``key_ms`` gives their day."""
     spark = batch.sparkSession
@@ -32,7 +37,7 @@ def land_batch(batch: DataFrame, target: str, keys: Sequence[str], batch_id: int
     for row in dated.select("day").distinct().collect():
         folder = f"{target}/day={row['day']}"
         landed += [f"{folder}/{name}" for name in list_children(spark, folder) if name != f"batch={batch_id}"]
-    fresh = dated.dropDuplicates(list(keys))
+    fresh = once_each(dated, keys)
     if landed:
         fresh = fresh.join(spark.read.schema(batch.schema).parquet(*landed).select(*keys), list(keys), "left_anti")
     attempt = f"{target}/_attempts/{uuid.uuid4().hex}"

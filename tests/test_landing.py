@@ -162,3 +162,12 @@ def test_capture_goes_on_after_a_crash_while_writing(spark, scratch_dir):
     mark = ld.capture_stops(spark, accepted, polls, None)
     assert ld.capture_stops(spark, accepted, polls, None) == mark
     assert rows_of_spark(ld.landed_polls(spark, polls)) == rows_of_spark(accepted)
+
+
+def test_copies_are_looked_for_after_the_shuffle(spark):
+    from ledgerline.streaming.ingest import once_each
+    log = spark.range(20).selectExpr("id % 10 as log_offset", "string(id % 10) as line")
+    once = once_each(log, ["log_offset"])
+    assert once.count() == 10
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan.split("Exchange", 1)[1]
