@@ -321,22 +321,43 @@ def _parts(key: np.ndarray, count: np.ndarray) -> Iterator[slice]:
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What is left of each text without its ``ranges``, some texts at a time."""
     for batch in batches:
         data, at = text_bytes(batch.column("text"))
-        out = []
-        for i, ranges in enumerate(batch.column("ranges").to_pylist()):
-            own = data[at[i]:at[i + 1]]
-            change = np.zeros(len(own) + 1, np.int32)
-            for r in ranges or ():
-                change[r["begin"]] += 1
-                change[r["end"]] -= 1
-            gone = np.cumsum(change[:-1]) > 0
-            spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-            out.append((len(own), int(gone.sum()), spans, own[~gone].tobytes()))
-        size, removed, spans, kept = zip(*out) if out else ((), (), (), ())
-        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(size, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
-                                          pa.array(kept, pa.binary()), pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())],
-                                         ["doc", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
+        for a, b in blocks(at, PACKED_STEPS * STEP_BYTES):
+            out = []
+            for i, ranges in enumerate(batch.column("ranges").slice(a, b - a).to_pylist(), a):
+                own, removed, spans = data[at[i]:at[i + 1]], 0, 0
+                if ranges:
+                    change = np.zeros(len(own) + 1, np.int32)
+                    for r in ranges:
+                        change[r["begin"]] += 1
+                        change[r["end"]] -= 1
+                    gone = np.cumsum(change[:-1]) > 0
+                    removed, spans = int(gone.sum()), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
+                    own = own[~gone]
+                out.append((at[i + 1] - at[i], removed, spans, own.tobytes()))
+            size, removed, spans, kept = zip(*out)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc").slice(a, b - a), pa.array(size, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
+                 pa.array(kept, pa.binary()), pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())],
+                ["doc", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
+
+
+def _loses(batch: pa.RecordBatch, losing) -> np.ndarray:
+    return has_bit(losing.value, batch.column("row").to_numpy().view(np.uint64) % np.uint64(FILTER_BITS))
+
+
+def _losing_texts(batches: Iterator[pa.RecordBatch], losing) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(pa.array(_loses(batch, losing)))
+
+
+def _whole_texts(batches: Iterator[pa.RecordBatch], losing) -> Iterator[pa.RecordBatch]:
+    """The rows that :func:`_remove` gives for all texts that lose nothing."""
+    for batch in batches:
+        whole = batch.filter(pa.array(~_loses(batch, losing)))
+        yield from _remove(iter([whole.append_column("ranges", pa.nulls(len(whole)))]))
 
 
 def remove_repeats(docs: DataFrame, carried: tuple[str, ...] = ("*",)) -> DataFrame:
@@ -362,9 +383,9 @@ def remove_repeats(docs: DataFrame, carried: tuple[str, ...] = ("*",)) -> DataFr
     shared.unpersist()
     # Only texts that lose something (and a few others, as the bitmap is coarse) are shuffled to meet their ranges.
     losing = spark.sparkContext.broadcast(collect_bits(ranges.select(F.pmod("row", F.lit(FILTER_BITS)).alias("bit"))))
-    loses = F.arrow_udf(lambda row: pa.array(has_bit(losing.value, row.to_numpy().view(np.uint64) % np.uint64(FILTER_BITS))), "boolean")
-    marked = rows.withColumn("loses", loses("row"))
-    changed = marked.filter("loses").join(ranges, "row", "left").select("doc", "text", "ranges")
-    same = marked.filter("not loses").select("doc", "text", F.lit(None).cast(ranges.schema["ranges"].dataType).alias("ranges"))
-    return changed.union(same).mapInArrow(
-        _remove, f"doc {rows.schema['doc'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
+    # Each side has one Python step in a stage, so that a task never holds two Python processes.
+    doc = rows.schema["doc"].dataType.simpleString()
+    result = f"doc {doc}, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
+    texts = rows.select("doc", "text", "row")
+    changed = texts.mapInArrow(partial(_losing_texts, losing=losing), f"doc {doc}, text string, row long").join(ranges, "row", "left")
+    return changed.select("doc", "text", "ranges").mapInArrow(_remove, result).union(texts.mapInArrow(partial(_whole_texts, losing=losing), result))
