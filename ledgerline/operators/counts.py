@@ -17,14 +17,15 @@ MESSAGES_PER_TASK = 500_000
 
 
 def tasks_for(log: DataFrame) -> int | None:
-    """Partitions that keep each task small while ``log`` is shuffled; None if the session's own number does.
+    """Partitions that keep each task small while ``log`` is shuffled; None if one for each core does.
 
+    Without a number of their own, small partitions are joined until there is about one for each core.
     Counting a landed log reads only the row counts of its files.
     """
     if log.isStreaming:
         return None
     needed = -(-log.count() // MESSAGES_PER_TASK)
-    return needed if needed > int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+    return needed if needed > log.sparkSession.sparkContext.defaultParallelism else None
 
 
 def distinct_messages(df: DataFrame, keys: Sequence[str]) -> DataFrame:

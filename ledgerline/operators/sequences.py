@@ -34,6 +34,13 @@ def _bucketed(df: DataFrame, keys: Sequence[str], bucket: Column, distinct_rows:
     return b.distinct() if distinct_rows else b
 
 
+def _join_buckets(local: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows written by bucket, joined to the one row of ``summary`` for their bucket, in small partitions too."""
+    tasks = tasks_for(local)
+    rows = local.repartition(tasks, *keys, "_bucket") if tasks else local
+    return rows.join(summary, [*keys, "_bucket"])
+
+
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
                   out: str = "running_count", distinct_rows: bool = False) -> DataFrame:
     """Number of rows of the same ``keys`` up to and including each row, in ``order``.
@@ -52,7 +59,7 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
     sizes = local.filter(F.col("_rn") == 1).select(*keys, "_bucket", "_n")
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    return (local.join(offsets, [*keys, "_bucket"])
+    return (_join_buckets(local, offsets, keys)
                  .withColumn(out, (F.col("_before") + F.col("_rn")).cast("bigint"))
                  .drop("_bucket", "_rn", "_n", "_before"))
 
@@ -80,7 +87,7 @@ def with_previous(df: DataFrame, entity: Sequence[str], order: Sequence[str], co
         *entity, "_bucket", F.struct(*_cols(cols)).alias("_last"))
     across = Window.partitionBy(*entity).orderBy("_bucket")
     carry = last_of_bucket.select(*entity, "_bucket", F.lag("_last").over(across).alias("_carry"))
-    joined = local.join(carry, [*entity, "_bucket"])
+    joined = _join_buckets(local, carry, entity)
     for c in cols:
         joined = joined.withColumn(
             f"{prefix}{c}", F.when(F.col("_rn") == 1, F.col(f"_carry.{c}")).otherwise(F.col(f"_lag_{c}")))
@@ -132,7 +139,7 @@ def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     per_bucket = local.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bucket_max"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*keys, "_bucket", F.max("_bucket_max").over(earlier).alias("_carry"))
-    return (local.join(carry, [*keys, "_bucket"])
+    return (_join_buckets(local, carry, keys)
                  .withColumn(out, F.greatest("_local", "_carry"))
                  .drop("_bucket", "_local", "_carry"))
 

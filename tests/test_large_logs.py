@@ -24,3 +24,16 @@ def test_partitions_grow_with_the_log(spark, monkeypatch, report):
 
 def test_short_logs_keep_the_sessions_partitions(spark):
     assert counts.tasks_for(spark.range(1000)) is None
+
+
+def test_long_logs_are_cut_finer_than_one_partition_for_each_core(spark, monkeypatch):
+    monkeypatch.setattr(counts, "MESSAGES_PER_TASK", 100)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        assert counts.tasks_for(spark.range(1750)) == 18
+        plan = entries.entries_running_totals(spark, scale_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    # The numbered rows are joined to the counts before their bucket in partitions of their own number.
+    assert "REPARTITION_BY_NUM" in plan
